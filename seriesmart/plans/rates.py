@@ -114,6 +114,28 @@ def _envelope_counts(body):
     return recs.isNotNull(), F.size(recs), F.size(bad)
 
 
+def payload_status(body=None, shape=None):
+    """'empty', 'not_json', 'wrong_shape' or 'ok' for a body of the given shape."""
+    body = F.col("body") if body is None else body
+    shape = F.col("shape") if shape is None else shape
+    rec_ok, _, _ = _records_counts(body)
+    per_ok, _, _ = _period_counts(body)
+    env_ok, _, _ = _envelope_counts(body)
+    shape_ok = (
+        F.when(shape == "records", rec_ok)
+        .when(shape == "period_map", per_ok)
+        .when(shape == "envelope", env_ok)
+        .otherwise(F.lit(False))
+    )
+    valid_json = F.get_json_object(body, "$").isNotNull() | F.json_array_length(body).isNotNull()
+    return (
+        F.when(quality.is_blank(body), F.lit("empty"))
+        .when(~valid_json, F.lit("not_json"))
+        .when(~F.coalesce(shape_ok, F.lit(False)), F.lit("wrong_shape"))
+        .otherwise(F.lit("ok"))
+    )
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Status, item counts and first landing of every payload.
 
@@ -125,28 +147,16 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     shape = F.col("shape")
-    rec_ok, rec_items, rec_bad = _records_counts(body)
-    per_ok, per_items, per_bad = _period_counts(body)
-    env_ok, env_items, env_bad = _envelope_counts(body)
-    shape_ok = (
-        F.when(shape == "records", rec_ok)
-        .when(shape == "period_map", per_ok)
-        .when(shape == "envelope", env_ok)
-        .otherwise(F.lit(False))
-    )
+    _, rec_items, rec_bad = _records_counts(body)
+    _, per_items, per_bad = _period_counts(body)
+    _, env_items, env_bad = _envelope_counts(body)
     items = F.when(shape == "records", rec_items).when(shape == "period_map", per_items).when(
         shape == "envelope", env_items
     )
     bad = F.when(shape == "records", rec_bad).when(shape == "period_map", per_bad).when(
         shape == "envelope", env_bad
     )
-    valid_json = F.get_json_object(body, "$").isNotNull() | F.json_array_length(body).isNotNull()
-    status = (
-        F.when(quality.is_blank(body), F.lit("empty"))
-        .when(~valid_json, F.lit("not_json"))
-        .when(~F.coalesce(shape_ok, F.lit(False)), F.lit("wrong_shape"))
-        .otherwise(F.lit("ok"))
-    )
+    status = payload_status(body, shape)
     classified = payloads.select(
         "payload_id", "series_id", "request_id", "shape", "fetched_at",
         status.alias("status"),
