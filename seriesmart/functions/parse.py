@@ -18,8 +18,15 @@ PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 JSON_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # A period key: four-digit year followed by a month 01 to 12.
 PERIOD_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])$"
-# Unicode white space, as Java regular expressions name it.
-_WS = r"\p{IsWhite_Space}"
+# The Unicode White_Space characters, in code point order: tab, line feed, vertical tab,
+# form feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad .. hair space (U+2000..U+200A), line and paragraph separators, narrow no-break
+# space, medium mathematical space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c: str | Column) -> Column:
@@ -27,8 +34,11 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing white space (Unicode aware, unlike `trim`)."""
-    return F.regexp_replace(col_of(c), rf"^{_WS}+|{_WS}+$", "")
+    """Remove leading and trailing white space (all Unicode white space, not only ' ').
+
+    A character-set trim, about twice as cheap as a regular expression.
+    """
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def parse_dmy(c: str | Column) -> Column:
@@ -86,7 +96,7 @@ def normalized_code(c: str | Column) -> Column:
     Upper- then lower-casing follows Unicode special casing (for example 'ß' matches 'SS'),
     which is how case folding treats the characters found in codes.
     """
-    return F.lower(F.upper(F.regexp_replace(col_of(c), _WS, "")))
+    return F.lower(F.upper(F.translate(col_of(c), WHITE_SPACE, "")))
 
 
 def year_start(year: str | Column | int) -> Column:

@@ -63,6 +63,20 @@ def merge_earliest(
     return pick_winner(valid, keys, order, values)
 
 
+def merge_earliest_valid(obs: DataFrame) -> DataFrame:
+    """Clean daily series from landed records: series_id, date, value.
+
+    Equivalent to `merge_earliest(valid_daily_records(obs))`, but invalid records are
+    kept out of the race by a NULL ordering (`min_by` skips NULL orderings) instead of a
+    filter, so the optimizer does not evaluate the parsing expressions twice.
+    """
+    parsed = parse_daily_records(obs)
+    ok = F.col("date").isNotNull() & F.col("value").isNotNull()
+    order = F.when(ok, F.struct(*[F.col(o) for o in EARLIEST_ORDER]))
+    merged = parsed.groupBy("series_id", "date").agg(F.min_by("value", order).alias("value"))
+    return merged.where(F.col("date").isNotNull() & F.col("value").isNotNull())
+
+
 def monthly_mean(
     daily: DataFrame,
     keys: Sequence[str] = ("series_id",),

@@ -20,7 +20,7 @@ from seriesmart.operators.series import (
     EARLIEST_ORDER,
     add_changes,
     daily_to_monthly as to_monthly,
-    merge_earliest,
+    merge_earliest_valid,
     month_gaps,
     pct_change,
     pick_winner,
@@ -38,12 +38,12 @@ def clean_daily(spark: SparkSession, data_dir: str, start: str | None = None, en
 
     `start` / `end` restrict dates (inclusive ISO strings) before anything is merged.
     """
-    valid = valid_daily_records(Landing(spark, data_dir).daily_obs)
+    merged = merge_earliest_valid(Landing(spark, data_dir).daily_obs)
     if start:
-        valid = valid.where(F.col("date") >= F.lit(start).cast("date"))
+        merged = merged.where(F.col("date") >= F.lit(start).cast("date"))
     if end:
-        valid = valid.where(F.col("date") <= F.lit(end).cast("date"))
-    return merge_earliest(valid)
+        merged = merged.where(F.col("date") <= F.lit(end).cast("date"))
+    return merged
 
 
 def merge_chunked_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,13 +37,33 @@ LANDED_SCHEMAS: dict[str, str] = {
 }
 
 
+# The record key of the landed tables whose rows are costly to parse (dates and numbers
+# in every record, whole JSON bodies): rows equal in it are copies, and it is spread
+# evenly, so hash partitioning on it balances tasks whatever the series skew.
+RECORD_KEYS: dict[str, tuple[str, ...]] = {
+    "daily_obs": ("request_id", "pos"),
+    "payloads": ("payload_id",),
+}
+
+
 def landed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch scan of one landed table `<data_dir>/<name>.parquet` (a file or a folder)."""
-    return spark.read.schema(LANDED_SCHEMAS[name]).parquet(landed_path(data_dir, name))
+def read_landed(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch scan of one landed table `<data_dir>/<name>.parquet` (a file or a folder).
+
+    Parquet splits by row group, so a table that lands as a few files can give fewer scan
+    tasks than cores, and its parsing would run on a few cores only. With `spread`, such
+    a table is hash-partitioned on its record key to the default parallelism. A table of
+    many files (the normal case at scale) is read as it is, with no extra shuffle.
+    """
+    df = spark.read.schema(LANDED_SCHEMAS[name]).parquet(landed_path(data_dir, name))
+    if spread and name in RECORD_KEYS:
+        cores = spark.sparkContext.defaultParallelism
+        if len(df.inputFiles()) < cores:
+            df = df.repartition(cores, *RECORD_KEYS[name])
+    return df
 
 
 def stream_landed(
