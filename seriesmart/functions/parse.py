@@ -38,7 +38,7 @@ def strip_ws(c: str | Column) -> Column:
 
     A character-set trim, about twice as cheap as a regular expression.
     """
-    return F.trim(col_of(c), F.lit(WHITE_SPACE))
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def parse_dmy(c: str | Column) -> Column:
