@@ -309,7 +309,8 @@ def upsert_latest(spark: SparkSession, path: str, obs_batch: DataFrame) -> None:
         F.array("value").alias("seen_values"),
         F.year("date").alias("year"),
     )
-    merge_partitions(spark, path, _latest_reduce(batch), _latest_reduce, "year", LATEST_TABLE_SCHEMA)
+    keys = ("series_id", "date", "year")
+    merge_partitions(spark, path, _latest_reduce(batch), _latest_reduce, "year", LATEST_TABLE_SCHEMA, keys)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:

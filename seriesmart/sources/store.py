@@ -103,11 +103,17 @@ def merge_partitions(
     reduce: Callable[[DataFrame], DataFrame],
     partition_col: str,
     schema: str | None = None,
+    keys: tuple[str, ...] | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Merge a batch into a keyed Parquet table partitioned by `partition_col`.
 
     `reduce` maps the union of stored rows and batch rows (same columns) to one row per
-    key. Only partitions present in the batch are read and rewritten.
+    key. Only partitions present in the batch are read and rewritten. When the reduction
+    `keys` are given, rows are hash-partitioned on them into `partitions` tasks (default:
+    the cluster's cores) before reducing, so the reduction needs no further shuffle and the
+    task count does not depend on adaptive execution, which streaming micro-batches run
+    without.
     """
     ensure_checkpointing(spark)
     existing = read_parquet_or_none(spark, path, schema)
@@ -117,10 +123,11 @@ def merge_partitions(
         combined = existing.join(touched, partition_col, "left_semi").unionByName(batch)
     else:
         combined = batch
+    if keys:
+        combined = combined.repartition(partitions or spark.sparkContext.defaultParallelism, *keys)
     merged = reduce(combined).checkpoint(eager=True)
     (
-        merged.repartition(partition_col)
-        .write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

@@ -37,6 +37,19 @@ MONITOR_TABLE_SCHEMA = (
 )
 
 
+def job_session(spark: SparkSession, shuffle_partitions: int) -> SparkSession:
+    """A session for one stateful streaming job: same SparkContext and settings as
+    `spark`, with its own shuffle partition count. The count fixes the number of state
+    store partitions when the query first starts (it is kept in the checkpoint after), so
+    it is chosen for the job instead of inherited; the caller's session is not changed."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return session
+
+
 def _paths(spark: SparkSession, job: str, table: str | None, checkpoint: str | None) -> tuple[str, str]:
     if table and checkpoint:
         return table, checkpoint
@@ -62,14 +75,22 @@ def _earliest_reduce(df: DataFrame) -> DataFrame:
     )
 
 
+DAILY_KEYS = ("series_id", "date", "year")
+MONTHLY_KEYS = ("series_id", "month", "year")
+MONITOR_KEYS = ("shape", "hour", "day")
+
+
 def _daily_winners(batch: DataFrame) -> DataFrame:
     valid = valid_daily_records(batch).withColumn("year", F.year("date"))
-    return _earliest_reduce(valid)
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return _earliest_reduce(valid.repartition(cores, *DAILY_KEYS))
 
 
 def upsert_daily(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Merge landed daily records into the clean daily table at `path`."""
-    merge_partitions(spark, path, _daily_winners(batch), _earliest_reduce, "year", DAILY_TABLE_SCHEMA)
+    merge_partitions(
+        spark, path, _daily_winners(batch), _earliest_reduce, "year", DAILY_TABLE_SCHEMA, DAILY_KEYS
+    )
 
 
 def stream_daily_bronze(
@@ -118,23 +139,26 @@ def stream_monthly_mean(
     daily_path, monthly_path = f"{table}/daily", f"{table}/monthly"
     ensure_checkpointing(spark)
     source = stream_landed(spark, data_dir, "daily_obs", max_files_per_trigger)
-    reduce = _latest_batch_reduce(("series_id", "month", "year"), ("avg", "days", "batch_id"))
+    reduce = _latest_batch_reduce(MONTHLY_KEYS, ("avg", "days", "batch_id"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         winners = _daily_winners(batch).persist()
-        merge_partitions(session, daily_path, winners, _earliest_reduce, "year", DAILY_TABLE_SCHEMA)
+        merge_partitions(
+            session, daily_path, winners, _earliest_reduce, "year", DAILY_TABLE_SCHEMA, DAILY_KEYS
+        )
         touched = winners.select("series_id", month_floor("date").alias("month"), "year").distinct()
         daily = session.read.schema(DAILY_TABLE_SCHEMA).parquet(daily_path)
         recomputed = (
             daily.join(touched.select("year").distinct(), "year", "left_semi")
             .withColumn("month", month_floor("date"))
-            .join(touched, ["series_id", "month", "year"], "left_semi")
-            .groupBy("series_id", "month", "year")
+            .join(touched, list(MONTHLY_KEYS), "left_semi")
+            .repartition(session.sparkContext.defaultParallelism, *MONTHLY_KEYS)
+            .groupBy(*MONTHLY_KEYS)
             .agg(F.avg("value").alias("avg"), F.count("value").alias("days"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        merge_partitions(session, monthly_path, recomputed, reduce, "year", MONTHLY_TABLE_SCHEMA)
+        merge_partitions(session, monthly_path, recomputed, reduce, "year", MONTHLY_TABLE_SCHEMA, MONTHLY_KEYS)
         winners.unpersist()
 
     _start(source.writeStream.foreachBatch(apply), checkpoint, trigger)
@@ -234,17 +258,21 @@ def stream_fetch_monitor(
     checkpoint: str | None = None,
     trigger: str = "available_now",
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Hourly attempts, failures and timeouts per payload shape while the fetch log lands.
 
     Copies of a log line are dropped by a streaming deduplication on `attempt_id`; the
     shape comes from a stream-static join to the catalogue; a streaming aggregation in
     update mode emits the changed hours, which replace their rows in the stored table.
-    Without a watermark no attempt is ever dropped for arriving late.
+    Without a watermark no attempt is ever dropped for arriving late. The state store has
+    `state_partitions` partitions (default: the cluster's cores).
     """
     table, checkpoint = _paths(spark, "stream_fetch_monitor", table, checkpoint)
-    log = stream_landed(spark, data_dir, "fetch_log", max_files_per_trigger).dropDuplicates(["attempt_id"])
-    shapes = read_landed(spark, data_dir, "series_catalog").select("series_id", "shape")
+    ensure_checkpointing(spark)
+    session = job_session(spark, state_partitions or spark.sparkContext.defaultParallelism)
+    log = stream_landed(session, data_dir, "fetch_log", max_files_per_trigger).dropDuplicates(["attempt_id"])
+    shapes = read_landed(session, data_dir, "series_catalog").select("series_id", "shape")
     counts = (
         log.join(shapes, "series_id", "left")
         .groupBy("shape", F.date_trunc("hour", "requested_at").alias("hour"))
@@ -254,15 +282,14 @@ def stream_fetch_monitor(
             F.count(F.when(F.col("status") == "timeout", 1)).alias("timeouts"),
         )
     )
-    reduce = _latest_batch_reduce(("shape", "hour", "day"), ("attempts", "failed", "timeouts", "batch_id"))
+    reduce = _latest_batch_reduce(MONITOR_KEYS, ("attempts", "failed", "timeouts", "batch_id"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
             "day", F.to_date("hour")
         )
-        merge_partitions(batch.sparkSession, table, rows, reduce, "day", MONITOR_TABLE_SCHEMA)
+        merge_partitions(batch.sparkSession, table, rows, reduce, "day", MONITOR_TABLE_SCHEMA, MONITOR_KEYS)
 
-    ensure_checkpointing(spark)
     _start(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint, trigger)
     return spark.read.schema(MONITOR_TABLE_SCHEMA).parquet(table).select(
         "shape", "hour", "attempts", "failed", "timeouts"
