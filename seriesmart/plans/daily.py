@@ -104,10 +104,12 @@ def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (series, date) whose valid value changed between landed fetches."""
     valid = valid_daily_records(Landing(spark, data_dir).daily_obs)
     order = F.struct(*EARLIEST_ORDER)
+    # The distinct values of one date are few (one per revision), so collecting them is
+    # bounded; it avoids the two-level rewrite of a distinct count (one shuffle, not two).
     rev = valid.groupBy("series_id", "date").agg(
         F.min_by(F.struct("value", "fetched_at"), order).alias("first"),
         F.max_by(F.struct("value", "fetched_at"), order).alias("last"),
-        F.countDistinct("value").alias("versions"),
+        F.size(F.collect_set("value")).cast("bigint").alias("versions"),
     ).where(F.col("versions") >= 2)
     return rev.select(
         "series_id", "date",
@@ -127,10 +129,10 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     then series totals; each combines map-side, so no series is gathered in one task.
     """
     obs = Landing(spark, data_dir).daily_obs
-    records = obs.groupBy("series_id", "request_id", "pos").agg(
+    # Copies are exact, so the raw strings can be grouping keys: a hash aggregate with a
+    # fixed-width count buffer instead of a sort-based one carrying strings.
+    records = obs.groupBy("series_id", "request_id", "pos", "data", "valor").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first("data").alias("data"),
-        F.first("valor").alias("valor"),
     ).select(
         "series_id", "request_id", "copies",
         parse_dmy("data").alias("date"),
@@ -150,7 +152,7 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_date = records.where(F.col("date").isNotNull() & F.col("value").isNotNull()).groupBy(
         "series_id", "date"
-    ).agg(F.countDistinct("value").alias("n_values")).groupBy("series_id").agg(
+    ).agg(F.size(F.collect_set("value")).alias("n_values")).groupBy("series_id").agg(
         F.count(F.lit(1)).alias("dates"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),

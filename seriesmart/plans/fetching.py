@@ -85,7 +85,7 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily requests where the fetch log and the landed records disagree."""
     land = Landing(spark, data_dir)
-    landed = land.daily_obs.select("request_id", "series_id", "pos").distinct().groupBy("request_id").agg(
+    landed = land.raw("daily_obs").select("request_id", "series_id", "pos").distinct().groupBy("request_id").agg(
         F.count(F.lit(1)).alias("records"), F.min("series_id").alias("obs_series")
     )
     logged = land.fetch_log.groupBy("request_id").agg(
@@ -93,7 +93,7 @@ def landing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.col("window_start").isNotNull().cast("int")).alias("is_daily"),
         F.min("series_id").alias("log_series"),
     )
-    bodies = land.payloads.select("request_id").distinct().withColumn("has_body", F.lit(1))
+    bodies = land.raw("payloads").select("request_id").distinct().withColumn("has_body", F.lit(1))
     j = landed.join(logged, "request_id", "full").join(bodies, "request_id", "left")
     considered = F.col("records").isNotNull() | (F.col("is_daily") == 1)
     has_ok = F.coalesce(F.col("has_ok"), F.lit(0)) == 1

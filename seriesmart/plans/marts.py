@@ -23,7 +23,7 @@ MART_WINDOW = ("2010-01-01", "2025-12-31")
 
 def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     land = Landing(spark, data_dir)
-    return mart_ops.mart_pairs(land.series_catalog, land.daily_obs)
+    return mart_ops.mart_pairs(land.series_catalog, land.raw("daily_obs"))
 
 
 def driver_monthly(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:

@@ -71,7 +71,7 @@ def layer_builders(spark: SparkSession, data_dir: str, lake: Lake) -> dict[str,
         "silver_rates": lambda: rates_from_levels(lake.read("bronze_monthly")),
         "silver_panel": silver_panel,
         "gold_mart": lambda: mart_ops.feature_mart(
-            mart_ops.mart_pairs(land.series_catalog, land.daily_obs),
+            mart_ops.mart_pairs(land.series_catalog, land.raw("daily_obs")),
             lake.read("silver_rates"),
             lake.read("silver_monthly"),
         ),

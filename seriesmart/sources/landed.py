@@ -97,3 +97,7 @@ class Landing:
         if name in LANDED_SCHEMAS:
             return read_landed(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+    def raw(self, name: str) -> DataFrame:
+        """The plain scan, for uses that read a few cheap columns and parse nothing."""
+        return read_landed(self.spark, self.data_dir, name, spread=False)
