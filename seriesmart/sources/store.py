@@ -125,7 +125,10 @@ def merge_partitions(
         combined = batch
     if keys:
         combined = combined.repartition(partitions or spark.sparkContext.defaultParallelism, *keys)
-    merged = reduce(combined).checkpoint(eager=True)
+    merged = reduce(combined)
+    if existing is not None:
+        # The result replaces partitions it was computed from: cut the lineage first.
+        merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
