@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.parse import month_key
+from seriesmart.operators.joins import DEFAULT_BUCKETS, salted_join
 from seriesmart.operators.series import add_lags, add_rolling_corr
 
 PAIR_KEYS = ("target_id", "driver_id")
@@ -39,11 +40,13 @@ def join_driver(
     target_cols: dict[str, str],
     driver_cols: dict[str, str],
     on: str = "month",
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Pairs x target rows, left-joined to the driver's rows on (driver_id, `on`).
 
     `target_cols` / `driver_cols` map source column -> output column. Every target row
-    is kept; driver-only months vanish.
+    is kept; driver-only months vanish. One target can be explained by a large share of
+    all drivers, so pairs meet target rows through a join salted by driver.
     """
     target = target_rows.select(
         F.col("series_id").alias("target_id"),
@@ -55,7 +58,8 @@ def join_driver(
         F.col(on),
         *[F.col(s).alias(o) for s, o in driver_cols.items() if s != on],
     )
-    return pairs.join(target, "target_id").join(driver, ["driver_id", on], "left")
+    spine = salted_join(pairs, target, ["target_id"], ["driver_id"], buckets)
+    return spine.join(driver, ["driver_id", on], "left")
 
 
 def feature_mart(

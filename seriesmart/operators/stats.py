@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmart.operators.joins import DEFAULT_BUCKETS, salted_join
 from seriesmart.operators.mart import PAIR_KEYS
 from seriesmart.operators.series import pearson
 
@@ -161,19 +162,23 @@ def lag_nowcast(mart: DataFrame, fit: DataFrame, lags: Sequence[int] = (1, 3, 6,
 
 
 def pair_correlation(
-    monthly: DataFrame, groups: DataFrame, min_months: int = 24
+    monthly: DataFrame, groups: DataFrame, min_months: int = 24, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Correlation of MoM for every two series sharing a group (target), over the
     calendar months both cover, for pairs with at least `min_months` such months.
 
     monthly: series_id, month, mom (non-NULL). groups: series_id, target_id. The
     self-join is an equi-join on (target, month), so only series that share a month meet;
-    its output is the set of pairs the result needs, no more.
+    its output is the set of pairs the result needs, no more. A target holding a large
+    share of all drivers would put its quadratic pair work for a month in one task, so the
+    join is salted by the first driver and spread over `buckets` tasks per month.
     """
     dm = monthly.join(groups, "series_id").select("target_id", "series_id", "month", "mom")
     a = dm.select("target_id", "month", F.col("series_id").alias("driver_a"), F.col("mom").alias("xa"))
     b = dm.select("target_id", "month", F.col("series_id").alias("driver_b"), F.col("mom").alias("xb"))
-    pairs = a.join(b, ["target_id", "month"]).where(F.col("driver_a") < F.col("driver_b"))
+    pairs = salted_join(a, b, ["target_id", "month"], ["driver_a"], buckets).where(
+        F.col("driver_a") < F.col("driver_b")
+    )
     agg = pairs.groupBy("target_id", "driver_a", "driver_b").agg(
         F.count(F.lit(1)).alias("n"), pearson(F.col("xa"), F.col("xb")).alias("corr")
     )
