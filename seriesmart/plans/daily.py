@@ -122,6 +122,17 @@ def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where revisions cluster: per series and month, how many dates were revised and the
+    mean and largest absolute relative change from first to latest value."""
+    rev = revision_report(spark, data_dir)
+    return rev.groupBy("series_id", month_floor("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("revised_dates"),
+        F.avg(F.abs("change")).alias("mean_abs_change"),
+        F.max(F.abs("change")).alias("max_abs_change"),
+    )
+
+
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed volume, copies, bad dates and values, clean span and revised dates per series.
 

@@ -101,3 +101,21 @@ def panel_page_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("records_declared").cast("bigint"), F.col("records_landed").cast("bigint"),
         F.coalesce(complete, F.lit(False)).alias("complete"),
     )
+
+
+def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per indicator and year: how many known countries report a value, out of all known
+    countries, so thin years are spotted before regions are compared. Codes that are not
+    countries (aggregates) do not count."""
+    land = Landing(spark, data_dir)
+    countries = land.countries.select("country_id").distinct()
+    known = countries.count()
+    rows = snapshot_rows(spark, data_dir).join(F.broadcast(countries), "country_id")
+    out = rows.groupBy("indicator_id", "year").agg(
+        F.count("value").alias("reporting"),
+    )
+    return out.select(
+        "indicator_id", "year", "reporting",
+        F.lit(known).cast("bigint").alias("countries"),
+        (F.col("reporting") / F.lit(known)).alias("coverage"),
+    )
