@@ -9,8 +9,6 @@ tasks; windows only run over per-series monthly rows or per-response records.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +28,6 @@ from seriesmart.sources.landed import Landing
 from seriesmart.sources.payloads import decode_daily_series as decode_records
 from seriesmart.sources.store import Lake
 
-LATEST_ORDER = EARLIEST_ORDER
-
-
 def clean_daily(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """The clean daily series: series_id, date, value (earliest landed valid record wins).
 
@@ -343,7 +338,3 @@ def daily_latest_merge(spark: SparkSession, data_dir: str, path: str | None = No
     path = path or new_run_dir(spark, "daily_latest")
     upsert_latest(spark, path, Landing(spark, data_dir).daily_obs)
     return read_latest(spark, path)
-
-
-def today() -> dt.date:
-    return dt.date.today()

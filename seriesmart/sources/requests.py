@@ -8,8 +8,8 @@ injected, which keeps the transport replaceable (HTTP, files, or a test double).
 
 from __future__ import annotations
 
+import re
 import time
-import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -69,9 +69,18 @@ def url_fetcher(timeout_s: float = 30.0) -> Callable[[str], str]:
     return fetch
 
 
-def render_url(base: str, params: dict[str, str]) -> str:
-    query = urllib.parse.urlencode({k: v for k, v in params.items() if v is not None})
-    return f"{base}?{query}" if query and "://" in base and not base.startswith("file:") else base
+def request_urls(windows: DataFrame, url_template: str) -> DataFrame:
+    """Add the `url` of each planned window from a template with `{series_id}`,
+    `{start}` and `{end}` placeholders (the dd/MM/yyyy window parameters), and a stable
+    `request_id` per (series, window)."""
+    parts = re.split(r"(\{series_id\}|\{start\}|\{end\})", url_template)
+    fields = {"{series_id}": F.col("series_id").cast("string"), "{start}": F.col("start_param"),
+              "{end}": F.col("end_param")}
+    url = F.concat(*[fields.get(p, F.lit(p)) for p in parts if p])
+    return windows.select(
+        F.xxhash64("series_id", "window_no").alias("request_id"), "series_id",
+        F.lit("records").alias("shape"), url.alias("url"),
+    )
 
 
 def fetch_payloads(

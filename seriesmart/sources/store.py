@@ -19,7 +19,6 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DEFAULT_NAMESPACE = "seriesmart"
 
@@ -158,7 +157,3 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
-
-
-def with_partition_year(df: DataFrame, time: str = "date", name: str = "year") -> DataFrame:
-    return df.withColumn(name, F.year(time))

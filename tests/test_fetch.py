@@ -38,3 +38,14 @@ def test_restart_pending_is_a_subset_of_the_plan(spark, small_dir):
     pending = fetching.restart_pending(spark, small_dir)
     assert pending.subtract(plan).count() == 0
     assert pending.count() <= plan.count()
+
+
+def test_request_urls_render_each_window(spark, small_dir):
+    from seriesmart.sources.requests import request_urls
+
+    plan = fetching.request_plan(spark, small_dir)
+    reqs = request_urls(plan, "https://stats.example/series/{series_id}/data?from={start}&to={end}")
+    row = reqs.join(plan, "series_id").where("window_no = 0").first()
+    assert reqs.count() == plan.count()
+    assert reqs.select("request_id").distinct().count() == plan.count()
+    assert row.url == f"https://stats.example/series/{row.series_id}/data?from={row.start_param}&to={row.end_param}"
