@@ -45,7 +45,9 @@ def test_request_urls_render_each_window(spark, small_dir):
 
     plan = fetching.request_plan(spark, small_dir)
     reqs = request_urls(plan, "https://stats.example/series/{series_id}/data?from={start}&to={end}")
-    row = reqs.join(plan, "series_id").where("window_no = 0").first()
-    assert reqs.count() == plan.count()
     assert reqs.select("request_id").distinct().count() == plan.count()
-    assert row.url == f"https://stats.example/series/{row.series_id}/data?from={row.start_param}&to={row.end_param}"
+    expected = {
+        f"https://stats.example/series/{r.series_id}/data?from={r.start_param}&to={r.end_param}"
+        for r in plan.collect()
+    }
+    assert {r.url for r in reqs.collect()} == expected
