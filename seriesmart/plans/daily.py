@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.parse import month_floor, parse_dmy, plain_decimal
 from seriesmart.operators import quality
+from seriesmart.operators.clean import filter_date_range, union_chunks
 from seriesmart.operators.series import (
     EARLIEST_ORDER,
     add_changes,
@@ -34,11 +35,7 @@ def clean_daily(spark: SparkSession, data_dir: str, start: str | None = None, en
     `start` / `end` restrict dates (inclusive ISO strings) before anything is merged.
     """
     merged = merge_earliest_valid(Landing(spark, data_dir).daily_obs)
-    if start:
-        merged = merged.where(F.col("date") >= F.lit(start).cast("date"))
-    if end:
-        merged = merged.where(F.col("date") <= F.lit(end).cast("date"))
-    return merged
+    return filter_date_range(merged, "date", start, end)
 
 
 def merge_chunked_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,17 +239,15 @@ def bronze_daily_all(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     lake = lake or Lake(spark)
     land = Landing(spark, data_dir)
     from_records = valid_daily_records(land.daily_obs).select(
-        "series_id", "date", "value", "fetched_at", "request_id", "pos",
-        F.lit(0).alias("_src"), F.lit("records").alias("source"),
+        "series_id", "date", "value", "fetched_at", "request_id", "pos", F.lit("records").alias("source"),
     )
     from_bodies = decode_records(land.payloads, extra=("request_id", "fetched_at")).where(
         F.col("value").isNotNull()
     ).select(
-        "series_id", "date", "value", "fetched_at", "request_id", "pos",
-        F.lit(1).alias("_src"), F.lit("payload").alias("source"),
+        "series_id", "date", "value", "fetched_at", "request_id", "pos", F.lit("payload").alias("source"),
     )
     merged = pick_winner(
-        from_records.unionByName(from_bodies),
+        union_chunks([from_records, from_bodies], "_src"),
         ("series_id", "date"),
         ("fetched_at", "request_id", "pos", "_src"),
         ("value", "source"),

@@ -16,15 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmart.functions.parse import (
-    json_number,
-    parse_dmy,
-    period_month,
-    plain_decimal,
-    whole_number,
-    year_end,
-    year_start,
-)
+from seriesmart.functions.parse import json_number, parse_dmy, period_month, plain_decimal, whole_number
+from seriesmart.operators.clean import drop_null_time, filter_year_range
 
 RECORDS_SCHEMA = "array<struct<data:string,valor:string>>"
 PERIOD_MAP_SCHEMA = (
@@ -98,16 +91,13 @@ def decode_daily_series(payloads: DataFrame, extra: tuple[str, ...] = ()) -> Dat
     Columns: payload_id, series_id, [extra...], pos, date, value. Nothing is deduplicated:
     a body landed twice gives its rows twice, under each payload_id.
     """
-    return (
-        explode_records(payloads, extra)
-        .select(
-            "payload_id", "series_id", *extra,
-            F.col("pos").cast("int").alias("pos"),
-            parse_dmy("data").alias("date"),
-            plain_decimal("valor").alias("value"),
-        )
-        .where(F.col("date").isNotNull())
+    typed = explode_records(payloads, extra).select(
+        "payload_id", "series_id", *extra,
+        F.col("pos").cast("int").alias("pos"),
+        parse_dmy("data").alias("date"),
+        plain_decimal("valor").alias("value"),
     )
+    return drop_null_time(typed, "date")
 
 
 def explode_period_map(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -136,14 +126,8 @@ def decode_period_map(
         period_month("period").alias("month"),
         plain_decimal("raw_value").alias("value"),
     )
-    cond = F.col("month").isNotNull()
-    if start_year is not None:
-        cond = cond & (F.col("month") >= year_start(start_year))
-    if end_year is not None:
-        cond = cond & (F.col("month") <= year_end(end_year))
-    if counted_only:
-        cond = cond & F.col("value").isNotNull()
-    return rows.where(cond)
+    rows = filter_year_range(rows, "month", start_year, end_year)
+    return rows.where(F.col("value").isNotNull()) if counted_only else rows
 
 
 def explode_envelope(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -181,9 +165,5 @@ def decode_indicator_panel(
         whole_number(F.col("rec.date")).alias("year"),
         json_number(F.col("rec.value")).alias("value"),
     )
-    cond = F.col("year").isNotNull()
-    if start_year is not None:
-        cond = cond & (F.col("year") >= start_year)
-    if end_year is not None:
-        cond = cond & (F.col("year") <= end_year)
-    return rows.where(cond).withColumn("year", F.col("year").cast("int"))
+    in_range = filter_year_range(rows, "year", start_year, end_year, is_date=False)
+    return in_range.withColumn("year", F.col("year").cast("int"))
