@@ -47,11 +47,14 @@ def rows_of(df, cols):
 
 @pytest.fixture()
 def folders(scratch, request):
-    base = scratch / f"stream-{request.node.name}"
+    name = request.node.name.replace("[", "-").replace("]", "")
+    base = scratch / f"stream-{name}"
     return base / "landing", str(base / "table"), str(base / "checkpoint")
 
 
-def test_daily_bronze_restart(spark, small_dir, folders):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_daily_bronze_restart(spark, request, which, folders):
+    small_dir = request.getfixturevalue(which)
     landing, table, ckpt = folders
     rest = land_in_parts(small_dir, "daily_obs", landing, 6, 3)
     jobs.stream_daily_bronze(spark, str(landing), table, ckpt, max_files_per_trigger=1)
@@ -83,7 +86,9 @@ def test_monthly_mean_restart(spark, small_dir, folders):
                      rows_of(expected, ["series_id", "month", "avg", "days"]))
 
 
-def test_payload_decode_restart(spark, small_dir, folders):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_payload_decode_restart(spark, request, which, folders):
+    small_dir = request.getfixturevalue(which)
     landing, table, ckpt = folders
     rest = land_in_parts(small_dir, "payloads", landing, 4, 2)
     jobs.stream_payload_decode(spark, str(landing), table, ckpt, max_files_per_trigger=1)
