@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.parse import json_number, month_key, parse_dmy, plain_decimal, whole_number
@@ -96,46 +96,46 @@ def period_entry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def _records_counts(body):
-    recs = pl.record_array(body)
-    bad = F.filter(recs, lambda r: parse_dmy(r["data"]).isNull() | plain_decimal(r["valor"]).isNull())
-    return recs.isNotNull(), F.size(recs), F.size(bad)
+def parse_bodies(payloads: DataFrame) -> DataFrame:
+    """Add each body's parsed structure for its own shape: `_recs` (record array),
+    `_serie` (counted period map) and `_env` (envelope records); the others stay NULL.
 
-
-def _period_counts(body):
-    serie = pl.period_serie(body)
-    bad = F.filter(F.map_entries(serie), lambda e: quality.period_reason(e["key"], e["value"]).isNotNull())
-    return serie.isNotNull(), F.size(F.map_keys(serie)), F.size(bad)
-
-
-def _envelope_counts(body):
-    recs = pl.envelope_records(pl.envelope_parts(body))
-    bad = F.filter(recs, lambda r: whole_number(r["date"]).isNull() | json_number(r["value"]).isNull())
-    return recs.isNotNull(), F.size(recs), F.size(bad)
+    Parsing happens once per body here; everything derived from it reads these columns,
+    and Spark does not merge projections when that would repeat a costly expression.
+    """
+    shape = F.col("shape")
+    return payloads.withColumns({
+        "_recs": F.when(shape == "records", pl.record_array("body")),
+        "_serie": F.when(shape == "period_map", pl.period_serie("body")),
+        "_env": F.when(shape == "envelope", pl.envelope_records(pl.envelope_parts("body"))),
+    })
 
 
-def payload_status(body=None, shape=None):
-    """'empty', 'not_json', 'wrong_shape' or 'ok' for a body of the given shape."""
-    body = F.col("body") if body is None else body
-    shape = F.col("shape") if shape is None else shape
-    rec_ok, _, _ = _records_counts(body)
-    per_ok, _, _ = _period_counts(body)
-    env_ok, _, _ = _envelope_counts(body)
-    shape_ok = (
-        F.when(shape == "records", rec_ok)
-        .when(shape == "period_map", per_ok)
-        .when(shape == "envelope", env_ok)
+def _shape_ok() -> Column:
+    shape = F.col("shape")
+    return (
+        F.when(shape == "records", F.col("_recs").isNotNull())
+        .when(shape == "period_map", F.col("_serie").isNotNull())
+        .when(shape == "envelope", F.col("_env").isNotNull())
         .otherwise(F.lit(False))
     )
+
+
+def _status(body: Column) -> Column:
     valid_json = F.get_json_object(body, "$").isNotNull() | F.json_array_length(body).isNotNull()
     return (
         F.when(quality.is_blank(body), F.lit("empty"))
         .when(~valid_json, F.lit("not_json"))
-        .when(~F.coalesce(shape_ok, F.lit(False)), F.lit("wrong_shape"))
+        .when(~_shape_ok(), F.lit("wrong_shape"))
         .otherwise(F.lit("ok"))
     )
 
 
+def with_payload_status(payloads: DataFrame) -> DataFrame:
+    """Add `status`: 'empty', 'not_json', 'wrong_shape' or 'ok' (see `classify_payloads`)."""
+    return parse_bodies(payloads).withColumn("status", _status(F.col("body"))).drop("_recs", "_serie", "_env")
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Status, item counts and first landing of every payload.
 
@@ -145,24 +145,26 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     identical body. Bodies are compared by a SHA-256 digest, so only fixed-size keys
     are shuffled.
     """
-    body = F.col("body")
     shape = F.col("shape")
-    _, rec_items, rec_bad = _records_counts(body)
-    _, per_items, per_bad = _period_counts(body)
-    _, env_items, env_bad = _envelope_counts(body)
-    items = F.when(shape == "records", rec_items).when(shape == "period_map", per_items).when(
-        shape == "envelope", env_items
+    bad_recs = F.filter("_recs", lambda r: parse_dmy(r["data"]).isNull() | plain_decimal(r["valor"]).isNull())
+    bad_serie = F.filter(F.map_entries("_serie"), lambda e: quality.period_reason(e["key"], e["value"]).isNotNull())
+    bad_env = F.filter("_env", lambda r: whole_number(r["date"]).isNull() | json_number(r["value"]).isNull())
+    items = (
+        F.when(shape == "records", F.size("_recs"))
+        .when(shape == "period_map", F.size(F.map_keys("_serie")))
+        .when(shape == "envelope", F.size("_env"))
     )
-    bad = F.when(shape == "records", rec_bad).when(shape == "period_map", per_bad).when(
-        shape == "envelope", env_bad
+    bad = (
+        F.when(shape == "records", F.size(bad_recs))
+        .when(shape == "period_map", F.size(bad_serie))
+        .when(shape == "envelope", F.size(bad_env))
     )
-    status = payload_status(body, shape)
-    classified = payloads.select(
+    classified = parse_bodies(payloads).select(
         "payload_id", "series_id", "request_id", "shape", "fetched_at",
-        status.alias("status"),
+        _status(F.col("body")).alias("status"),
         items.cast("bigint").alias("items"),
         bad.cast("bigint").alias("bad_items"),
-        F.sha2(body, 256).alias("_digest"),
+        F.sha2(F.col("body"), 256).alias("_digest"),
     )
     w = Window.partitionBy("request_id", "_digest")
     first = F.min_by("payload_id", F.struct("fetched_at", "payload_id")).over(w)

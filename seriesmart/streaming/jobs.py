@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seriesmart.functions.parse import month_floor
 from seriesmart.operators.panel import clean_panel_rows
 from seriesmart.operators.series import EARLIEST_ORDER, pick_winner, valid_daily_records
-from seriesmart.plans.rates import payload_status
+from seriesmart.plans.rates import with_payload_status
 from seriesmart.sources.landed import read_landed, stream_landed
 from seriesmart.sources.payloads import decode_daily_series
 from seriesmart.sources.store import ensure_checkpointing, merge_partitions, new_run_dir
@@ -200,7 +200,7 @@ def stream_payload_decode(
     source = stream_landed(spark, data_dir, "payloads", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        records = batch.where(F.col("shape") == "records").withColumn("status", payload_status())
+        records = with_payload_status(batch.where(F.col("shape") == "records"))
         records = records.persist()
         try:
             usable = records.where(F.col("status") == "ok")
