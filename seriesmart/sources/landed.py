@@ -53,19 +53,28 @@ def landed_path(data_dir: str, name: str) -> str:
 def read_landed(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Batch scan of one landed table `<data_dir>/<name>.parquet` (a file or a folder).
 
-    Parquet splits by row group, so a table that lands as a few files can give fewer scan
-    tasks than cores, and its parsing would run on a few cores only. With `spread`, such
-    a table is hash-partitioned on its record key to the default parallelism. A table of
-    many files (the normal case at scale) is read as it is, with no extra shuffle.
+    A small table can scan as fewer splits than there are cores (Parquet splits by size
+    and row group), and then its parsing runs on a few cores only. With `spread`, such a
+    table is hash-partitioned on its record key to the default parallelism. A table that
+    already scans as at least that many splits (the normal case at scale) is read as it
+    is, with no extra shuffle.
     """
     df = spark.read.schema(LANDED_SCHEMAS[name]).parquet(landed_path(data_dir, name))
     if spread and name in RECORD_KEYS:
         cores = spark.sparkContext.defaultParallelism
-        if len(df.inputFiles()) < cores:
+        if _scan_splits(df) < cores:
             df = df.repartition(cores, *RECORD_KEYS[name])
     return df
 
 
+def _scan_splits(df: DataFrame) -> int:
+    """Number of scan tasks Spark plans for `df` (file count where that is unavailable)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access
+        return len(df.inputFiles())
+
+
 def stream_landed(
     spark: SparkSession,
     source_dir: str,
