@@ -90,13 +90,21 @@ def month_from_key(c: str | Column) -> Column:
     return F.try_to_date(F.concat(col_of(c), F.lit("-01")), "yyyy-MM-dd")
 
 
-def normalized_code(c: str | Column) -> Column:
-    """Series code compared without any white space and without case.
+# Unicode full case foldings that lower-casing alone does not give, as (lower-case
+# character, folded text): sharp s, long s, final sigma and the Latin ligatures.
+SPECIAL_FOLDINGS = (
+    ("ß", "ss"), ("ſ", "s"), ("ς", "σ"),
+    ("ﬀ", "ff"), ("ﬁ", "fi"), ("ﬂ", "fl"), ("ﬃ", "ffi"), ("ﬄ", "ffl"), ("ﬅ", "st"), ("ﬆ", "st"),
+)
 
-    Upper- then lower-casing follows Unicode special casing (for example 'ß' matches 'SS'),
-    which is how case folding treats the characters found in codes.
-    """
-    return F.lower(F.upper(F.translate(col_of(c), WHITE_SPACE, "")))
+
+def normalized_code(c: str | Column) -> Column:
+    """Series code compared without any white space and without case (case folding:
+    lower case, then the special foldings above, so 'Straße' matches 'STRASSE')."""
+    folded = F.lower(F.translate(col_of(c), WHITE_SPACE, ""))
+    for char, text in SPECIAL_FOLDINGS:
+        folded = F.replace(folded, F.lit(char), F.lit(text))
+    return folded
 
 
 def year_start(year: str | Column | int) -> Column:

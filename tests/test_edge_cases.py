@@ -204,3 +204,18 @@ def test_month_gaps_and_zero_base(spark):
     assert approx(out[2].mom, 0.5)
     gaps = month_gaps(df).orderBy("month").collect()
     assert [r.month for r in gaps] == [d("2020-03-01"), d("2020-04-01")]
+
+
+def test_catalog_codes_match_without_space_and_case(spark):
+    from seriesmart.plans.catalog import canonical_ids
+
+    # Made-up registrations of one code with odd spacing and case, plus an unrelated code.
+    cat = spark.createDataFrame(
+        [(10, "RATE.USD.QYX", False), (11, " rate. usd.qyx", True), (12, "RATE.USD.QYX ", True),
+         (13, "Straße.X", False), (14, "STRASSE.X", False), (15, "OTHER", True)],
+        "series_id bigint, code string, active boolean",
+    )
+    got = {r.series_id: (r.canonical_id, r.members) for r in canonical_ids(cat).collect()}
+    assert got[10] == (11, 3) and got[11] == (11, 3) and got[12] == (11, 3)
+    assert got[13] == (13, 2) and got[14] == (13, 2)
+    assert got[15] == (15, 1)
