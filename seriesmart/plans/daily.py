@@ -275,10 +275,14 @@ def stale_series(
     )
 
 
+LATEST_KEYS = ("series_id", "date", "year", "bucket")
+LATEST_BUCKETS = 16
+
+
 def _latest_reduce(df: DataFrame) -> DataFrame:
     """Associative reduction for the latest-value daily table (used for every batch)."""
     order = F.struct("last_fetched_at", "last_request_id", "last_pos")
-    return df.groupBy("series_id", "date", "year").agg(
+    return df.groupBy(*LATEST_KEYS).agg(
         F.max_by("value", order).alias("value"),
         F.max_by("last_request_id", order).alias("last_request_id"),
         F.max_by("last_pos", order).alias("last_pos"),
@@ -290,7 +294,8 @@ def _latest_reduce(df: DataFrame) -> DataFrame:
 
 LATEST_TABLE_SCHEMA = (
     "series_id bigint, date date, value double, last_request_id bigint, last_pos int, "
-    "first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz, seen_values array<double>, year int"
+    "first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz, seen_values array<double>, "
+    "year int, bucket int"
 )
 
 
@@ -302,7 +307,7 @@ def upsert_latest(spark: SparkSession, path: str, obs_batch: DataFrame) -> None:
     of distinct values seen, so the reduction is a max/min/set-union: applying batches in
     any grouping or order, or a batch twice, gives the same table.
     """
-    from seriesmart.sources.store import merge_partitions
+    from seriesmart.sources.store import merge_partitions, series_bucket
 
     valid = valid_daily_records(obs_batch)
     batch = valid.select(
@@ -311,9 +316,11 @@ def upsert_latest(spark: SparkSession, path: str, obs_batch: DataFrame) -> None:
         F.col("fetched_at").alias("first_fetched_at"), F.col("fetched_at").alias("last_fetched_at"),
         F.array("value").alias("seen_values"),
         F.year("date").alias("year"),
+        series_bucket(LATEST_BUCKETS).alias("bucket"),
+    )
+    merge_partitions(
+        spark, path, _latest_reduce(batch), _latest_reduce, ("year", "bucket"), LATEST_TABLE_SCHEMA, LATEST_KEYS
     )
-    keys = ("series_id", "date", "year")
-    merge_partitions(spark, path, _latest_reduce(batch), _latest_reduce, "year", LATEST_TABLE_SCHEMA, keys)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:

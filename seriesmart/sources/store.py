@@ -18,7 +18,8 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_NAMESPACE = "seriesmart"
 
@@ -100,26 +101,29 @@ def merge_partitions(
     path: str,
     updates: DataFrame,
     reduce: Callable[[DataFrame], DataFrame],
-    partition_col: str,
+    partition_col: str | tuple[str, ...],
     schema: str | None = None,
     keys: tuple[str, ...] | None = None,
     partitions: int | None = None,
 ) -> None:
-    """Merge a batch into a keyed Parquet table partitioned by `partition_col`.
+    """Merge a batch into a keyed Parquet table partitioned by `partition_col` (one
+    column or several).
 
     `reduce` maps the union of stored rows and batch rows (same columns) to one row per
-    key. Only partitions present in the batch are read and rewritten. When the reduction
+    key. Only partitions present in the batch are read (the semi join on the partition
+    columns is planned with dynamic partition pruning) and rewritten. When the reduction
     `keys` are given, rows are hash-partitioned on them into `partitions` tasks (default:
     the cluster's cores) before reducing, so the reduction needs no further shuffle and the
     task count does not depend on adaptive execution, which streaming micro-batches run
     without.
     """
     ensure_checkpointing(spark)
+    part_cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
     existing = read_parquet_or_none(spark, path, schema)
     batch = updates.select(*(existing.columns if existing is not None else updates.columns))
     if existing is not None:
-        touched = batch.select(partition_col).distinct()
-        combined = existing.join(touched, partition_col, "left_semi").unionByName(batch)
+        touched = batch.select(*part_cols).distinct()
+        combined = existing.join(touched, part_cols, "left_semi").unionByName(batch)
     else:
         combined = batch
     if keys:
@@ -131,11 +135,16 @@ def merge_partitions(
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*part_cols)
         .parquet(path)
     )
 
 
+def series_bucket(buckets: int, series: str = "series_id") -> Column:
+    """A stable bucket of a series id, for partitioning keyed tables by (year, bucket)."""
+    return F.pmod(F.xxhash64(series), F.lit(buckets)).cast("int")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a CSV extract: header row, ISO dates, no index column, empty field for NULL."""
     (

@@ -24,13 +24,19 @@ from seriesmart.operators.series import EARLIEST_ORDER, pick_winner, valid_daily
 from seriesmart.plans.rates import with_payload_status
 from seriesmart.sources.landed import read_landed, stream_landed
 from seriesmart.sources.payloads import decode_daily_series
-from seriesmart.sources.store import ensure_checkpointing, merge_partitions, new_run_dir
+from seriesmart.sources.store import ensure_checkpointing, merge_partitions, new_run_dir, series_bucket
 
 DAILY_TABLE_SCHEMA = (
     "series_id bigint, date date, value double, fetched_at timestamp_ntz, "
-    "request_id bigint, pos int, year int"
+    "request_id bigint, pos int, year int, bucket int"
 )
-MONTHLY_TABLE_SCHEMA = "series_id bigint, month date, avg double, days bigint, batch_id bigint, year int"
+MONTHLY_TABLE_SCHEMA = (
+    "series_id bigint, month date, avg double, days bigint, batch_id bigint, year int, bucket int"
+)
+# Keyed daily and monthly tables are partitioned by (year, series bucket): a batch that
+# touches a few series rewrites a few buckets of the years it touches, not whole years.
+SERIES_BUCKETS = 16
+SERIES_PARTITIONS = ("year", "bucket")
 MONITOR_TABLE_SCHEMA = (
     "shape string, hour timestamp_ntz, attempts bigint, failed bigint, timeouts bigint, "
     "batch_id bigint, day date"
@@ -71,17 +77,19 @@ def _start(writer, checkpoint: str, trigger: str) -> StreamingQuery:
 def _earliest_reduce(df: DataFrame) -> DataFrame:
     """Earliest fetched valid record per (series, date): associative and idempotent."""
     return pick_winner(
-        df, ("series_id", "date", "year"), EARLIEST_ORDER, ("value", "fetched_at", "request_id", "pos")
+        df, ("series_id", "date", "year", "bucket"), EARLIEST_ORDER, ("value", "fetched_at", "request_id", "pos")
     )
 
 
-DAILY_KEYS = ("series_id", "date", "year")
-MONTHLY_KEYS = ("series_id", "month", "year")
+DAILY_KEYS = ("series_id", "date", "year", "bucket")
+MONTHLY_KEYS = ("series_id", "month", "year", "bucket")
 MONITOR_KEYS = ("shape", "hour", "day")
 
 
 def _daily_winners(batch: DataFrame) -> DataFrame:
-    valid = valid_daily_records(batch).withColumn("year", F.year("date"))
+    valid = valid_daily_records(batch).withColumns(
+        {"year": F.year("date"), "bucket": series_bucket(SERIES_BUCKETS)}
+    )
     cores = batch.sparkSession.sparkContext.defaultParallelism
     return _earliest_reduce(valid.repartition(cores, *DAILY_KEYS))
 
@@ -89,7 +97,7 @@ def _daily_winners(batch: DataFrame) -> DataFrame:
 def upsert_daily(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Merge landed daily records into the clean daily table at `path`."""
     merge_partitions(
-        spark, path, _daily_winners(batch), _earliest_reduce, "year", DAILY_TABLE_SCHEMA, DAILY_KEYS
+        spark, path, _daily_winners(batch), _earliest_reduce, SERIES_PARTITIONS, DAILY_TABLE_SCHEMA, DAILY_KEYS
     )
 
 
@@ -145,12 +153,12 @@ def stream_monthly_mean(
         session = batch.sparkSession
         winners = _daily_winners(batch).persist()
         merge_partitions(
-            session, daily_path, winners, _earliest_reduce, "year", DAILY_TABLE_SCHEMA, DAILY_KEYS
+            session, daily_path, winners, _earliest_reduce, SERIES_PARTITIONS, DAILY_TABLE_SCHEMA, DAILY_KEYS
         )
-        touched = winners.select("series_id", month_floor("date").alias("month"), "year").distinct()
+        touched = winners.select("series_id", month_floor("date").alias("month"), "year", "bucket").distinct()
         daily = session.read.schema(DAILY_TABLE_SCHEMA).parquet(daily_path)
         recomputed = (
-            daily.join(touched.select("year").distinct(), "year", "left_semi")
+            daily.join(touched.select(*SERIES_PARTITIONS).distinct(), list(SERIES_PARTITIONS), "left_semi")
             .withColumn("month", month_floor("date"))
             .join(touched, list(MONTHLY_KEYS), "left_semi")
             .repartition(session.sparkContext.defaultParallelism, *MONTHLY_KEYS)
@@ -158,7 +166,9 @@ def stream_monthly_mean(
             .agg(F.avg("value").alias("avg"), F.count("value").alias("days"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        merge_partitions(session, monthly_path, recomputed, reduce, "year", MONTHLY_TABLE_SCHEMA, MONTHLY_KEYS)
+        merge_partitions(
+            session, monthly_path, recomputed, reduce, SERIES_PARTITIONS, MONTHLY_TABLE_SCHEMA, MONTHLY_KEYS
+        )
         winners.unpersist()
 
     _start(source.writeStream.foreachBatch(apply), checkpoint, trigger)
