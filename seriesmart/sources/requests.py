@@ -95,6 +95,10 @@ def fetch_payloads(
     Each request gets up to `attempts` tries with linear backoff (backoff_s x attempt
     number); the row records the final status ('ok' or 'error'), the attempt count, the
     fetch time and the body (NULL on failure). `partitions` caps concurrent fetches.
+
+    Fetching has side effects, so a recomputed partition (after a lost executor, or a
+    second action) would fetch again; store the result once with `land_payloads` and
+    decode from the stored table.
     """
     src = requests.select("request_id", "series_id", "shape", "url")
     if partitions:
@@ -124,3 +128,10 @@ def fetch_payloads(
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAYLOAD_SCHEMA.split(", ")])
 
     return src.mapInPandas(run, PAYLOAD_SCHEMA)
+
+
+def land_payloads(fetched: DataFrame, path: str) -> DataFrame:
+    """Write fetched payloads once (append, so earlier landings are kept) and return a
+    scan of the landed folder."""
+    fetched.write.mode("append").parquet(path)
+    return fetched.sparkSession.read.schema(PAYLOAD_SCHEMA).parquet(path)
