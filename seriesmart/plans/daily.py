@@ -276,7 +276,6 @@ def stale_series(
 
 
 LATEST_KEYS = ("series_id", "date", "year", "bucket")
-LATEST_BUCKETS = 16
 
 
 def _latest_reduce(df: DataFrame) -> DataFrame:
@@ -299,7 +298,7 @@ LATEST_TABLE_SCHEMA = (
 )
 
 
-def upsert_latest(spark: SparkSession, path: str, obs_batch: DataFrame) -> None:
+def upsert_latest(spark: SparkSession, path: str, obs_batch: DataFrame, buckets: int | None = None) -> None:
     """Apply one batch of landed daily records to the latest-value table at `path`.
 
     The most recently fetched valid value of each date replaces older ones (ties: larger
@@ -307,8 +306,9 @@ def upsert_latest(spark: SparkSession, path: str, obs_batch: DataFrame) -> None:
     of distinct values seen, so the reduction is a max/min/set-union: applying batches in
     any grouping or order, or a batch twice, gives the same table.
     """
-    from seriesmart.sources.store import merge_partitions, series_bucket
+    from seriesmart.sources.store import merge_partitions, series_bucket, table_buckets
 
+    n = table_buckets(spark, path, buckets)
     valid = valid_daily_records(obs_batch)
     batch = valid.select(
         "series_id", "date", "value",
@@ -316,7 +316,7 @@ def upsert_latest(spark: SparkSession, path: str, obs_batch: DataFrame) -> None:
         F.col("fetched_at").alias("first_fetched_at"), F.col("fetched_at").alias("last_fetched_at"),
         F.array("value").alias("seen_values"),
         F.year("date").alias("year"),
-        series_bucket(LATEST_BUCKETS).alias("bucket"),
+        series_bucket(n).alias("bucket"),
     )
     merge_partitions(
         spark, path, _latest_reduce(batch), _latest_reduce, ("year", "bucket"), LATEST_TABLE_SCHEMA, LATEST_KEYS

@@ -115,7 +115,8 @@ def merge_partitions(
     `keys` are given, rows are hash-partitioned on them into `partitions` tasks (default:
     the cluster's cores) before reducing, so the reduction needs no further shuffle and the
     task count does not depend on adaptive execution, which streaming micro-batches run
-    without.
+    without. The partition columns should be fine enough (for example year and a series
+    bucket) that one output partition fits one writer task.
     """
     ensure_checkpointing(spark)
     part_cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
@@ -132,14 +133,33 @@ def merge_partitions(
     if existing is not None:
         # The result replaces partitions it was computed from: cut the lineage first.
         merged = merged.checkpoint(eager=True)
+    # One writer per output partition, so a batch adds one file per touched partition
+    # instead of one per task and partition.
     (
-        merged.write.mode("overwrite")
+        merged.repartition(*part_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*part_cols)
         .parquet(path)
     )
 
 
+def table_buckets(spark: SparkSession, path: str, requested: int | None = None) -> int:
+    """The series-bucket count of the keyed table at `path`, fixed when the table is
+    created and kept in its `_layout` entry (which Parquet readers skip), so every later
+    batch partitions rows the same way whatever it asks for.
+
+    Size it from the expected rows per year: about one bucket per few million rows.
+    """
+    layout = f"{path}/_layout"
+    try:
+        return int(spark.read.schema("buckets int").json(layout).first()["buckets"])
+    except (AnalysisException, TypeError):
+        buckets = max(1, int(requested or 1))
+        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").json(layout)
+        return buckets
+
+
 def series_bucket(buckets: int, series: str = "series_id") -> Column:
     """A stable bucket of a series id, for partitioning keyed tables by (year, bucket)."""
     return F.pmod(F.xxhash64(series), F.lit(buckets)).cast("int")

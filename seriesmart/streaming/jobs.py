@@ -24,7 +24,7 @@ from seriesmart.operators.series import EARLIEST_ORDER, pick_winner, valid_daily
 from seriesmart.plans.rates import with_payload_status
 from seriesmart.sources.landed import read_landed, stream_landed
 from seriesmart.sources.payloads import decode_daily_series
-from seriesmart.sources.store import ensure_checkpointing, merge_partitions, new_run_dir, series_bucket
+from seriesmart.sources.store import ensure_checkpointing, merge_partitions, new_run_dir, series_bucket, table_buckets
 
 DAILY_TABLE_SCHEMA = (
     "series_id bigint, date date, value double, fetched_at timestamp_ntz, "
@@ -35,7 +35,7 @@ MONTHLY_TABLE_SCHEMA = (
 )
 # Keyed daily and monthly tables are partitioned by (year, series bucket): a batch that
 # touches a few series rewrites a few buckets of the years it touches, not whole years.
-SERIES_BUCKETS = 16
+# The bucket count is fixed per table when it is created (see `table_buckets`).
 SERIES_PARTITIONS = ("year", "bucket")
 MONITOR_TABLE_SCHEMA = (
     "shape string, hour timestamp_ntz, attempts bigint, failed bigint, timeouts bigint, "
@@ -86,18 +86,20 @@ MONTHLY_KEYS = ("series_id", "month", "year", "bucket")
 MONITOR_KEYS = ("shape", "hour", "day")
 
 
-def _daily_winners(batch: DataFrame) -> DataFrame:
+def _daily_winners(batch: DataFrame, buckets: int) -> DataFrame:
     valid = valid_daily_records(batch).withColumns(
-        {"year": F.year("date"), "bucket": series_bucket(SERIES_BUCKETS)}
+        {"year": F.year("date"), "bucket": series_bucket(buckets)}
     )
     cores = batch.sparkSession.sparkContext.defaultParallelism
     return _earliest_reduce(valid.repartition(cores, *DAILY_KEYS))
 
 
-def upsert_daily(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Merge landed daily records into the clean daily table at `path`."""
+def upsert_daily(spark: SparkSession, path: str, batch: DataFrame, buckets: int | None = None) -> None:
+    """Merge landed daily records into the clean daily table at `path` (created with
+    `buckets` series buckets when it does not exist yet)."""
+    n = table_buckets(spark, path, buckets)
     merge_partitions(
-        spark, path, _daily_winners(batch), _earliest_reduce, SERIES_PARTITIONS, DAILY_TABLE_SCHEMA, DAILY_KEYS
+        spark, path, _daily_winners(batch, n), _earliest_reduce, SERIES_PARTITIONS, DAILY_TABLE_SCHEMA, DAILY_KEYS
     )
 
 
@@ -108,11 +110,14 @@ def stream_daily_bronze(
     checkpoint: str | None = None,
     trigger: str = "available_now",
     max_files_per_trigger: int | None = None,
+    series_buckets: int | None = None,
 ) -> DataFrame:
     """Keep the clean daily table (earliest fetched valid value per date) current from
-    landed daily record files, and return it once the available files are processed."""
+    landed daily record files, and return it once the available files are processed.
+    `series_buckets` sizes a new table's (year, bucket) partitions."""
     table, checkpoint = _paths(spark, "stream_daily_bronze", table, checkpoint)
     ensure_checkpointing(spark)
+    table_buckets(spark, table, series_buckets)
     source = stream_landed(spark, data_dir, "daily_obs", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -136,6 +141,7 @@ def stream_monthly_mean(
     checkpoint: str | None = None,
     trigger: str = "available_now",
     max_files_per_trigger: int | None = None,
+    series_buckets: int | None = None,
 ) -> DataFrame:
     """Keep monthly means of every clean daily series current as records land.
 
@@ -146,12 +152,14 @@ def stream_monthly_mean(
     table, checkpoint = _paths(spark, "stream_monthly_mean", table, checkpoint)
     daily_path, monthly_path = f"{table}/daily", f"{table}/monthly"
     ensure_checkpointing(spark)
+    buckets = table_buckets(spark, daily_path, series_buckets)
+    table_buckets(spark, monthly_path, buckets)
     source = stream_landed(spark, data_dir, "daily_obs", max_files_per_trigger)
     reduce = _latest_batch_reduce(MONTHLY_KEYS, ("avg", "days", "batch_id"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        winners = _daily_winners(batch).persist()
+        winners = _daily_winners(batch, buckets).persist()
         merge_partitions(
             session, daily_path, winners, _earliest_reduce, SERIES_PARTITIONS, DAILY_TABLE_SCHEMA, DAILY_KEYS
         )

@@ -130,3 +130,17 @@ def test_fetch_monitor_restart(spark, small_dir, folders):
                count(*) FILTER (WHERE l.status = 'timeout') AS timeouts
         FROM log l LEFT JOIN series_catalog c USING (series_id) GROUP BY ALL""")
     assert same_rows(spark_rows(out)[1], expected)
+
+
+def test_bucket_layout_is_kept_per_table(spark, small_dir, scratch):
+    from seriesmart.sources.store import table_buckets
+
+    obs = spark.read.parquet(f"{small_dir}/daily_obs.parquet")
+    path = str(scratch / "bucketed-daily")
+    jobs.upsert_daily(spark, path, obs.where("request_id % 2 = 0"), buckets=4)
+    jobs.upsert_daily(spark, path, obs.where("request_id % 2 = 1"), buckets=9)  # ignored: layout is fixed
+    assert table_buckets(spark, path) == 4
+    stored = spark.read.parquet(path)
+    assert {r.bucket for r in stored.select("bucket").distinct().collect()} <= {0, 1, 2, 3}
+    expected = rows_of(daily.merge_chunked_series(spark, small_dir), ["series_id", "date", "value"])
+    assert same_rows(rows_of(stored, ["series_id", "date", "value"]), expected)
