@@ -28,9 +28,19 @@ def parse_daily_records(obs: DataFrame) -> DataFrame:
     )
 
 
+def is_valid_record() -> Column:
+    """True for a parsed daily record whose date and value both parsed."""
+    return F.col("date").isNotNull() & F.col("value").isNotNull()
+
+
 def valid_daily_records(obs: DataFrame) -> DataFrame:
-    """Landed daily records whose date and value both parse; the rest can never win."""
-    return parse_daily_records(obs).where(F.col("date").isNotNull() & F.col("value").isNotNull())
+    """Landed daily records whose date and value both parse; the rest can never win.
+
+    Aggregations should prefer `only=is_valid_record()` (see `pick_winner`) or a
+    conditional aggregate: Catalyst pushes this filter below the parsing projection, so
+    the parsing expressions run twice (once in the filter, once in the projection).
+    """
+    return parse_daily_records(obs).where(is_valid_record())
 
 
 def pick_winner(
@@ -39,18 +49,28 @@ def pick_winner(
     order: Sequence[str],
     values: Sequence[str],
     latest: bool = False,
+    only: Column | None = None,
 ) -> DataFrame:
     """One row per `keys`: the `values` of the row that is first (or last) in `order`.
 
-    Built on `min_by` / `max_by` over a struct ordering, a hash aggregate with a partial
+    Built on `min_by` / `max_by` over a struct ordering, an aggregate with a partial
     (map-side) step, so duplicates collapse before the shuffle and no key's rows are ever
-    sorted or collected in one task. A NULL value of the winning row stays NULL.
+    collected in one task. A NULL value of the winning row stays NULL.
+
+    With `only`, rows where the condition is not true never win (their ordering is NULL,
+    which `min_by` / `max_by` skip) and keys without such a row are left out. Unlike a
+    filter before the aggregate, the condition is evaluated once, next to the aggregate,
+    and is never pushed below a projection that computes its inputs.
     """
     pick = F.max_by if latest else F.min_by
-    winner = pick(F.struct(*[F.col(v) for v in values]), F.struct(*[F.col(o) for o in order]))
-    return df.groupBy(*keys).agg(winner.alias("_w")).select(
-        *keys, *[F.col(f"_w.{v}").alias(v) for v in values]
-    )
+    ordering = F.struct(*[F.col(o) for o in order])
+    if only is not None:
+        ordering = F.when(only, ordering)
+    winner = pick(F.struct(*[F.col(v) for v in values]), ordering)
+    out = df.groupBy(*keys).agg(winner.alias("_w"))
+    if only is not None:
+        out = out.where(F.col("_w").isNotNull())
+    return out.select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
 
 
 def merge_earliest(
@@ -63,18 +83,16 @@ def merge_earliest(
     return pick_winner(valid, keys, order, values)
 
 
-def merge_earliest_valid(obs: DataFrame) -> DataFrame:
-    """Clean daily series from landed records: series_id, date, value.
+def merge_earliest_valid(obs: DataFrame, values: Sequence[str] = ("value",)) -> DataFrame:
+    """Clean daily series from landed records: series_id, date and `values`.
 
     Equivalent to `merge_earliest(valid_daily_records(obs))`, but invalid records are
-    kept out of the race by a NULL ordering (`min_by` skips NULL orderings) instead of a
-    filter, so the optimizer does not evaluate the parsing expressions twice.
+    kept out of the race by a NULL ordering instead of a filter, so the parsing
+    expressions are evaluated once per record.
     """
-    parsed = parse_daily_records(obs)
-    ok = F.col("date").isNotNull() & F.col("value").isNotNull()
-    order = F.when(ok, F.struct(*[F.col(o) for o in EARLIEST_ORDER]))
-    merged = parsed.groupBy("series_id", "date").agg(F.min_by("value", order).alias("value"))
-    return merged.where(F.col("date").isNotNull() & F.col("value").isNotNull())
+    return pick_winner(
+        parse_daily_records(obs), ("series_id", "date"), EARLIEST_ORDER, values, only=is_valid_record()
+    )
 
 
 def monthly_mean(

@@ -19,8 +19,10 @@ from seriesmart.operators.series import (
     EARLIEST_ORDER,
     add_changes,
     daily_to_monthly as to_monthly,
+    is_valid_record,
     merge_earliest_valid,
     month_gaps,
+    parse_daily_records,
     pct_change,
     pick_winner,
     valid_daily_records,
@@ -51,8 +53,7 @@ def series_as_of(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01 0
     obs = Landing(spark, data_dir).daily_obs.where(
         F.col("fetched_at") <= F.lit(cutoff).cast("timestamp_ntz")
     )
-    valid = valid_daily_records(obs)
-    return pick_winner(valid, ("series_id", "date"), EARLIEST_ORDER, ("value", "fetched_at"))
+    return merge_earliest_valid(obs, ("value", "fetched_at"))
 
 
 def daily_to_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +95,17 @@ def series_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (series, date) whose valid value changed between landed fetches."""
-    valid = valid_daily_records(Landing(spark, data_dir).daily_obs)
-    order = F.struct(*EARLIEST_ORDER)
+    parsed = parse_daily_records(Landing(spark, data_dir).daily_obs)
+    # Invalid records take part in no aggregate (NULL ordering and value), rather than
+    # being filtered first, so each record's date and value are parsed once.
+    ok = is_valid_record()
+    order = F.when(ok, F.struct(*EARLIEST_ORDER))
     # The distinct values of one date are few (one per revision), so collecting them is
     # bounded; it avoids the two-level rewrite of a distinct count (one shuffle, not two).
-    rev = valid.groupBy("series_id", "date").agg(
+    rev = parsed.groupBy("series_id", "date").agg(
         F.min_by(F.struct("value", "fetched_at"), order).alias("first"),
         F.max_by(F.struct("value", "fetched_at"), order).alias("last"),
-        F.size(F.collect_set("value")).cast("bigint").alias("versions"),
+        F.size(F.collect_set(F.when(ok, F.col("value")))).cast("bigint").alias("versions"),
     ).where(F.col("versions") >= 2)
     return rev.select(
         "series_id", "date",
@@ -238,12 +242,10 @@ def bronze_daily_all(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     """
     lake = lake or Lake(spark)
     land = Landing(spark, data_dir)
-    from_records = valid_daily_records(land.daily_obs).select(
+    from_records = parse_daily_records(land.daily_obs).select(
         "series_id", "date", "value", "fetched_at", "request_id", "pos", F.lit("records").alias("source"),
     )
-    from_bodies = decode_records(land.payloads, extra=("request_id", "fetched_at")).where(
-        F.col("value").isNotNull()
-    ).select(
+    from_bodies = decode_records(land.payloads, extra=("request_id", "fetched_at")).select(
         "series_id", "date", "value", "fetched_at", "request_id", "pos", F.lit("payload").alias("source"),
     )
     merged = pick_winner(
@@ -251,6 +253,7 @@ def bronze_daily_all(spark: SparkSession, data_dir: str, lake: Lake | None = Non
         ("series_id", "date"),
         ("fetched_at", "request_id", "pos", "_src"),
         ("value", "source"),
+        only=is_valid_record(),
     )
     return lake.overwrite(merged, "bronze_daily_all")
 
@@ -261,7 +264,9 @@ def stale_series(
     """Active daily series whose clean data ends more than `max_days` before `as_of`, or
     that have no clean data at all."""
     land = Landing(spark, data_dir)
-    last_obs = valid_daily_records(land.daily_obs).groupBy("series_id").agg(F.max("date").alias("d"))
+    last_obs = parse_daily_records(land.daily_obs).groupBy("series_id").agg(
+        F.max(F.when(is_valid_record(), F.col("date"))).alias("d")
+    )
     last_body = decode_records(land.payloads).where(F.col("value").isNotNull()).groupBy(
         "series_id"
     ).agg(F.max("date").alias("d"))
