@@ -50,12 +50,20 @@ def filter_year_range(df: DataFrame, column: str, start_year: int | None, end_ye
     return df.where(cond)
 
 
-def filter_date_range(df: DataFrame, column: str, start: str | None, end: str | None) -> DataFrame:
-    """Keep dates in [start, end] (ISO strings, either end optional)."""
+def date_in_range(column: str, start: str | None, end: str | None) -> Column:
+    """True for dates in [start, end] (ISO strings, either end optional)."""
+    cond = F.lit(True)
     if start:
-        df = df.where(F.col(column) >= F.lit(start).cast("date"))
+        cond = cond & (F.col(column) >= F.lit(start).cast("date"))
     if end:
-        df = df.where(F.col(column) <= F.lit(end).cast("date"))
+        cond = cond & (F.col(column) <= F.lit(end).cast("date"))
+    return cond
+
+
+def filter_date_range(df: DataFrame, column: str, start: str | None, end: str | None) -> DataFrame:
+    """Keep dates in [start, end] (ISO strings, either end optional)."""
+    if start or end:
+        df = df.where(date_in_range(column, start, end))
     return df
 
 

@@ -83,16 +83,18 @@ def merge_earliest(
     return pick_winner(valid, keys, order, values)
 
 
-def merge_earliest_valid(obs: DataFrame, values: Sequence[str] = ("value",)) -> DataFrame:
+def merge_earliest_valid(
+    obs: DataFrame, values: Sequence[str] = ("value",), within: Column | None = None
+) -> DataFrame:
     """Clean daily series from landed records: series_id, date and `values`.
 
     Equivalent to `merge_earliest(valid_daily_records(obs))`, but invalid records are
     kept out of the race by a NULL ordering instead of a filter, so the parsing
-    expressions are evaluated once per record.
+    expressions are evaluated once per record. `within` (a condition on the parsed
+    `date`, such as a date range) restricts the output the same way.
     """
-    return pick_winner(
-        parse_daily_records(obs), ("series_id", "date"), EARLIEST_ORDER, values, only=is_valid_record()
-    )
+    only = is_valid_record() if within is None else is_valid_record() & within
+    return pick_winner(parse_daily_records(obs), ("series_id", "date"), EARLIEST_ORDER, values, only=only)
 
 
 def monthly_mean(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.parse import month_floor, parse_dmy, plain_decimal
 from seriesmart.operators import quality
-from seriesmart.operators.clean import filter_date_range, union_chunks
+from seriesmart.operators.clean import date_in_range, union_chunks
 from seriesmart.operators.series import (
     EARLIEST_ORDER,
     add_changes,
@@ -34,10 +34,12 @@ from seriesmart.sources.store import Lake
 def clean_daily(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """The clean daily series: series_id, date, value (earliest landed valid record wins).
 
-    `start` / `end` restrict dates (inclusive ISO strings) before anything is merged.
+    `start` / `end` restrict dates (inclusive ISO strings). The range is applied inside
+    the merge, next to the validity check: as a filter on the parsed date, Catalyst would
+    push it below the parsing projection and parse every date twice.
     """
-    merged = merge_earliest_valid(Landing(spark, data_dir).daily_obs)
-    return filter_date_range(merged, "date", start, end)
+    within = date_in_range("date", start, end) if start or end else None
+    return merge_earliest_valid(Landing(spark, data_dir).daily_obs, within=within)
 
 
 def merge_chunked_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,9 +159,11 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("bad_dates").alias("bad_dates"),
         F.sum("bad_values").alias("bad_values"),
     )
-    per_date = records.where(F.col("date").isNotNull() & F.col("value").isNotNull()).groupBy(
-        "series_id", "date"
-    ).agg(F.size(F.collect_set("value")).alias("n_values")).groupBy("series_id").agg(
+    # Invalid records count towards no date (conditional collect, not a filter that would
+    # be pushed below the parsing and make the two branches scan separately).
+    per_date = records.groupBy("series_id", "date").agg(
+        F.size(F.collect_set(F.when(is_valid_record(), F.col("value")))).alias("n_values")
+    ).where(F.col("n_values") > 0).groupBy("series_id").agg(
         F.count(F.lit(1)).alias("dates"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
