@@ -25,9 +25,8 @@ from seriesmart.operators.series import (
     parse_daily_records,
     pct_change,
     pick_winner,
-    valid_daily_records,
 )
-from seriesmart.sources.landed import Landing
+from seriesmart.sources.landed import Landing, spread_records
 from seriesmart.sources.payloads import decode_daily_series as decode_records
 from seriesmart.sources.store import Lake
 
@@ -318,17 +317,24 @@ def upsert_latest(spark: SparkSession, path: str, obs_batch: DataFrame, buckets:
     from seriesmart.sources.store import merge_partitions, series_bucket, table_buckets
 
     n = table_buckets(spark, path, buckets)
-    valid = valid_daily_records(obs_batch)
-    batch = valid.select(
-        "series_id", "date", "value",
-        F.col("request_id").alias("last_request_id"), F.col("pos").alias("last_pos"),
-        F.col("fetched_at").alias("first_fetched_at"), F.col("fetched_at").alias("last_fetched_at"),
-        F.array("value").alias("seen_values"),
-        F.year("date").alias("year"),
-        series_bucket(n).alias("bucket"),
+    parsed = parse_daily_records(spread_records(obs_batch, "daily_obs")).withColumns(
+        {"year": F.year("date"), "bucket": series_bucket(n)}
     )
+    # The batch's own reduction, with invalid records kept out of every aggregate (not
+    # filtered first, which Catalyst would push below the parsing); same result as
+    # `_latest_reduce` over the valid records.
+    ok = is_valid_record()
+    order = F.when(ok, F.struct("fetched_at", "request_id", "pos"))
+    batch = parsed.groupBy(*LATEST_KEYS).agg(
+        F.max_by("value", order).alias("value"),
+        F.max_by("request_id", order).alias("last_request_id"),
+        F.max_by("pos", order).alias("last_pos"),
+        F.min(F.when(ok, F.col("fetched_at"))).alias("first_fetched_at"),
+        F.max(F.when(ok, F.col("fetched_at"))).alias("last_fetched_at"),
+        F.array_sort(F.collect_set(F.when(ok, F.col("value")))).alias("seen_values"),
+    ).where(F.col("last_fetched_at").isNotNull())
     merge_partitions(
-        spark, path, _latest_reduce(batch), _latest_reduce, ("year", "bucket"), LATEST_TABLE_SCHEMA, LATEST_KEYS
+        spark, path, batch, _latest_reduce, ("year", "bucket"), LATEST_TABLE_SCHEMA, LATEST_KEYS
     )
 
 

@@ -60,10 +60,22 @@ def read_landed(spark: SparkSession, data_dir: str, name: str, spread: bool = Tr
     is, with no extra shuffle.
     """
     df = spark.read.schema(LANDED_SCHEMAS[name]).parquet(landed_path(data_dir, name))
-    if spread and name in RECORD_KEYS:
-        cores = spark.sparkContext.defaultParallelism
-        if _scan_splits(df) < cores:
-            df = df.repartition(cores, *RECORD_KEYS[name])
+    return spread_records(df, name) if spread else df
+
+
+def spread_records(df: DataFrame, name: str) -> DataFrame:
+    """`df` (rows of landed table `name`) hash-partitioned on its record key to the
+    default parallelism when it scans as fewer splits than that; otherwise `df` itself.
+
+    Used for batch scans and for streaming micro-batches, which often hold one new file.
+    Rows that are copies share a partition, so a following aggregation still combines
+    them map-side.
+    """
+    if name not in RECORD_KEYS:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if _scan_splits(df) < cores:
+        return df.repartition(cores, *RECORD_KEYS[name])
     return df
 
 

@@ -20,9 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seriesmart.functions.parse import month_floor
 from seriesmart.operators.panel import clean_panel_rows
-from seriesmart.operators.series import EARLIEST_ORDER, pick_winner, valid_daily_records
+from seriesmart.operators.series import EARLIEST_ORDER, is_valid_record, parse_daily_records, pick_winner
 from seriesmart.plans.rates import with_payload_status
-from seriesmart.sources.landed import read_landed, stream_landed
+from seriesmart.sources.landed import read_landed, spread_records, stream_landed
 from seriesmart.sources.payloads import decode_daily_series
 from seriesmart.sources.store import ensure_checkpointing, merge_partitions, new_run_dir, series_bucket, table_buckets
 
@@ -87,11 +87,19 @@ MONITOR_KEYS = ("shape", "hour", "day")
 
 
 def _daily_winners(batch: DataFrame, buckets: int) -> DataFrame:
-    valid = valid_daily_records(batch).withColumns(
+    """The batch's earliest valid record per key, reduced before it meets the table.
+
+    The batch is spread on its record key (a micro-batch is often one file, one scan
+    task) so dates and values are parsed on every core, once each: invalid records are
+    kept out by the winner condition, not by a filter Catalyst would push below the
+    parsing. The reduction combines map-side before its shuffle.
+    """
+    parsed = parse_daily_records(spread_records(batch, "daily_obs")).withColumns(
         {"year": F.year("date"), "bucket": series_bucket(buckets)}
     )
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    return _earliest_reduce(valid.repartition(cores, *DAILY_KEYS))
+    return pick_winner(
+        parsed, DAILY_KEYS, EARLIEST_ORDER, ("value", "fetched_at", "request_id", "pos"), only=is_valid_record()
+    )
 
 
 def upsert_daily(spark: SparkSession, path: str, batch: DataFrame, buckets: int | None = None) -> None:
