@@ -334,7 +334,8 @@ def upsert_latest(spark: SparkSession, path: str, obs_batch: DataFrame, buckets:
         F.array_sort(F.collect_set(F.when(ok, F.col("value")))).alias("seen_values"),
     ).where(F.col("last_fetched_at").isNotNull())
     merge_partitions(
-        spark, path, batch, _latest_reduce, ("year", "bucket"), LATEST_TABLE_SCHEMA, LATEST_KEYS
+        spark, path, batch, _latest_reduce, ("year", "bucket"), LATEST_TABLE_SCHEMA, LATEST_KEYS,
+        reduced=True,
     )
 
 

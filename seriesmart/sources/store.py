@@ -105,6 +105,7 @@ def merge_partitions(
     schema: str | None = None,
     keys: tuple[str, ...] | None = None,
     partitions: int | None = None,
+    reduced: bool = False,
 ) -> None:
     """Merge a batch into a keyed Parquet table partitioned by `partition_col` (one
     column or several).
@@ -116,7 +117,9 @@ def merge_partitions(
     the cluster's cores) before reducing, so the reduction needs no further shuffle and the
     task count does not depend on adaptive execution, which streaming micro-batches run
     without. The partition columns should be fine enough (for example year and a series
-    bucket) that one output partition fits one writer task.
+    bucket) that one output partition fits one writer task. `reduced=True` says the batch
+    already holds one row per key (the caller reduced it): the first write of a new table
+    then stores it as it is, with no second shuffle and reduction.
     """
     ensure_checkpointing(spark)
     part_cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
@@ -127,9 +130,12 @@ def merge_partitions(
         combined = existing.join(touched, part_cols, "left_semi").unionByName(batch)
     else:
         combined = batch
-    if keys:
-        combined = combined.repartition(partitions or spark.sparkContext.defaultParallelism, *keys)
-    merged = reduce(combined)
+    if existing is None and reduced:
+        merged = combined
+    else:
+        if keys:
+            combined = combined.repartition(partitions or spark.sparkContext.defaultParallelism, *keys)
+        merged = reduce(combined)
     if existing is not None:
         # The result replaces partitions it was computed from: cut the lineage first.
         merged = merged.checkpoint(eager=True)

@@ -107,7 +107,8 @@ def upsert_daily(spark: SparkSession, path: str, batch: DataFrame, buckets: int
     `buckets` series buckets when it does not exist yet)."""
     n = table_buckets(spark, path, buckets)
     merge_partitions(
-        spark, path, _daily_winners(batch, n), _earliest_reduce, SERIES_PARTITIONS, DAILY_TABLE_SCHEMA, DAILY_KEYS
+        spark, path, _daily_winners(batch, n), _earliest_reduce, SERIES_PARTITIONS, DAILY_TABLE_SCHEMA, DAILY_KEYS,
+        reduced=True,
     )
 
 
@@ -169,7 +170,8 @@ def stream_monthly_mean(
         session = batch.sparkSession
         winners = _daily_winners(batch, buckets).persist()
         merge_partitions(
-            session, daily_path, winners, _earliest_reduce, SERIES_PARTITIONS, DAILY_TABLE_SCHEMA, DAILY_KEYS
+            session, daily_path, winners, _earliest_reduce, SERIES_PARTITIONS, DAILY_TABLE_SCHEMA, DAILY_KEYS,
+            reduced=True,
         )
         touched = winners.select("series_id", month_floor("date").alias("month"), "year", "bucket").distinct()
         daily = session.read.schema(DAILY_TABLE_SCHEMA).parquet(daily_path)
