@@ -6,12 +6,14 @@
 - Results do not depend on the input's partitioning, and a keyed run equals the union of
   single-series runs.
 - Keyed jobs plan no single-partition exchange, and only the regression runs Python.
+- Jobs over raw daily records parse each record's date once: no filter re-evaluates it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -105,3 +107,19 @@ def test_plans_have_no_single_partition_exchange_or_python(spark, small_dir, job
 def test_only_the_regression_runs_python(spark, small_dir):
     plan = marts.mart_lag_regression(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" in plan and "SinglePartition" not in plan
+
+
+RAW_DAILY_JOBS = [
+    daily.merge_chunked_series, daily.series_as_of, daily.daily_to_monthly, daily.revision_report,
+    daily.series_profile, daily.stale_series, daily.approx_daily_quantiles, marts.feature_mart,
+]
+
+
+@pytest.mark.parametrize("job", RAW_DAILY_JOBS, ids=lambda j: j.__name__)
+def test_raw_daily_dates_are_parsed_once(spark, small_dir, job):
+    """Validity and date windows are conditions inside the aggregates. As filters on the
+    parsed date, Catalyst would push them below the parsing projection (and below the
+    record-key spread), evaluating the date parse a second time in the scan stage."""
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    pushed = [line for line in plan.splitlines() if re.search(r"Filter .*RLIKE\(data#", line)]
+    assert not pushed, pushed
