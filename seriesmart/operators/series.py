@@ -92,9 +92,16 @@ def merge_earliest_valid(
     kept out of the race by a NULL ordering instead of a filter, so the parsing
     expressions are evaluated once per record. `within` (a condition on the parsed
     `date`, such as a date range) restricts the output the same way.
+
+    The output `date` is read from the winning record rather than from the grouping key:
+    a later predicate on it (for example a NOT NULL that Catalyst infers from a join on
+    the month) then stays above the merge instead of being pushed down to the raw scan,
+    where it would parse every record's date a second time.
     """
     only = is_valid_record() if within is None else is_valid_record() & within
-    return pick_winner(parse_daily_records(obs), ("series_id", "date"), EARLIEST_ORDER, values, only=only)
+    parsed = parse_daily_records(obs).withColumn("_date", F.col("date"))
+    merged = pick_winner(parsed, ("series_id", "date"), EARLIEST_ORDER, ("_date", *values), only=only)
+    return merged.select("series_id", F.col("_date").alias("date"), *values)
 
 
 def monthly_mean(

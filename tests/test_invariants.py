@@ -112,6 +112,7 @@ def test_only_the_regression_runs_python(spark, small_dir):
 RAW_DAILY_JOBS = [
     daily.merge_chunked_series, daily.series_as_of, daily.daily_to_monthly, daily.revision_report,
     daily.series_profile, daily.stale_series, daily.approx_daily_quantiles, marts.feature_mart,
+    marts.driver_coverage,
 ]
 
 
