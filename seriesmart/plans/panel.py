@@ -75,15 +75,19 @@ def panel_page_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "payload_id", "request_id", "series_id", "fetched_at",
         pl.envelope_meta("parts").alias("meta"),
         F.json_array_length(F.get("parts", 1)).alias("n_records"),
-    ).where(F.col("meta").isNotNull() & F.col("n_records").isNotNull()).select(
+    ).select(
         "payload_id", "request_id", "series_id", "fetched_at", "n_records",
         whole_number(F.col("meta.page")).alias("page"),
         whole_number(F.col("meta.pages")).alias("pages"),
         whole_number(F.col("meta.total")).alias("total"),
+        (F.col("meta").isNotNull() & F.col("n_records").isNotNull()).alias("usable"),
     )
+    # Unusable bodies are kept out by the winner condition rather than a filter, which
+    # Catalyst would push below the projection and so decode every body's JSON twice.
     distinct_pages = pick_winner(
         pages, ("request_id", "page"), ("fetched_at", "payload_id"),
         ("series_id", "n_records", "pages", "total"),
+        only=F.col("usable"),
     )
     out = distinct_pages.groupBy("request_id").agg(
         F.min("series_id").alias("series_id"),
