@@ -133,8 +133,10 @@ def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed volume, copies, bad dates and values, clean span and revised dates per series.
 
-    Three hash aggregations: records by (series, request, pos), dates by (series, date),
-    then series totals; each combines map-side, so no series is gathered in one task.
+    One scan and one parse: records are counted by (series, request, pos), then one
+    grouping-sets aggregation reduces them both per (series, request) and per (series,
+    date), and a last aggregation folds both sets into series totals. Every step is a
+    hash aggregation that combines map-side, so no series is gathered in one task.
     """
     obs = Landing(spark, data_dir).daily_obs
     # Copies are exact, so the raw strings can be grouping keys: a hash aggregate with a
@@ -146,37 +148,40 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_dmy("data").alias("date"),
         plain_decimal("valor").alias("value"),
     )
-    per_request = records.groupBy("series_id", "request_id").agg(
+    # Invalid records count towards no date: a conditional collect, not a filter that
+    # Catalyst would push below the parsing.
+    by_set = records.groupingSets(
+        [["series_id", "request_id"], ["series_id", "date"]], "series_id", "request_id", "date"
+    ).agg(
+        F.grouping("request_id").alias("per_date"),
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("date").isNull(), 1)).alias("bad_dates"),
         F.count(F.when(F.col("date").isNotNull() & F.col("value").isNull(), 1)).alias("bad_values"),
-    ).groupBy("series_id").agg(
-        F.sum("rows").alias("rows"),
-        F.sum("records").alias("records"),
-        F.count(F.lit(1)).alias("requests"),
-        F.sum("bad_dates").alias("bad_dates"),
-        F.sum("bad_values").alias("bad_values"),
+        F.size(F.collect_set(F.when(is_valid_record(), F.col("value")))).alias("n_values"),
     )
-    # Invalid records count towards no date (conditional collect, not a filter that would
-    # be pushed below the parsing and make the two branches scan separately).
-    per_date = records.groupBy("series_id", "date").agg(
-        F.size(F.collect_set(F.when(is_valid_record(), F.col("value")))).alias("n_values")
-    ).where(F.col("n_values") > 0).groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("dates"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.count(F.when(F.col("n_values") >= 2, 1)).alias("revised_dates"),
+    # The set is told by grouping(), not by a NULL key, so no key value can be mistaken.
+    request = F.col("per_date") == 0
+    dated = (F.col("per_date") == 1) & (F.col("n_values") > 0)
+    out = by_set.groupBy("series_id").agg(
+        F.sum(F.when(request, F.col("rows"))).alias("rows"),
+        F.sum(F.when(request, F.col("records"))).alias("records"),
+        F.count(F.when(request, 1)).alias("requests"),
+        F.sum(F.when(request, F.col("bad_dates"))).alias("bad_dates"),
+        F.sum(F.when(request, F.col("bad_values"))).alias("bad_values"),
+        F.count(F.when(dated, 1)).alias("dates"),
+        F.min(F.when(dated, F.col("date"))).alias("first_date"),
+        F.max(F.when(dated, F.col("date"))).alias("last_date"),
+        F.count(F.when(dated & (F.col("n_values") >= 2), 1)).alias("revised_dates"),
     )
-    out = per_request.join(per_date, "series_id", "left")
     return out.select(
         "series_id",
         F.col("rows").cast("bigint"), F.col("records").cast("bigint"),
         F.col("requests").cast("bigint"),
         F.col("bad_dates").cast("bigint"), F.col("bad_values").cast("bigint"),
-        F.coalesce("dates", F.lit(0)).cast("bigint").alias("dates"),
+        F.col("dates").cast("bigint"),
         "first_date", "last_date",
-        F.coalesce("revised_dates", F.lit(0)).cast("bigint").alias("revised_dates"),
+        F.col("revised_dates").cast("bigint"),
     )
 
 
