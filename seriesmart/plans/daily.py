@@ -253,7 +253,7 @@ def bronze_daily_all(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     from_records = parse_daily_records(land.daily_obs).select(
         "series_id", "date", "value", "fetched_at", "request_id", "pos", F.lit("records").alias("source"),
     )
-    from_bodies = decode_records(land.payloads, extra=("request_id", "fetched_at")).select(
+    from_bodies = decode_records(land.payloads, extra=("request_id", "fetched_at"), keep_undated=True).select(
         "series_id", "date", "value", "fetched_at", "request_id", "pos", F.lit("payload").alias("source"),
     )
     merged = pick_winner(
@@ -275,9 +275,9 @@ def stale_series(
     last_obs = parse_daily_records(land.daily_obs).groupBy("series_id").agg(
         F.max(F.when(is_valid_record(), F.col("date"))).alias("d")
     )
-    last_body = decode_records(land.payloads).where(F.col("value").isNotNull()).groupBy(
-        "series_id"
-    ).agg(F.max("date").alias("d"))
+    last_body = decode_records(land.payloads, keep_undated=True).groupBy("series_id").agg(
+        F.max(F.when(is_valid_record(), F.col("date"))).alias("d")
+    )
     last = last_obs.unionByName(last_body).groupBy("series_id").agg(F.max("d").alias("last_date"))
     series = land.series_catalog.where(F.col("active") & (F.col("shape") == "records")).select("series_id")
     days = F.datediff(F.lit(as_of).cast("date"), F.col("last_date"))

@@ -85,11 +85,15 @@ def explode_records(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     )
 
 
-def decode_daily_series(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def decode_daily_series(
+    payloads: DataFrame, extra: tuple[str, ...] = (), keep_undated: bool = False
+) -> DataFrame:
     """Typed daily rows of `records` bodies: undated records dropped, junk values kept as NULL.
 
     Columns: payload_id, series_id, [extra...], pos, date, value. Nothing is deduplicated:
-    a body landed twice gives its rows twice, under each payload_id.
+    a body landed twice gives its rows twice, under each payload_id. `keep_undated` keeps
+    undated records with a NULL date, for callers that leave them out inside their own
+    aggregation (a filter here parses each date a second time).
     """
     typed = explode_records(payloads, extra).select(
         "payload_id", "series_id", *extra,
@@ -97,7 +101,7 @@ def decode_daily_series(payloads: DataFrame, extra: tuple[str, ...] = ()) -> Dat
         parse_dmy("data").alias("date"),
         plain_decimal("valor").alias("value"),
     )
-    return drop_null_time(typed, "date")
+    return typed if keep_undated else drop_null_time(typed, "date")
 
 
 def explode_period_map(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
