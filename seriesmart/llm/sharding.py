@@ -93,8 +93,9 @@ def shard_by_size(rows: DataFrame, key: str, size: str, tie: str, shards: int) -
 
     # A shard's first slot is the number of rows before it. The shard's first byte lies in
     # one known unit, so only those few units are looked at.
+    share = F.lit(total / shards)
     edge = F.explode(F.filter(F.sequence(F.lit(1), F.lit(max(1, shards - 1))), lambda s: (
-        F.col("_bytes_before") <= s * total / shards) & (s * total / shards < F.col("_bytes_before") + F.col("_bytes"))))
+        F.col("_bytes_before") <= s * share) & (s * share < F.col("_bytes_before") + F.col("_bytes"))))
     edges = units.select(*unit, "_rows_before", edge.alias("_edge"))
     crossed = placed(ranged.join(edges.select(*unit).distinct(), unit, "left_semi"), *unit)
     firsts = {0: 0} | {r["_edge"]: r["first"] for r in crossed.join(edges, unit).groupBy("_edge").agg(

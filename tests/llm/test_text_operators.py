@@ -83,7 +83,7 @@ def test_shards_are_even_and_gapless(spark, folder, request):
 
 
 def test_shards_split_a_hot_key(spark):
-    copies = spark.range(4000).selectExpr("id as doc", "if(id % 3 = 0, 7, hash(id)) as key", "10L as size")
+    copies = spark.range(4000).selectExpr("id as doc", "if(id % 3 = 0, 7, hash(id)) as key", "3000000000L as size")
     result = sharding.shard_by_size(copies, "key", "size", "doc", 8).toPandas()
     assert sorted(result["doc"]) == list(range(4000))
     assert result.groupby("shard").size().between(499, 501).all()
