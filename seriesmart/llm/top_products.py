@@ -167,10 +167,14 @@ def top_products(
 
     buckets = rows.groupBy("bucket").agg(
         F.max("length").alias("longest"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    # A query goes only to buckets that can hold a good enough product, as one row per block.
-    reach = F.col("least") <= F.col("queries.length") * F.col("longest") * (1 + 1e-9)
-    sent = queries.alias("queries").join(buckets, reach).select(
-        "id", "v", "least", "g", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    # Buckets grow with the logarithm of length, so there are a few hundred at most. A query goes
+    # only to those that can hold a good enough product, as one row per block.
+    known = F.array(*(F.struct(F.lit(b).alias("bucket"), F.lit(x).alias("longest"), F.lit(n).alias("blocks"))
+                      for b, x, n in buckets.collect())).cast("array<struct<bucket:bigint,longest:double,blocks:bigint>>")
+    reach = F.filter(known, lambda b: F.col("least") <= F.col("length") * b["longest"] * (1 + 1e-9))
+    places = F.flatten(F.transform(reach, lambda b: F.transform(
+        F.sequence(F.lit(0).cast("long"), b["blocks"] - 1), lambda n: F.struct(b["bucket"], n.alias("block")))))
+    sent = queries.select("id", "v", "least", "g", F.explode(places).alias("to")).select("id", "v", "least", "g", "to.*")
     blocked = rows.join(buckets.select("bucket", "blocks"), "bucket").select(
         "id", "v", "bucket", F.pmod(F.xxhash64(F.lit(1), "id"), F.col("blocks")).alias("block"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("g"))
