@@ -14,51 +14,73 @@ from functools import cache
 
 import numpy as np
 
-#: Entries remembered by each worker, and the longest chunk worth remembering.
-MOST_CHUNKS = 400_000
+#: Entries in each half of a worker's memory, and the longest chunk worth remembering.
+MOST_CHUNKS = 600_000
 LONGEST_CHUNK = 48
 # A space between two white-space characters belongs to a longer run that must stay whole.
 _INNER_SPACE = re.compile(r"\s \s")
+_WORD = re.compile(r" ?[^\s|]+")
+_WORDS_AT_ONCE = 500
 
 
 class ChunkEncoder:
     """Turns texts into bytes of little-endian unsigned ids through `encode`, which takes a
-    list of strings and gives a list of such byte strings."""
+    list of strings and gives a list of such byte strings.
+
+    With `spaces_matter`, a space belongs to the chunk after it; otherwise white space has no
+    ids and capitals have those of small letters.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], spaces_matter: bool):
         self.encode = encode
         self.spaces_matter = spaces_matter
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     def _chunks(self, text: str) -> list[str] | None:
         """Pieces that can be encoded one by one; None if the text must stay whole."""
         if not self.spaces_matter:
-            return text.replace("\n", " ").split(" ")
-        if _INNER_SPACE.search(text):
+            return (text.lower() if _plain(text) else text).replace("\n", " ").split(" ")
+        if "\0" in text or _INNER_SPACE.search(text):
             return None
-        first, *rest = text.split(" ")
-        return [first, *[" " + x for x in rest]]
+        return text.replace(" ", "\0 ").split("\0")
+
+    def _learn(self, missing: set[str]) -> None:
+        """Remember the ids of these chunks. A word and the comma or stop after it have their own
+        ids, so such a chunk is put together from the two."""
+        known, older = self.known, self.older
+        found = {c: older[c] for c in missing if c in older}
+        known.update(found)
+        missing -= found.keys()
+        marked = {c for c in missing if c[-1] in ",." and c[-2:-1].isalpha()}
+        stems = {x for c in marked for x in (c[:-1], c[-1])}
+        plain = [c for c in (missing - marked) | stems if c not in known]
+        known.update(zip(plain, self.encode(plain), strict=True))
+        known.update({c: known[c[:-1]] + known[c[-1]] for c in marked})
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [self._chunks(t) for t in texts]
-        known = self.known
-        new = {c for chunks in cut if chunks for c in chunks if c not in known}
-        new.update(t for t, chunks in zip(texts, cut, strict=True) if chunks is None and t not in known)
-        if len(known) + len(new) > MOST_CHUNKS:
-            # Keep nothing but what this call needs; the frequent chunks are soon known again.
-            known = {c: known[c] for chunks in cut if chunks for c in chunks if c in known} | {"": b""}
-        missing = list(new)
-        ids = dict(zip(missing, self.encode(missing), strict=True))
-        known.update(ids)
-        out = [b"".join([known[c] for c in chunks]) if chunks else known[t]
-               for t, chunks in zip(texts, cut, strict=True)]
-        for c in missing:
-            if len(c) > LONGEST_CHUNK:
-                del known[c]
-        self.known = known
+        cut = [self._chunks(t) or [t] for t in texts]
+        if len(self.known) > MOST_CHUNKS:
+            # Chunks that return soon enough move back from the older half; others are forgotten.
+            self.known, self.older = {"": b""}, self.known
+        missing = set().union(*cut) - self.known.keys()
+        long = [c for c in missing if len(c) > LONGEST_CHUNK]
+        self._learn(missing)
+        out = [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
+        for c in long:
+            del self.known[c]
         return out
 
 
+def _plain(text: str) -> bool:
+    """Whether the text is in Latin-1, where small letters don't depend on their neighbours."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 @cache
 def tokenizer_encoder(path: str, dtype: str, spaces_matter: bool) -> ChunkEncoder:
     """A worker's encoder for a tokenizer file, kept for all its tasks. Strings that look like
@@ -69,9 +91,24 @@ def tokenizer_encoder(path: str, dtype: str, spaces_matter: bool) -> ChunkEncode
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
+    def ids(texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    # Single words go in by hundreds, with a mark between them that always is a token of its own.
+    mark = "\n" if spaces_matter else " | "
+    (cut,), width = np.frombuffer(ids([mark])[0], dtype), np.dtype(dtype).itemsize
+
     def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype).tobytes()
-                for at in range(0, len(texts), 1024)
-                for e in tokenizer.encode_batch_fast(texts[at:at + 1024], add_special_tokens=False)]
+        words = [t for t in texts if _WORD.fullmatch(t)]
+        found = {}
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            group = words[at:at + _WORDS_AT_ONCE]
+            raw = ids([mark.join(group)])[0]
+            cuts = (np.flatnonzero(np.frombuffer(raw, dtype) == cut) * width).tolist()
+            found.update(zip(group, [raw[a:b] for a, b in zip(
+                [0, *[c + width for c in cuts]], [*cuts, len(raw)], strict=True)], strict=True))
+        rest = [t for t in texts if t not in found]
+        found.update(zip(rest, ids(rest), strict=True))
+        return [found[t] for t in texts]
 
     return ChunkEncoder(encode, spaces_matter)
