@@ -17,8 +17,9 @@ import numpy as np
 #: Entries in each half of a worker's memory, and the longest chunk worth remembering.
 MOST_CHUNKS = 600_000
 LONGEST_CHUNK = 48
-# A space between two white-space characters belongs to a longer run that must stay whole.
-_INNER_SPACE = re.compile(r"\s \s")
+# Byte-level tokenizers split off the last character of a run of white space before a word. So
+# only runs of three, or of two at the end, hold a token of several characters.
+_LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 _WORD = re.compile(r" ?[^\s|]+")
 _WORDS_AT_ONCE = 500
 
@@ -41,9 +42,9 @@ class ChunkEncoder:
         """Pieces that can be encoded one by one; None if the text must stay whole."""
         if not self.spaces_matter:
             return (text.lower() if _plain(text) else text).replace("\n", " ").split(" ")
-        if "\0" in text or _INNER_SPACE.search(text):
+        if "\0" in text or _LONG_SPACE.search(text):
             return None
-        return text.replace(" ", "\0 ").split("\0")
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
     def _learn(self, missing: set[str]) -> None:
         """Remember the ids of these chunks. A word and the comma or stop after it have their own
