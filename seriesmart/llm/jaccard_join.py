@@ -24,7 +24,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.llm.components import connected_components
@@ -160,6 +160,33 @@ def _part_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [pa.array(parts.view(np.int64)), pa.array(ids[d].view(np.int64))], ["part", "node"])
 
 
+def parity_sketches(doc: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """One array of 64-bit words for each text with shingles. Each shingle flips one bit, so two
+    sketches differ in no more bits than the sets differ in shingles. A sketch has about as many
+    bits as its set has shingles, rounded up to a power of two; XOR of its halves is the sketch
+    of half that length."""
+    words = 1 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    first = np.cumsum(words) - words
+    bit = (mix(hashes, 12) & (words[doc].astype(np.uint64) * np.uint64(64) - np.uint64(1))).astype(np.int64)
+    flips = np.bincount(first[doc] * 64 + bit, minlength=int(words.sum()) * 64) & 1
+    packed = np.packbits(flips.astype(np.uint8), bitorder="little").view("<i8")
+    return np.split(packed, first[1:])
+
+
+def _may_link(a: str, b: str) -> Column:
+    """Whether the sizes and sketches of two sets allow a Jaccard similarity of 0.8."""
+    size_a, size_b, bits_a, bits_b = (F.col(f"{kind}_{x}") for kind in ("size", "bits") for x in (a, b))
+    short = F.least(F.size(bits_a), F.size(bits_b))
+
+    def folded(bits: Column) -> Column:
+        halves = F.zip_with(F.slice(bits, 1, short), F.slice(bits, short + 1, short), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > short, halves).otherwise(bits)
+
+    unequal = F.aggregate(
+        F.zip_with(folded(bits_a), folded(bits_b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return (4 * F.greatest(size_a, size_b) <= 5 * F.least(size_a, size_b)) & (9 * unequal <= size_a + size_b)
+
+
 def _filter_bit(ids: np.ndarray) -> np.ndarray:
     return (mix(ids, 11) >> np.uint64(64 - FILTER_BITS.bit_length() + 1)).astype(np.int64)
 
@@ -180,34 +207,41 @@ def _set_rows(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 bit = _filter_bit(ids)
                 new = ((wanted[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)
                 new[new] = _fresh(ids[new], seen)
+                if not new.any():
+                    continue
+                renumbered, kept = np.cumsum(new) - 1, new[doc]
                 ends = np.concatenate(([0], np.cumsum(sizes[new])))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[new].view(np.int64)),
-                    pa.LargeListArray.from_arrays(pa.array(ends), pa.array(hashes[new[doc]].view(np.int64))).cast(
-                        pa.list_(pa.int64()))], ["node", "shingles"])
+                    pa.array(ids[new].view(np.int64)), pa.array(sizes[new].astype(np.int64)),
+                    pa.array(parity_sketches(renumbered[doc[kept]], hashes[kept], sizes[new]), pa.list_(pa.int64())),
+                    pa.LargeListArray.from_arrays(pa.array(ends), pa.array(hashes[kept].view(np.int64))).cast(
+                        pa.list_(pa.int64()))], ["node", "size", "bits", "shingles"])
 
     return rows
 
 
 def _sets_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, shingles) of the given nodes, read again from the texts. A bit filter of fixed
+    """(node, size, bits, shingles) of the given nodes, read again from the texts. A bit filter of fixed
     size keeps most other texts from being sent; the join removes the rest."""
     rows = nodes.mapInArrow(_filter_rows, "r long, b long").groupBy("r").agg(F.bitmap_construct_agg("b").alias("bits"))
     wanted = np.zeros(FILTER_BITS // 8, np.uint8)
     for r in rows.collect():  # at most FILTER_BITS / _FILTER_ROW rows of 4 KB
         wanted[r["r"] * _FILTER_ROW // 8:][: _FILTER_ROW // 8] = np.frombuffer(r["bits"], np.uint8)
-    found = texts.select("text").mapInArrow(_set_rows(wanted), "node long, shingles array<long>")
+    found = texts.select("text").mapInArrow(_set_rows(wanted), "node long, size long, bits array<long>, shingles array<long>")
     return stored(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "similar-sets")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets have a Jaccard similarity of at least 0.8."""
-    a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
-    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-    common = F.size(F.array_intersect("sa", "sb"))
+    """The pairs (a, b) whose sets have a Jaccard similarity of at least 0.8. Sketches, a small
+    part of a set's size, rule most others out before any set is sent."""
+    brief, full = (
+        {x: sets.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns)) for x in "ab"}
+        for columns in (("size", "bits"), ("shingles",)))
+    likely = pairs.join(brief["a"], "a").join(brief["b"], "b").where(_may_link("a", "b")).select("a", "b")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return stored(
-        pairs.join(a, "a").join(b, "b")
-        .where(180 * common >= 80 * (F.size("sa") + F.size("sb")))  # 100 |A and B| >= 80 |A or B|
+        likely.join(full["a"], "a").join(full["b"], "b")
+        .where(180 * common >= 80 * (F.size("shingles_a") + F.size("shingles_b")))  # 100 |A and B| >= 80 |A or B|
         .select("a", "b"),
         "similar-links",
     )
@@ -243,9 +277,13 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     apart = members.groupBy("part").agg(
         F.count("*").alias("k"), F.min("root").alias("low"), F.max("root").alias("high")
     ).where("k > 2 and low <> high").select("part")
-    members = stored(members.join(apart, "part", "left_semi"), "similar-members")
-    a, b = (members.select("part", F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
-    rest = a.join(b, "part").where("a > b and root_a <> root_b").select("a", "b").distinct()
+    members = members.join(apart, "part", "left_semi").join(sets.select("node", "size", "bits"), "node")
+    members = stored(members, "similar-members")
+    a, b = (members.select("part", *(F.col(c).alias(y) for c, y in (
+        ("node", x), ("root", f"root_{x}"), ("size", f"size_{x}"), ("bits", f"bits_{x}")))) for x in "ab")
+    # The sketches are compared inside the join, so it puts out hardly more than true links.
+    apart_still = (F.col("a") > F.col("b")) & (F.col("root_a") != F.col("root_b")) & _may_link("a", "b")
+    rest = a.join(b, (a["part"] == b["part"]) & apart_still).select("a", "b").distinct()
     more = _linked(rest.join(pairs, ["a", "b"], "left_anti"), sets)
     if not more.isEmpty():
         roots = connected_components(links.union(more))
