@@ -90,21 +90,21 @@ def month_from_key(c: str | Column) -> Column:
     return F.try_to_date(F.concat(col_of(c), F.lit("-01")), "yyyy-MM-dd")
 
 
-# Unicode full case foldings that lower-casing alone does not give, as (lower-case
-# character, folded text): sharp s, long s, final sigma and the Latin ligatures.
-SPECIAL_FOLDINGS = (
-    ("ß", "ss"), ("ſ", "s"), ("ς", "σ"),
-    ("ﬀ", "ff"), ("ﬁ", "fi"), ("ﬂ", "fl"), ("ﬃ", "ffi"), ("ﬄ", "ffl"), ("ﬅ", "st"), ("ﬆ", "st"),
-)
+# Unicode full case folding, character by character: those that fold to one character, and
+# those that fold to several.
+_FOLDED = {c: c.casefold() for c in map(chr, range(0x110000)) if c.casefold() != c}
+_FOLD_ONE = {c: f for c, f in _FOLDED.items() if len(f) == 1}
+_FOLD_MANY = {c: f for c, f in _FOLDED.items() if len(f) > 1}
 
 
 def normalized_code(c: str | Column) -> Column:
-    """Series code compared without any white space and without case (case folding:
-    lower case, then the special foldings above, so 'Straße' matches 'STRASSE')."""
-    folded = F.lower(F.translate(col_of(c), WHITE_SPACE, ""))
-    for char, text in SPECIAL_FOLDINGS:
+    """Series code compared without any white space and without case, by Unicode case folding:
+    'Straße' matches 'STRASSE'."""
+    plain = F.translate(F.translate(col_of(c), WHITE_SPACE, ""), "".join(_FOLD_ONE), "".join(_FOLD_ONE.values()))
+    folded = plain
+    for char, text in _FOLD_MANY.items():
         folded = F.replace(folded, F.lit(char), F.lit(text))
-    return folded
+    return F.when(plain.rlike(f"[{''.join(_FOLD_MANY)}]"), folded).otherwise(plain)
 
 
 def year_start(year: str | Column | int) -> Column:

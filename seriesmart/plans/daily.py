@@ -26,7 +26,7 @@ from seriesmart.operators.series import (
     pct_change,
     pick_winner,
 )
-from seriesmart.sources.landed import Landing, spread_records
+from seriesmart.sources.landed import Landing
 from seriesmart.sources.payloads import decode_daily_series as decode_records
 from seriesmart.sources.store import Lake
 
@@ -322,7 +322,7 @@ def upsert_latest(spark: SparkSession, path: str, obs_batch: DataFrame, buckets:
     from seriesmart.sources.store import merge_partitions, series_bucket, table_buckets
 
     n = table_buckets(spark, path, buckets)
-    parsed = parse_daily_records(spread_records(obs_batch, "daily_obs")).withColumns(
+    parsed = parse_daily_records(obs_batch).withColumns(
         {"year": F.year("date"), "bucket": series_bucket(n)}
     )
     # The batch's own reduction, with invalid records kept out of every aggregate (not

@@ -122,10 +122,9 @@ def _shape_ok() -> Column:
 
 
 def _status(body: Column) -> Column:
-    valid_json = F.get_json_object(body, "$").isNotNull() | F.json_array_length(body).isNotNull()
     return (
         F.when(quality.is_blank(body), F.lit("empty"))
-        .when(~valid_json, F.lit("not_json"))
+        .when(~pl.is_valid_json(body), F.lit("not_json"))
         .when(~_shape_ok(), F.lit("wrong_shape"))
         .otherwise(F.lit("ok"))
     )

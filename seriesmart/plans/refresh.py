@@ -1,9 +1,9 @@
 """Layered refresh: Bronze, Silver and Gold tables, each built from the stored layer below.
 
-Every table is fully replaced. After a table is written completely, the refresh stamps it
-with a table property holding the run's id. A resumed run with the same id skips tables
-that carry the stamp and rebuilds the rest, so a table left half written by a stopped run
-(no stamp, or an older run's stamp) is rebuilt, and the end state equals a clean run.
+Every table is fully replaced. A complete version of a table is logged with an id of the
+inputs it was built from. A resumed run over the same inputs keeps the tables logged with
+their id and rebuilds the rest, so a table that a stopped run left half written, or built
+from older data, is rebuilt, and the end state equals a clean run.
 Reading each layer back from storage also cuts the lineage between layers.
 """
 
@@ -32,7 +32,6 @@ LAYER_TABLES = (
     "silver_panel",
     "gold_mart",
 )
-RUN_PROPERTY = "seriesmart.refresh_run"
 DAILY_WINDOW = ("2010-01-01", "2025-12-31")
 PANEL_INDICATOR = "GOV.TXR.PCT"
 PANEL_YEARS = (2000, 2025)
@@ -40,12 +39,14 @@ INPUTS = ("daily_obs", "payloads", "panel_obs", "series_catalog")
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """An id for a refresh of these inputs: the input files and the job's parameters."""
-    files: list[str] = []
+    """An id for a refresh of these inputs: the job's parameters and every input file's name,
+    size and time of change, summed up in Spark."""
+    parts = [*DAILY_WINDOW, PANEL_INDICATOR, *map(str, PANEL_YEARS)]
     for name in INPUTS:
-        files += sorted(spark.read.schema(LANDED_SCHEMAS[name]).parquet(landed_path(data_dir, name)).inputFiles())
-    text = "|".join([*files, *DAILY_WINDOW, PANEL_INDICATOR, *map(str, PANEL_YEARS)])
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = spark.read.schema(LANDED_SCHEMAS[name]).parquet(landed_path(data_dir, name)).select(file.alias("f"))
+        parts.append(str(files.distinct().agg(F.sum(F.col("f").cast("decimal(38,0)"))).first()[0]))
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
 def layer_builders(spark: SparkSession, data_dir: str, lake: Lake) -> dict[str, Callable[[], DataFrame]]:
@@ -71,7 +72,7 @@ def layer_builders(spark: SparkSession, data_dir: str, lake: Lake) -> dict[str,
         "silver_rates": lambda: rates_from_levels(lake.read("bronze_monthly")),
         "silver_panel": silver_panel,
         "gold_mart": lambda: mart_ops.feature_mart(
-            mart_ops.mart_pairs(land.series_catalog, land.raw("daily_obs")),
+            mart_ops.mart_pairs(land.series_catalog, land.daily_obs),
             lake.read("silver_rates"),
             lake.read("silver_monthly"),
         ),
@@ -88,16 +89,15 @@ def run_layers(
 ) -> DataFrame:
     """Build the layer tables in order and return the stored Gold mart.
 
-    With `resume`, a table already stamped with `run_id` is kept as it is.
+    With `resume`, a table whose newest version is of `run_id` is kept as it is.
     """
     lake = lake or Lake(spark)
-    lake.ensure_namespace()
     run_id = run_id or input_fingerprint(spark, data_dir)
     builders = layer_builders(spark, data_dir, lake)
     for name in tables:
-        if resume and lake.property(name, RUN_PROPERTY) == run_id:
-            continue
-        lake.overwrite(builders[name](), name, properties={RUN_PROPERTY: run_id})
+        version = lake.current(name) if resume else None
+        if not version or version["run"] != run_id:
+            lake.overwrite(builders[name](), name, run_id)
     return lake.read("gold_mart")
 
 

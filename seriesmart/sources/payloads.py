@@ -34,14 +34,27 @@ _ARRAY_START = r"^\s*\["
 _OBJECT_START = r"^\s*\{"
 
 
+def _sole_value(body: Column, schema: str) -> Column:
+    """The one JSON value of a body; NULL when it isn't valid JSON. Inside brackets, text after
+    the value or a second value can't go unnoticed, as a bare from_json would let it."""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(values) == 1, F.get(values, 0))
+
+
+def is_valid_json(body: Column) -> Column:
+    """Whether a body is exactly one JSON value."""
+    return _sole_value(body, "string").isNotNull()
+
+
 def _json_array(body: Column, schema: str) -> Column:
     # from_json wraps a bare object into a one-element array; a body must really be an array.
-    return F.when(body.rlike(_ARRAY_START), F.from_json(body, schema))
+    return F.when(body.rlike(_ARRAY_START), _sole_value(body, schema))
 
 
 def record_array(body: str | Column = "body") -> Column:
     """The record array of a `records` body, or NULL when the body is not an array of objects."""
-    return _json_array(F.col(body) if isinstance(body, str) else body, RECORDS_SCHEMA)
+    records = _json_array(F.col(body) if isinstance(body, str) else body, RECORDS_SCHEMA)
+    return F.when(~F.exists(records, lambda r: r.isNull()), records)
 
 
 def period_serie(body: str | Column = "body") -> Column:
@@ -52,8 +65,12 @@ def period_serie(body: str | Column = "body") -> Column:
 
 
 def envelope_parts(body: str | Column = "body") -> Column:
-    """The outer envelope array with each element kept as raw JSON text, or NULL."""
-    return _json_array(F.col(body) if isinstance(body, str) else body, ENVELOPE_SCHEMA)
+    """The outer envelope array with each element kept as raw JSON text, or NULL. Element 1 is
+    NULL unless it is an array: as text, a string such as "[]" would look like one."""
+    b = F.col(body) if isinstance(body, str) else body
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(b), "$[1]", "variant"))
+    is_array = F.coalesce(kind.startswith("ARRAY"), F.lit(True))
+    return F.transform(_json_array(b, ENVELOPE_SCHEMA), lambda part, i: F.when((i != 1) | is_array, part))
 
 
 def envelope_records(parts: str | Column = "parts") -> Column:

@@ -1,8 +1,8 @@
 """Sinks and scans for stored layers: catalog tables, keyed merge tables and CSV extracts.
 
-Stored layers are Parquet tables in a catalog namespace (`CREATE NAMESPACE IF NOT
-EXISTS`, then `saveAsTable`), so a later layer reads the stored layer below by name and
-the plan starts from a fresh scan instead of re-running the whole lineage.
+Stored layers are Parquet tables in a catalog namespace, so a later layer reads the stored
+layer below by name and the plan starts from a fresh scan instead of re-running the whole
+lineage.
 
 Keyed tables that receive repeated batches (upserts, streams) are Parquet folders
 partitioned by a coarse column. A merge reads only the partitions a batch touches,
@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_NAMESPACE = "seriesmart"
@@ -44,7 +44,14 @@ def ensure_checkpointing(spark: SparkSession) -> None:
 
 
 class Lake:
-    """Stored layer tables: one catalog namespace of tables in one format (Parquet by default)."""
+    """Stored layer tables: one catalog namespace of tables in one format (Parquet by default).
+
+    Every version of a table is a new folder. Once it is complete, a record in the table's log
+    names it, and the catalog table is pointed at it. Folders that a stopped write left behind
+    are never read, and a session whose catalog is new finds each table through its log.
+    """
+
+    VERSION = "path string, run string, written timestamp"
 
     def __init__(self, spark: SparkSession, namespace: str = DEFAULT_NAMESPACE, fmt: str = "parquet"):
         self.spark = spark
@@ -54,39 +61,40 @@ class Lake:
     def name(self, table: str) -> str:
         return f"{self.namespace}.{table}"
 
-    def ensure_namespace(self) -> None:
+    def folder(self) -> str:
+        """Where the namespace keeps its tables; creates the namespace if needed."""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
+        info = {r[0]: r[1] for r in self.spark.sql(f"DESCRIBE NAMESPACE {self.namespace}").collect()}
+        return info["Location"].rstrip("/")
+
+    def current(self, table: str) -> Row | None:
+        """The newest complete version: its path, the run that wrote it and when."""
+        log = f"{self.folder()}/_versions/{table}"
+        try:
+            return self.spark.read.schema(self.VERSION).json(log).orderBy(F.desc("written")).first()
+        except AnalysisException:
+            return None
 
-    def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table))
-
-    def overwrite(
-        self,
-        df: DataFrame,
-        table: str,
-        partition_by: tuple[str, ...] = (),
-        properties: dict[str, str] | None = None,
-    ) -> DataFrame:
+    def overwrite(self, df: DataFrame, table: str, run: str | None = None) -> DataFrame:
         """Replace a table with `df`, then return a fresh scan of the stored table."""
-        self.ensure_namespace()
-        writer = df.write.mode("overwrite").format(self.fmt)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(table))
-        if properties:
-            props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ({props})")
-        return self.read(table)
+        folder = self.folder()
+        path = f"{folder}/{table}-{uuid.uuid4().hex}"
+        df.write.format(self.fmt).save(path)
+        version = self.spark.range(1).select(
+            F.lit(path).alias("path"), F.lit(run).cast("string").alias("run"), F.current_timestamp().alias("written"))
+        version.coalesce(1).write.mode("append").json(f"{folder}/_versions/{table}")
+        return self._point(table, path)
+
+    def _point(self, table: str, path: str) -> DataFrame:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        return self.spark.catalog.createTable(self.name(table), path=path, source=self.fmt)
 
     def read(self, table: str) -> DataFrame:
+        version = self.current(table)
+        if version and not self.spark.catalog.tableExists(self.name(table)):
+            return self._point(table, version["path"])
         return self.spark.table(self.name(table))
 
-    def property(self, table: str, key: str) -> str | None:
-        if not self.exists(table):
-            return None
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
-        return {r["key"]: r["value"] for r in rows}.get(key)
-
 
 def read_parquet_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     reader = spark.read.schema(schema) if schema else spark.read

@@ -22,7 +22,7 @@ from seriesmart.functions.parse import month_floor
 from seriesmart.operators.panel import clean_panel_rows
 from seriesmart.operators.series import EARLIEST_ORDER, is_valid_record, parse_daily_records, pick_winner
 from seriesmart.plans.rates import with_payload_status
-from seriesmart.sources.landed import read_landed, spread_records, stream_landed
+from seriesmart.sources.landed import read_landed, stream_landed
 from seriesmart.sources.payloads import decode_daily_series
 from seriesmart.sources.store import ensure_checkpointing, merge_partitions, new_run_dir, series_bucket, table_buckets
 
@@ -94,7 +94,7 @@ def _daily_winners(batch: DataFrame, buckets: int) -> DataFrame:
     kept out by the winner condition, not by a filter Catalyst would push below the
     parsing. The reduction combines map-side before its shuffle.
     """
-    parsed = parse_daily_records(spread_records(batch, "daily_obs")).withColumns(
+    parsed = parse_daily_records(batch).withColumns(
         {"year": F.year("date"), "bucket": series_bucket(buckets)}
     )
     return pick_winner(
@@ -221,15 +221,14 @@ def stream_payload_decode(
     trigger: str = "available_now",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Decode record-array bodies as they land into typed daily rows; bodies that are not
-    usable go to a quarantine table with their status. Each payload is decoded once."""
+    """Decode record-array bodies as they land into typed daily rows; unusable bodies of any
+    shape go to a quarantine table with their status. Each payload is decoded once."""
     table, checkpoint = _paths(spark, "stream_payload_decode", table, checkpoint)
     rows_path, quarantine_path = f"{table}/rows", f"{table}/quarantine"
     source = stream_landed(spark, data_dir, "payloads", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        records = with_payload_status(batch.where(F.col("shape") == "records"))
-        records = records.persist()
+        records = with_payload_status(batch).persist()
         try:
             usable = records.where(F.col("status") == "ok")
             _append_batch(

@@ -34,5 +34,5 @@ def test_raw_column_filters_are_pushed_to_the_scan(spark, small_dir):
     recent = clean.filter_date_range(log, "window_start", "2016-01-01", None)
     plan = recent._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(window_start), GreaterThanOrEqual(window_start" in plan
-    narrow = read_landed(spark, small_dir, "daily_obs", spread=False).select("series_id")
+    narrow = read_landed(spark, small_dir, "daily_obs").select("series_id")
     assert "ReadSchema: struct<series_id:bigint>" in narrow._jdf.queryExecution().executedPlan().toString()

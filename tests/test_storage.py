@@ -37,6 +37,26 @@ def test_layered_refresh_rerun_and_resume(spark, small_dir):
     assert same_rows(spark_rows(resumed)[1], first["gold_mart"])
 
 
+def test_tables_survive_stopped_writes_and_new_catalogs(spark, small_dir, scratch):
+    lake = Lake(spark, "restart_test")
+    # A folder that a stopped first write left behind, unknown to the catalog.
+    spark.range(3).write.parquet(f"{lake.folder()}/numbers")
+    assert lake.overwrite(spark.range(5), "numbers", "one").count() == 5
+    spark.sql(f"DROP TABLE {lake.name('numbers')}")  # what a session with a new catalog sees
+    assert lake.read("numbers").count() == 5 and lake.current("numbers")["run"] == "one"
+    assert lake.overwrite(lake.read("numbers").where("id > 1"), "numbers").count() == 3
+
+
+def test_resume_notices_changed_inputs(spark, small_dir, scratch):
+    folder = str(scratch / "changing")
+    for name in refresh.INPUTS:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    before = refresh.input_fingerprint(spark, folder)
+    assert refresh.input_fingerprint(spark, folder) == before
+    spark.read.parquet(f"{small_dir}/daily_obs.parquet").limit(9).write.mode("overwrite").parquet(f"{folder}/daily_obs.parquet")
+    assert refresh.input_fingerprint(spark, folder) != before
+
+
 def test_latest_merge_in_any_batches(spark, small_dir, scratch):
     obs = spark.read.parquet(f"{small_dir}/daily_obs.parquet")
     expected = spark_rows(daily.daily_latest_merge(spark, small_dir, str(scratch / "latest-one")))[1]
