@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import base64
 import codecs
+import struct
 from collections.abc import Iterable, Iterator
 from functools import cache
 from hashlib import sha256
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,9 @@ from seriesmart.llm.chunks import ChunkEncoder
 from seriesmart.llm.wordscan import SLICE_BYTES
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: States and pairs of tokens that a worker remembers; when full, they are built anew.
 MOST_STATES = 200_000
+MOST_PAIRS = 400_000
 _ROOT = 0
 
 
@@ -84,6 +88,8 @@ class Transducer:
             return self.merged(self.tokens[token]) == [token]
         pair = (before, token)
         if pair not in self.follows:
+            if len(self.follows) > MOST_PAIRS:
+                self.follows.clear()
             self.follows[pair] = self.merged(self.tokens[before] + self.tokens[token]) == [before, token]
         return self.follows[pair]
 
@@ -98,11 +104,12 @@ class Transducer:
                 live.append((_ROOT, token, (*pending, token)))
             if self.children[child]:
                 live.append((child, before, pending))
-        agreed = 0
-        shortest = min(live, key=lambda t: len(t[2]))[2]
+        shortest, agreed = min([t[2] for t in live], key=len), 0
+        if len(live) == 1:
+            agreed = len(shortest)
         while agreed < len(shortest) and all(t[2][agreed] == shortest[agreed] for t in live):
             agreed += 1
-        threads = tuple(sorted(((n, b, p[agreed:]) for n, b, p in live), key=lambda t: t[0]))
+        threads = tuple(sorted([(n, b, p[agreed:]) for n, b, p in live], key=itemgetter(0)))
         self.steps[state][byte] = found = self._state(threads), shortest[:agreed]
         return found
 
@@ -118,28 +125,35 @@ class Transducer:
             out += found[1]
         return out + list(next(p for node, _, p in self.threads[state] if node == _ROOT))
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
 
-
-def decode_stream(transducer: Transducer, blocks: Iterable[Iterable[int]]) -> Iterator[str]:
+def decode_stream(tokens: dict[int, bytes], blocks: Iterable[Iterable[int]]) -> Iterator[str]:
     """Text of a stream of id blocks. A character whose bytes are split over tokens or blocks
     waits in the decoder's state until it is complete; invalid bytes become U+FFFD."""
     decoder = codecs.getincrementaldecoder("utf-8")("replace")
     for block in blocks:
-        yield decoder.decode(transducer.decode(block))
+        yield decoder.decode(b"".join(map(tokens.__getitem__, block)))
     yield decoder.decode(b"", True)
 
 
+@cache
+def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of each id of a rank file, kept for all tasks of a worker."""
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 @cache
 def rank_encoder(path: str) -> tuple[Transducer, ChunkEncoder]:
     """A worker's transducer for a rank file, kept for all its tasks."""
     transducer = Transducer(read_ranks(path))
     pieces = regex.compile(SPLIT_PATTERN).findall
 
+    def pack(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def encode(texts: list[str]) -> list[bytes]:
-        return [np.array([i for piece in pieces(t) for i in transducer.encode(piece.encode())], "<u4").tobytes()
-                for t in texts]
+        # Letters after at most one space are one piece; only other chunks need the pattern.
+        return [pack([i for piece in ([t] if t[1:].isalpha() and (t[0] == " " or t[0].isalpha()) else pieces(t))
+                      for i in transducer.encode(piece.encode())]) for t in texts]
 
     return transducer, ChunkEncoder(encode, spaces_matter=True)
 
@@ -147,7 +161,8 @@ def rank_encoder(path: str) -> tuple[Transducer, ChunkEncoder]:
 def text_blocks(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) -> Iterator[tuple[int, list[str]]]:
     """A batch's texts in blocks of about `size` characters, each with its first row; null is empty."""
     first, block, chars = 0, [], 0
-    for i, text in enumerate(batch.column(column).to_pylist()):
+    texts = (text for at in range(0, batch.num_rows, 256) for text in batch.column(column).slice(at, 256).to_pylist())
+    for i, text in enumerate(texts):
         block.append(text or "")
         chars += len(block[-1])
         if chars >= size:
@@ -178,7 +193,7 @@ def encode_texts(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str
 def round_trip_digests(encoded: DataFrame, ranks: str) -> DataFrame:
     """(id, n_tokens, ids_sha256, decoded_sha256) of the rows of `encode_texts`, decoded as a stream."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = rank_encoder(ranks)[0]
+        tokens = token_bytes(ranks)
         for batch in batches:
             sizes, digests, texts = [], [], []
             for ids in batch.column(1):
@@ -186,7 +201,7 @@ def round_trip_digests(encoded: DataFrame, ranks: str) -> DataFrame:
                 numbers = np.frombuffer(raw, "<u4")
                 text = sha256()
                 blocks = (numbers[i:i + 65536].tolist() for i in range(0, len(numbers), 65536))
-                for piece in decode_stream(transducer, blocks):
+                for piece in decode_stream(tokens, blocks):
                     text.update(piece.encode())
                 sizes.append(len(numbers))
                 digests.append(sha256(raw).hexdigest())

@@ -57,11 +57,11 @@ def test_transducer_matches_the_library(spark, small_dir):
 
 
 def test_streaming_decode_waits_for_whole_characters():
-    transducer = bpe_transducer.rank_encoder(path("byte_bpe_50k.tiktoken"))[0]
-    ids = [transducer.ranks[bytes([b])] for b in "é😀x".encode()]
-    pieces = list(bpe_transducer.decode_stream(transducer, ([i] for i in ids)))
+    tokens = bpe_transducer.token_bytes(path("byte_bpe_50k.tiktoken"))
+    ids = [next(i for i, t in tokens.items() if t == bytes([b])) for b in "é😀x".encode()]
+    pieces = list(bpe_transducer.decode_stream(tokens, ([i] for i in ids)))
     assert "".join(pieces) == "é😀x" and "�" not in pieces
-    assert "".join(bpe_transducer.decode_stream(transducer, [ids[:1]])) == "�"
+    assert "".join(bpe_transducer.decode_stream(tokens, [ids[:1]])) == "�"
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
