@@ -24,12 +24,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from seriesmart.llm.chunks import ChunkEncoder
+from seriesmart.llm.chunks import MOST_CHUNKS, ChunkEncoder
 from seriesmart.llm.wordscan import SLICE_BYTES
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States and pairs of tokens that a worker remembers; when full, they are built anew.
-MOST_STATES = 200_000
+MOST_STATES = 120_000
 MOST_PAIRS = 400_000
 _ROOT = 0
 
@@ -63,14 +63,13 @@ class Transducer:
     def _forget(self) -> None:
         self.states: dict[tuple, int] = {}
         self.threads: list[tuple] = []
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = []
+        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}  # by 256 * state + byte
         self.start = self._state(((_ROOT, None, ()),))
 
     def _state(self, threads: tuple) -> int:
         if threads not in self.states:
             self.states[threads] = len(self.threads)
             self.threads.append(threads)
-            self.steps.append({})
         return self.states[threads]
 
     def merged(self, piece: bytes) -> list[int]:
@@ -110,7 +109,7 @@ class Transducer:
         while agreed < len(shortest) and all(t[2][agreed] == shortest[agreed] for t in live):
             agreed += 1
         threads = tuple(sorted([(n, b, p[agreed:]) for n, b, p in live], key=itemgetter(0)))
-        self.steps[state][byte] = found = self._state(threads), shortest[:agreed]
+        self.steps[256 * state + byte] = found = self._state(threads), shortest[:agreed]
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -120,7 +119,7 @@ class Transducer:
             self._forget()
         state, out, steps = self.start, [], self.steps
         for byte in piece:
-            found = steps[state].get(byte) or self._step(state, byte)
+            found = steps.get(256 * state + byte) or self._step(state, byte)
             state = found[0]
             out += found[1]
         return out + list(next(p for node, _, p in self.threads[state] if node == _ROOT))
@@ -155,7 +154,7 @@ def rank_encoder(path: str) -> tuple[Transducer, ChunkEncoder]:
         return [pack([i for piece in ([t] if t[1:].isalpha() and (t[0] == " " or t[0].isalpha()) else pieces(t))
                       for i in transducer.encode(piece.encode())]) for t in texts]
 
-    return transducer, ChunkEncoder(encode, spaces_matter=True)
+    return transducer, ChunkEncoder(encode, spaces_matter=True, most=MOST_CHUNKS // 2)
 
 
 def text_blocks(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) -> Iterator[tuple[int, list[str]]]:

@@ -32,7 +32,8 @@ class ChunkEncoder:
     ids and capitals have those of small letters.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], spaces_matter: bool):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], spaces_matter: bool, most: int = MOST_CHUNKS):
+        self.most = most
         self.encode = encode
         self.spaces_matter = spaces_matter
         self.known: dict[str, bytes] = {"": b""}
@@ -61,7 +62,7 @@ class ChunkEncoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         cut = [self._chunks(t) or [t] for t in texts]
-        if len(self.known) > MOST_CHUNKS:
+        if len(self.known) > self.most:
             # Chunks that return soon enough move back from the older half; others are forgotten.
             self.known, self.older = {"": b""}, self.known
         missing = set().union(*cut) - self.known.keys()

@@ -247,6 +247,17 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _still_apart(shared: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """(part, node, root, size, bits) of the groups of three and more that aren't one component."""
+    members = shared.select("part", "node").union(shared.select("part", "leader").distinct())
+    members = members.join(roots, "node", "left").select("part", "node", F.coalesce("root", "node").alias("root"))
+    apart = members.groupBy("part").agg(
+        F.count("*").alias("k"), F.min("root").alias("low"), F.max("root").alias("high")
+    ).where("k > 2 and low <> high").select("part")
+    members = members.join(apart, "part", "left_semi").join(sets.select("node", "size", "bits"), "node")
+    return stored(members, "similar-members")
+
+
 def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(`doc_id`, n_shingles, component_id): component_id is the smallest id that links reach.
 
@@ -271,14 +282,14 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     links = _linked(pairs, sets)
     roots = connected_components(links)
 
-    # Groups of three and more whose nodes aren't all in one component yet.
-    members = shared.select("part", "node").union(shared.select("part", "leader").distinct())
-    members = members.join(roots, "node", "left").select("part", "node", F.coalesce("root", "node").alias("root"))
-    apart = members.groupBy("part").agg(
-        F.count("*").alias("k"), F.min("root").alias("low"), F.max("root").alias("high")
-    ).where("k > 2 and low <> high").select("part")
-    members = members.join(apart, "part", "left_semi").join(sets.select("node", "size", "bits"), "node")
-    members = stored(members, "similar-members")
+    # Most groups are one component by now. In the others, compare with the largest node too.
+    members = _still_apart(shared, roots, sets)
+    last = members.groupBy("part").agg(F.max(F.struct("node", "root")).alias("last"))
+    second = members.join(last, "part").where("root <> last.root").select(
+        F.col("node").alias("a"), F.col("last.node").alias("b")).distinct()
+    links = links.union(_linked(second, sets))
+    roots = connected_components(links)
+    members = _still_apart(shared, roots, sets)
     a, b = (members.select("part", *(F.col(c).alias(y) for c, y in (
         ("node", x), ("root", f"root_{x}"), ("size", f"size_{x}"), ("bits", f"bits_{x}")))) for x in "ab")
     # The sketches are compared inside the join, so it puts out hardly more than true links.
