@@ -35,6 +35,8 @@ SHINGLE = 5
 ROUNDS = 6
 #: Bits of the filter that names the nodes whose sets are needed: 1 MB, whatever the input.
 FILTER_BITS = 1 << 23
+#: Parts that a node lists, to tell in which of their common groups two nodes are compared.
+LISTED_PARTS = 16
 _FILTER_ROW = 1 << 15
 
 
@@ -258,6 +260,17 @@ def _still_apart(shared: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFr
     return stored(members, "similar-members")
 
 
+def _with_first_parts(members: DataFrame) -> DataFrame:
+    """`members` with each node's smallest parts."""
+    first = members.groupBy("node").agg(F.slice(F.sort_array(F.collect_list("part")), 1, LISTED_PARTS).alias("first"))
+    return members.join(first, "node")
+
+
+def _met_before(part: Column) -> Column:
+    """Whether nodes a and b also share a smaller part that both list: they are compared there."""
+    return F.coalesce(F.array_min(F.array_intersect("first_a", "first_b")) < part, F.lit(False))
+
+
 def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(`doc_id`, n_shingles, component_id): component_id is the smallest id that links reach.
 
@@ -289,11 +302,14 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         F.col("node").alias("a"), F.col("last.node").alias("b")).distinct()
     links = links.union(_linked(second, sets))
     roots = connected_components(links)
-    members = _still_apart(shared, roots, sets)
+    members = _with_first_parts(_still_apart(shared, roots, sets))
     a, b = (members.select("part", *(F.col(c).alias(y) for c, y in (
-        ("node", x), ("root", f"root_{x}"), ("size", f"size_{x}"), ("bits", f"bits_{x}")))) for x in "ab")
-    # The sketches are compared inside the join, so it puts out hardly more than true links.
-    apart_still = (F.col("a") > F.col("b")) & (F.col("root_a") != F.col("root_b")) & _may_link("a", "b")
+        ("node", x), ("root", f"root_{x}"), ("size", f"size_{x}"), ("bits", f"bits_{x}"), ("first", f"first_{x}"))))
+        for x in "ab")
+    # Sketches are compared inside the join, and each pair in one of its groups, so it puts out
+    # hardly more than true links.
+    apart_still = (
+        (F.col("a") > F.col("b")) & (F.col("root_a") != F.col("root_b")) & _may_link("a", "b") & ~_met_before(a["part"]))
     rest = a.join(b, (a["part"] == b["part"]) & apart_still).select("a", "b").distinct()
     more = _linked(rest.join(pairs, ["a", "b"], "left_anti"), sets)
     if not more.isEmpty():
