@@ -69,28 +69,20 @@ def _solve_batches(k: int, min_rows: int, keys: Sequence[str], coef_names: Seque
             coefs = np.full((len(pdf), k), np.nan)
             intercept = np.full(len(pdf), np.nan)
             r2 = np.full(len(pdf), np.nan)
-            for r in range(len(pdf)):
-                row = pdf.iloc[r]
-                if row["n"] < min_rows:
-                    continue
-                sxx = np.empty((k, k))
-                for i in range(k):
-                    for j in range(i, k):
-                        sxx[i, j] = sxx[j, i] = row[f"c{i}_{j}"]
-                sxy = np.array([row[f"cy{i}"] for i in range(k)], dtype=float)
-                sd = np.sqrt(np.clip(np.diag(sxx), 0.0, None))
-                if not np.all(sd > 0):
-                    continue
-                corr = sxx / np.outer(sd, sd)
-                if np.linalg.matrix_rank(corr) < k:
-                    continue
-                b = np.linalg.solve(sxx, sxy)
-                means = np.array([row[f"m{i}"] for i in range(k)], dtype=float)
-                coefs[r] = b
-                intercept[r] = row["my"] - b @ means
-                vyy = row["vyy"]
-                if vyy > 0:
-                    r2[r] = 1.0 - (vyy - b @ sxy) / vyy
+            sxx = pdf[[f"c{min(i, j)}_{max(i, j)}" for i in range(k) for j in range(k)]].to_numpy(float).reshape(-1, k, k)
+            sxy = pdf[[f"cy{i}" for i in range(k)]].to_numpy(float)
+            sd = np.sqrt(np.clip(np.diagonal(sxx, axis1=1, axis2=2), 0.0, None))
+            use = np.flatnonzero((pdf["n"].to_numpy() >= min_rows) & (sd > 0).all(axis=1))
+            corr = sxx[use] / (sd[use, :, None] * sd[use, None, :])
+            use = use[np.linalg.matrix_rank(corr) == k]
+            if len(use):
+                b = np.linalg.solve(sxx[use], sxy[use, :, None])[:, :, 0]
+                means = pdf[[f"m{i}" for i in range(k)]].to_numpy(float)[use]
+                vyy = pdf["vyy"].to_numpy(float)[use]
+                coefs[use] = b
+                intercept[use] = pdf["my"].to_numpy(float)[use] - (b * means).sum(axis=1)
+                varied = vyy > 0
+                r2[use[varied]] = 1.0 - (vyy - (b * sxy[use]).sum(axis=1))[varied] / vyy[varied]
             out["intercept"] = intercept
             for i, name in enumerate(coef_names):
                 out[name] = coefs[:, i]
