@@ -3,8 +3,9 @@
 The encoding of a prefix ends in one certain token, so a piece can be read from left to
 right: a thread is a token in progress plus the token before it, and a token may follow
 another only if merging the two leaves them as they are. The live threads form one state.
-States and transitions are built when they are first needed and remembered; tokens that all
-threads agree on are emitted at once, which takes at most a token's length of lookahead.
+States and transitions are built when they are first needed and remembered. Each transition
+names the token that ends there; tokens are emitted at the end of a piece or, in a long one,
+after every LOOKAHEAD bytes up to the place where all live threads meet.
 
 Pieces are the matches of the split pattern; ids are those of the rank file.
 """
@@ -17,7 +18,6 @@ import struct
 from collections.abc import Iterable, Iterator
 from functools import cache
 from hashlib import sha256
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,10 @@ from seriesmart.llm.wordscan import SLICE_BYTES
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States and pairs of tokens that a worker remembers; when full, they are built anew.
-MOST_STATES = 120_000
-MOST_PAIRS = 400_000
+MOST_STATES = 300_000
+MOST_PAIRS = 1_000_000
+#: Bytes read before the tokens of a long piece are emitted.
+LOOKAHEAD = 1024
 _ROOT = 0
 
 
@@ -46,8 +48,10 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.children: list[dict[int, int]] = [{}]
         self.token_at: list[int | None] = [None]
+        self.depth = [0]
         for token, rank in ranks.items():
             node = _ROOT
             for byte in token:
@@ -55,16 +59,17 @@ class Transducer:
                     self.children[node][byte] = len(self.children)
                     self.children.append({})
                     self.token_at.append(None)
+                    self.depth.append(self.depth[node] + 1)
                 node = self.children[node][byte]
             self.token_at[node] = rank
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[tuple[int | None, int], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
         self.states: dict[tuple, int] = {}
         self.threads: list[tuple] = []
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}  # by 256 * state + byte
-        self.start = self._state(((_ROOT, None, ()),))
+        self.steps: dict[int, tuple[int, int]] = {}  # by 256 * state + byte
+        self.start = self._state(((_ROOT, None),))
 
     def _state(self, threads: tuple) -> int:
         if threads not in self.states:
@@ -83,46 +88,61 @@ class Transducer:
         return [self.ranks[p] for p in parts]
 
     def may_follow(self, before: int | None, token: int) -> bool:
-        if before is None:
-            return self.merged(self.tokens[token]) == [token]
         pair = (before, token)
         if pair not in self.follows:
             if len(self.follows) > MOST_PAIRS:
                 self.follows.clear()
-            self.follows[pair] = self.merged(self.tokens[before] + self.tokens[token]) == [before, token]
+            both = [token] if before is None else [before, token]
+            self.follows[pair] = self.merged(b"".join(map(self.tokens.__getitem__, both))) == both
         return self.follows[pair]
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        live = []
-        for node, before, pending in self.threads[state]:
+    def _step(self, state: int, byte: int) -> tuple[int, int]:
+        """The next state, and the one token that the encoding ends in after this byte."""
+        live, ended = [], None
+        for node, before in self.threads[state]:
             child = self.children[node].get(byte)
             if child is None:
                 continue
             token = self.token_at[child]
-            if token is not None and self.may_follow(before, token):
-                live.append((_ROOT, token, (*pending, token)))
+            if ended is None and token is not None and self.may_follow(before, token):
+                ended = token
             if self.children[child]:
-                live.append((child, before, pending))
-        shortest, agreed = min([t[2] for t in live], key=len), 0
-        if len(live) == 1:
-            agreed = len(shortest)
-        while agreed < len(shortest) and all(t[2][agreed] == shortest[agreed] for t in live):
-            agreed += 1
-        threads = tuple(sorted([(n, b, p[agreed:]) for n, b, p in live], key=itemgetter(0)))
-        self.steps[256 * state + byte] = found = self._state(threads), shortest[:agreed]
+                live.append((child, before))
+        self.steps[256 * state + byte] = found = self._state((*live, (_ROOT, ended))), ended
         return found
 
+    def _emit(self, ends: list[int], at: int) -> list[int]:
+        """The tokens of the first `at` bytes, where ends[i] is the token that ends with byte i."""
+        out = []
+        while at:
+            out.append(ends[at - 1])
+            at -= self.sizes[ends[at - 1]]
+        return out[::-1]
+
+    def _agreed(self, ends: list[int], state: int) -> int:
+        """How many bytes have tokens that no later byte can change: where all live threads meet."""
+        starts = {len(ends) - self.depth[node] for node, _ in self.threads[state]}
+        while len(starts) > 1:
+            last = max(starts)
+            starts.remove(last)
+            starts.add(last - self.sizes[ends[last - 1]])
+        return starts.pop()
+
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
         if len(self.threads) > MOST_STATES:
             self._forget()
-        state, out, steps = self.start, [], self.steps
-        for byte in piece:
-            found = steps.get(256 * state + byte) or self._step(state, byte)
-            state = found[0]
-            out += found[1]
-        return out + list(next(p for node, _, p in self.threads[state] if node == _ROOT))
+        state, out, ends, steps = self.start, [], [], self.steps
+        for first in range(0, len(piece), LOOKAHEAD):
+            if first:
+                sure = self._agreed(ends, state)
+                out += self._emit(ends, sure)
+                del ends[:sure]
+            for byte in piece[first:first + LOOKAHEAD]:
+                state, token = steps.get(256 * state + byte) or self._step(state, byte)
+                ends.append(token)
+        return out + self._emit(ends, len(ends))
 
 
 def decode_stream(tokens: dict[int, bytes], blocks: Iterable[Iterable[int]]) -> Iterator[str]:

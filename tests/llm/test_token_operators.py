@@ -54,6 +54,10 @@ def test_transducer_matches_the_library(spark, small_dir):
     for _ in range(3000):  # bytes that are no text at all
         piece = bytes(draw.choice([97, 32, 116, 104, 101, 195, 169, 255, 240, 159], draw.integers(1, 14)).tolist())
         assert transducer.encode(piece) == transducer.merged(piece)
+    parts = ["th", "er", "tion", "a", "ä", "ing", "aaaa"]
+    for size in (400, 1024, 3000):  # one piece, whose tokens are emitted in several steps
+        for word in ("a" * size, "".join(draw.choice(parts, size))):
+            assert transducer.encode(word.encode()) == library.encode_ordinary(word)
 
 
 def test_streaming_decode_waits_for_whole_characters():
