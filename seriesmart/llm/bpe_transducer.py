@@ -29,7 +29,7 @@ from seriesmart.llm.wordscan import SLICE_BYTES
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States and pairs of tokens that a worker remembers; when full, they are built anew.
-MOST_STATES = 300_000
+MOST_STATES = 200_000
 MOST_PAIRS = 1_000_000
 #: Bytes read before the tokens of a long piece are emitted.
 LOOKAHEAD = 1024
@@ -191,43 +191,49 @@ def text_blocks(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) ->
         yield first, block
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
+    encoder = rank_encoder(ranks)[1]
+    for batch in batches:
+        for first, block in text_blocks(batch, 1):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(first, len(block)), pa.array(encoder(block), pa.binary())],
+                [batch.schema.names[0], "ids"])
+
+
 def encode_texts(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(`doc_id`, ids binary): ids as little-endian unsigned 32-bit numbers, one row for each row.
 
     `ranks` is the path of a rank file that every executor has. Null texts count as empty
     and have no ids.
     """
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = rank_encoder(ranks)[1]
-        for batch in batches:
-            for first, block in text_blocks(batch, 1):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(block)), pa.array(encoder(block), pa.binary())],
-                    [batch.schema.names[0], "ids"])
-
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(rows, f"`{doc_id}` {kind}, ids binary")
-
-
-def round_trip_digests(encoded: DataFrame, ranks: str) -> DataFrame:
-    """(id, n_tokens, ids_sha256, decoded_sha256) of the rows of `encode_texts`, decoded as a stream."""
+    return docs.select(doc_id, text).mapInArrow(lambda b: _encoded(b, ranks), f"`{doc_id}` {kind}, ids binary")
+
+
+def _digests(encoded: Iterator[pa.RecordBatch], tokens: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
+    for batch in encoded:
+        sizes, digests, texts = [], [], []
+        for ids in batch.column(1):
+            raw = ids.as_py()
+            numbers = np.frombuffer(raw, "<u4")
+            text = sha256()
+            blocks = (numbers[i:i + 65536].tolist() for i in range(0, len(numbers), 65536))
+            for piece in decode_stream(tokens, blocks):
+                text.update(piece.encode())
+            sizes.append(len(numbers))
+            digests.append(sha256(raw).hexdigest())
+            texts.append(text.hexdigest())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string())],
+            [batch.schema.names[0], "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def round_trip_digests(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(`doc_id`, n_tokens, ids_sha256, decoded_sha256): texts encoded as by `encode_texts` and
+    decoded as a stream, in the same worker."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = token_bytes(ranks)
-        for batch in batches:
-            sizes, digests, texts = [], [], []
-            for ids in batch.column(1):
-                raw = ids.as_py()
-                numbers = np.frombuffer(raw, "<u4")
-                text = sha256()
-                blocks = (numbers[i:i + 65536].tolist() for i in range(0, len(numbers), 65536))
-                for piece in decode_stream(tokens, blocks):
-                    text.update(piece.encode())
-                sizes.append(len(numbers))
-                digests.append(sha256(raw).hexdigest())
-                texts.append(text.hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string())],
-                [batch.schema.names[0], "n_tokens", "ids_sha256", "decoded_sha256"])
+        return _digests(_encoded(batches, ranks), token_bytes(ranks))
 
-    name, kind = encoded.columns[0], encoded.schema[0].dataType.simpleString()
-    return encoded.mapInArrow(rows, f"`{name}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    kind = docs.schema[doc_id].dataType.simpleString()
+    return docs.select(doc_id, text).mapInArrow(
+        rows, f"`{doc_id}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -87,9 +87,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transducer_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to byte-level BPE ids and decoded again, as digests."""
-    ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    encoded = bpe_transducer.encode_texts(read_table(spark, data_dir, "documents"), ranks)
-    return bpe_transducer.round_trip_digests(encoded, ranks)
+    return bpe_transducer.round_trip_digests(
+        read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
