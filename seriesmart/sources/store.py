@@ -124,8 +124,8 @@ def merge_partitions(
     `keys` are given, rows are hash-partitioned on them into `partitions` tasks (default:
     the cluster's cores) before reducing, so the reduction needs no further shuffle and the
     task count does not depend on adaptive execution, which streaming micro-batches run
-    without. The partition columns should be fine enough (for example year and a series
-    bucket) that one output partition fits one writer task. `reduced=True` says the batch
+    without. Streams write each partition in one task, so their
+    partition columns should be fine enough for that (for example year and a series bucket). `reduced=True` says the batch
     already holds one row per key (the caller reduced it): the first write of a new table
     then stores it as it is, with no second shuffle and reduction.
     """
@@ -147,10 +147,10 @@ def merge_partitions(
     if existing is not None:
         # The result replaces partitions it was computed from: cut the lineage first.
         merged = merged.checkpoint(eager=True)
-    # One writer per output partition, so a batch adds one file per touched partition
-    # instead of one per task and partition.
+    # Rows of a partition lie together, so a batch adds few files; adaptive execution gives a
+    # large partition several writers.
     (
-        merged.repartition(*part_cols)
+        merged.hint("rebalance", *part_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*part_cols)

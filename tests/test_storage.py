@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesmart.plans import daily, marts, refresh
-from seriesmart.sources.store import Lake
+from seriesmart.sources.store import Lake, merge_partitions
 from sqlcheck import same_rows, spark_rows
 
 
@@ -87,3 +87,16 @@ def test_quarantine_tables_are_written(spark, small_dir):
     distinct = spark.read.parquet(f"{small_dir}/daily_obs.parquet").select("request_id", "pos").distinct()
     assert rejected.count() + accepted.count() == distinct.count()
     assert set(r.reason for r in rejected.select("reason").distinct().collect()) <= {"bad_date", "bad_value"}
+
+
+def test_a_large_partition_has_several_writers(spark, tmp_path):
+    rows = spark.range(200_000).select(F.lit(2020).alias("year"), "id", F.rand(1).alias("value"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256k")
+    try:
+        merge_partitions(spark, str(tmp_path / "table"), rows.repartition(8), lambda df: df, "year", reduced=True)
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "table" / "year=2020").glob("*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "table")).distinct().count() == 200_000
