@@ -12,6 +12,7 @@ results and other columns pass through untouched.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.6
 CONTEXT_SCORE = 0.4
+#: What stands between the numbers of a list: no letters, but for a word such as "and".
+LIST_GAP = r"(?i)^\P{L}*+(?:(?:and|or|und|oder|y|o|et|ou)\b\P{L}*+)?\z"
 _BLOCK = 512
 
 
@@ -68,7 +71,8 @@ class Kind:
     """One kind of personal data: how it is proposed, confirmed and scored.
 
     `needs` is a substring or character class without which no match is possible.
-    `context` lists words that raise the score when they stand shortly before a span.
+    `context` lists words that raise the score when they stand shortly before a span, or
+    before the list of such spans that it belongs to.
     """
 
     name: str
@@ -107,36 +111,62 @@ CONTEXT_KINDS = (
 )
 
 
-def _running_sums(lengths: Column) -> Column:
-    """Inclusive running sums of an array<bigint>, folded in blocks so that a text with very
-    many matches doesn't copy one growing array per match."""
+def _running(values: Column, join: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """Inclusive running sums (or maxima, by `join`) of an array<bigint> without negative values,
+    folded in blocks so that a text with very many matches doesn't copy one growing array per match."""
     start = F.struct(F.lit(0).cast("long").alias("total"), F.array().cast("array<bigint>").alias("sums"))
 
     def within(block: Column) -> Column:
         return F.aggregate(block, start, lambda a, x: F.struct(
-            (a["total"] + x).alias("total"), F.concat(a["sums"], F.array(a["total"] + x)).alias("sums")))
+            join(a["total"], x).alias("total"), F.concat(a["sums"], F.array(join(a["total"], x))).alias("sums")))
 
     blocks = F.transform(
-        F.sequence(F.lit(0), F.floor(F.size(lengths) / _BLOCK).cast("int")),
-        lambda b: within(F.slice(lengths, b * _BLOCK + 1, _BLOCK)),
+        F.sequence(F.lit(0), F.floor(F.size(values) / _BLOCK).cast("int")),
+        lambda b: within(F.slice(values, b * _BLOCK + 1, _BLOCK)),
     )
     return F.aggregate(blocks, start, lambda a, b: F.struct(
-        (a["total"] + b["total"]).alias("total"),
-        F.concat(a["sums"], F.transform(b["sums"], lambda s: s + a["total"])).alias("sums")))["sums"]
+        join(a["total"], b["total"]).alias("total"),
+        F.concat(a["sums"], F.transform(b["sums"], lambda s: join(s, a["total"]))).alias("sums")))["sums"]
 
 
-def _spans(kind: Kind, order: int, hits: Column, gaps: Column, sums: Column) -> Column:
+def _near_words(kind: Kind, hits: Column, gaps: Column) -> Column:
+    """array<boolean>: whether a context word stands in the CONTEXT_CHARS before each match.
+
+    The text before a match is put together from the matches and gaps before it, as cutting it
+    from the whole text would read that text once per match. Matches of these kinds have 11
+    characters at least, so the last four gaps reach back far enough.
+    """
+    def near(i: Column) -> Column:
+        pieces = [F.right(F.get(gaps, i - 3), F.lit(CONTEXT_CHARS))]
+        for back in (3, 2, 1):
+            pieces += [F.get(hits, i - back), F.right(F.get(gaps, i - back + 1), F.lit(CONTEXT_CHARS))]
+        return F.right(F.concat_ws("", *pieces), F.lit(CONTEXT_CHARS)).rlike(kind.context)
+
+    return F.transform(hits, lambda h, i: near(i))
+
+
+def _list_heads(hits: Column, gaps: Column) -> Column:
+    """array<bigint>: for each match, the number of the first match of its list."""
+    def goes_on(gap: Column) -> Column:
+        return (F.length(gap) <= CONTEXT_CHARS) & gap.rlike(LIST_GAP)
+
+    return _running(F.transform(
+        hits, lambda h, i: F.when(goes_on(F.get(gaps, i)), 0).otherwise(i).cast("long")), F.greatest)
+
+
+def _spans(kind: Kind, order: int, hits: Column, sums: Column, near: Column, heads: Column) -> Column:
     """array<struct<start,rank,end,kind,score>> of the hits that pass the kind's check."""
     def span(i: Column) -> Column:
         hit, end = F.get(hits, i), F.get(sums, i)
-        score = F.lit(kind.score)
+        score, valid = F.lit(kind.score), kind.valid(hit) if kind.valid else F.lit(True)
         if kind.context:
-            before = F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS))
-            score = score + F.when(before.rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)
+            # Used twice, or the optimizer would move the work of both arrays in here, once per match.
+            named = F.get(near, i) | F.get(near, F.get(heads, i).cast("int"))
+            score, valid = score + F.when(named, CONTEXT_SCORE).otherwise(0.0), valid & named
         return F.struct(
             (end - F.length(hit)).alias("start"), F.lit(order).alias("rank"), end.alias("end"),
             F.lit(kind.name).alias("kind"), score.alias("score"),
-            (kind.valid(hit) if kind.valid else F.lit(True)).alias("valid"),
+            valid.alias("valid"),
         )
 
     found = F.transform(F.sequence(F.lit(0), F.size(hits) - 1), span)
@@ -165,13 +195,17 @@ def find_pii(docs: DataFrame, text: str = "text", plain: str = "pii_plain", span
 
     def reached(name: str) -> Column:
         """Where each match ends: the sums of all gaps and matches up to it."""
-        return _running_sums(F.transform(
+        return _running(F.transform(
             hits[name], lambda h, i: (F.length(h) + F.length(F.get(gaps[name], i))).cast("long")))
 
-    step = step.select("*", *(reached(k.name).alias(f"_ends_{k.name}") for k in kinds))
+    named = [k for k in kinds if k.context]
+    step = step.select(
+        "*", *(reached(k.name).alias(f"_ends_{k.name}") for k in kinds),
+        *(_near_words(k, hits[k.name], gaps[k.name]).alias(f"_near_{k.name}") for k in named),
+        *(_list_heads(hits[k.name], gaps[k.name]).alias(f"_heads_{k.name}") for k in named))
     step = step.select(*kept, *(
-        _spans(k, i, hits[k.name], gaps[k.name], F.col(f"_ends_{k.name}")).alias(f"_spans_{k.name}")
-        for i, k in enumerate(kinds)))
+        _spans(k, i, hits[k.name], *(F.col(f"_{part}_{k.name}") for part in ("ends", "near", "heads"))).alias(
+            f"_spans_{k.name}") for i, k in enumerate(kinds)))
     step = step.select(
         *kept,
         F.array_sort(F.concat(*(F.col(f"_spans_{k.name}") for k in PLAIN_KINDS))).alias(plain),

@@ -65,6 +65,19 @@ def test_pii_checks_and_context(spark):
     assert kinds == ["iban", "", "local_phone", "", "national_id", ""]
 
 
+def test_pii_context_covers_lists(spark):
+    # All numbers are made up.
+    phones = [f"555-765-{i:04}" for i in range(1200)]
+    texts = ["SSN 123-45-6789 / 987-65-4321", "phone: 555-123-4567, 555-765-4321", "phones and parts 555-123-4567, 555-765-4321",
+             "tel " + ", ".join(phones[:9]) + " and " + phones[9], "fax\n" + "\n".join(phones),
+             "SSN 123-45-6789 was replaced, as a much later letter says, by 987-65-4321",
+             "555-123-4567, call 555-765-4321 or, if busy, 555-765-4322"]
+    found = pii.find_pii(rows(spark, enumerate(texts))).select("doc_id", "pii_spans").collect()
+    got = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["pii_spans"]] for r in found}
+    assert got == {0: ["123-45-6789", "987-65-4321"], 1: ["555-123-4567", "555-765-4321"], 2: [], 3: phones[:10], 4: phones,
+                   5: ["123-45-6789"], 6: ["555-765-4321", "555-765-4322"]}
+
+
 def test_pii_masking(spark):
     texts = ["mail a@b.co, then 10.0.0.1.", None, "", "é😀 nothing", "+1 (988) 555-2485"]
     masked = {r["doc_id"]: r["text"] for r in pii.mask_pii(rows(spark, enumerate(texts))).collect()}
