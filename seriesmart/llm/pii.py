@@ -24,6 +24,13 @@ MIN_SCORE = 0.6
 CONTEXT_SCORE = 0.4
 #: What stands between the numbers of a list: no letters, but for a word such as "and".
 LIST_GAP = r"(?i)^\P{L}*+(?:(?:and|or|und|oder|y|o|et|ou)\b\P{L}*+)?\z"
+#: Characters of an account number without spaces, by the country codes that prescribe them.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
 _BLOCK = 512
 
 
@@ -56,6 +63,21 @@ def mod97_valid(hit: Column) -> Column:
     )
 
 
+def account_number(hit: Column) -> Column:
+    """The account number that `hit` begins with, without the words after it; null if there is none.
+
+    Its length is the one that its country prescribes. For other country codes it is the longest
+    part that mod 97 confirms.
+    """
+    known = "|".join(ACCOUNT_LENGTHS.values())
+    lengths = "|".join(f"(?:{codes}).{{{n - 2}}}" for n, codes in ACCOUNT_LENGTHS.items())
+    words = F.split(hit, " ")
+    parts = F.transform(
+        F.sequence(F.size(words), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(words, 1, n), " "))
+    return F.get(F.filter(parts, lambda p: F.replace(p, F.lit(" "), F.lit("")).rlike(
+        rf"^(?:{lengths}|(?!{known}).{{{min(ACCOUNT_LENGTHS)},}})$") & mod97_valid(p)), F.lit(0))
+
+
 def ip_valid(hit: Column) -> Column:
     """Four parts of at most 255, leading zeros allowed."""
     part = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
@@ -73,6 +95,9 @@ class Kind:
     `needs` is a substring or character class without which no match is possible.
     `context` lists words that raise the score when they stand shortly before a span, or
     before the list of such spans that it belongs to.
+    `part` gives the part of a match that is the span, or null.
+    `step` is set where matches can overlap: the pattern's first group, looked ahead at, is
+    the match, and the search goes on after its first `step` characters.
     """
 
     name: str
@@ -81,6 +106,12 @@ class Kind:
     score: float
     valid: Callable[[Column], Column] | None = None
     context: str | None = None
+    part: Callable[[Column], Column] | None = None
+    step: int | None = None
+
+    def passed(self, hit: Column) -> Column:
+        """Characters after which the search goes on."""
+        return F.lit(self.step) if self.step else F.length(hit)
 
 
 # Kinds that stand on their own: their format or checksum is evidence enough.
@@ -97,8 +128,9 @@ PLAIN_KINDS = (
 # Kinds confirmed by mod 97, or reported only near words that name them.
 CONTEXT_KINDS = (
     Kind(
-        "iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-        "[A-Z]{2}[0-9]{2}", 0.8, mod97_valid,
+        "iban",
+        r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])))[A-Z0-9]{4}",
+        "[A-Z]{2}[0-9]{2}", 0.8, part=account_number, step=4,
     ),
     Kind(
         "local_phone", r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", "[0-9]{4}", 0.3,
@@ -158,13 +190,17 @@ def _spans(kind: Kind, order: int, hits: Column, sums: Column, near: Column, hea
     """array<struct<start,rank,end,kind,score>> of the hits that pass the kind's check."""
     def span(i: Column) -> Column:
         hit, end = F.get(hits, i), F.get(sums, i)
+        start = end - kind.passed(hit)
         score, valid = F.lit(kind.score), kind.valid(hit) if kind.valid else F.lit(True)
+        if kind.part:
+            end = start + F.length(kind.part(hit))
+            valid = valid & end.isNotNull()
         if kind.context:
             # Used twice, or the optimizer would move the work of both arrays in here, once per match.
             named = F.get(near, i) | F.get(near, F.get(heads, i).cast("int"))
             score, valid = score + F.when(named, CONTEXT_SCORE).otherwise(0.0), valid & named
         return F.struct(
-            (end - F.length(hit)).alias("start"), F.lit(order).alias("rank"), end.alias("end"),
+            start.alias("start"), F.lit(order).alias("rank"), end.alias("end"),
             F.lit(kind.name).alias("kind"), score.alias("score"),
             valid.alias("valid"),
         )
@@ -185,7 +221,7 @@ def find_pii(docs: DataFrame, text: str = "text", plain: str = "pii_plain", span
     none = F.array().cast("array<string>")
     # One projection per step: each array is computed once and read by the next step.
     step = docs.select(*kept, *(
-        F.when(body.rlike(k.needs), F.regexp_extract_all(body, F.lit(k.pattern), F.lit(0)))
+        F.when(body.rlike(k.needs), F.regexp_extract_all(body, F.lit(k.pattern), F.lit(1 if k.step else 0)))
         .otherwise(none).alias(f"_hits_{k.name}") for k in kinds))
     hits = {k.name: F.col(f"_hits_{k.name}") for k in kinds}
     step = step.select("*", *(
@@ -193,14 +229,14 @@ def find_pii(docs: DataFrame, text: str = "text", plain: str = "pii_plain", span
         for k in kinds))
     gaps = {k.name: F.col(f"_gaps_{k.name}") for k in kinds}
 
-    def reached(name: str) -> Column:
-        """Where each match ends: the sums of all gaps and matches up to it."""
+    def reached(kind: Kind) -> Column:
+        """Where the search goes on after each match: the sums of all gaps and matches up to it."""
         return _running(F.transform(
-            hits[name], lambda h, i: (F.length(h) + F.length(F.get(gaps[name], i))).cast("long")))
+            hits[kind.name], lambda h, i: (kind.passed(h) + F.length(F.get(gaps[kind.name], i))).cast("long")))
 
     named = [k for k in kinds if k.context]
     step = step.select(
-        "*", *(reached(k.name).alias(f"_ends_{k.name}") for k in kinds),
+        "*", *(reached(k).alias(f"_ends_{k.name}") for k in kinds),
         *(_near_words(k, hits[k.name], gaps[k.name]).alias(f"_near_{k.name}") for k in named),
         *(_list_heads(hits[k.name], gaps[k.name]).alias(f"_heads_{k.name}") for k in named))
     step = step.select(*kept, *(

@@ -78,6 +78,15 @@ def test_pii_context_covers_lists(spark):
                    5: ["123-45-6789"], 6: ["555-765-4321", "555-765-4322"]}
 
 
+def test_pii_account_numbers_end_where_they_should(spark):
+    # Public examples of the format; the one of country ZZ is made up.
+    be, at, gb, zz = "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "GB82 WEST 1234 5698 7654 32", "ZZ92 ABCD 1234 5678 90"
+    texts = {f"{be} BIC": [be], f"{at} 50 EUR": [at], f"to {be} {at} {gb} NOW": [be, at, gb], f"REF AB12 3456 {be}.": [be],
+             "BE68539007547034 BIC": ["BE68539007547034"], f"{be[:-1]}5 BIC": [], f"{zz} EUR": [zz]}
+    found = pii.find_pii(rows(spark, enumerate(texts))).select("text", "pii_spans").collect()
+    assert {r["text"]: [r["text"][s["start"]:s["end"]] for s in r["pii_spans"] if s["kind"] == "iban"] for r in found} == texts
+
+
 def test_pii_masking(spark):
     texts = ["mail a@b.co, then 10.0.0.1.", None, "", "é😀 nothing", "+1 (988) 555-2485"]
     masked = {r["doc_id"]: r["text"] for r in pii.mask_pii(rows(spark, enumerate(texts))).collect()}
