@@ -325,6 +325,20 @@ def similar_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with one row for each component: that of the smallest id. Texts without words stay."""
-    kept = similar_components(docs, doc_id, text).where(F.col(doc_id) == F.col("component_id"))
-    return docs.join(kept.select(doc_id).distinct(), doc_id, "left_semi")
+    """`docs` with one row for each component: that of the smallest id. Texts without words stay.
+
+    Null ids count as larger than all others: such a row stays if no row with an id is similar.
+    Of rows that share id and text one stays; rows that share only the id are told apart by
+    a 64-bit hash of the text.
+    """
+    key = F.struct(F.col(doc_id).isNull().alias("none"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
+    keyed = docs.withColumn("_key", key)
+    kept = stored(
+        similar_components(keyed, "_key", text).where("_key = component_id")
+        .groupBy("_key").agg((F.count("*") > 1).alias("repeated"), F.max("n_shingles").alias("n")),
+        "similar-kept")
+    copies = F.col("repeated") & (F.col("n") > 0)
+    rows = keyed.join(kept.where(~copies), "_key", "left_semi")
+    if not kept.where(copies).isEmpty():
+        rows = rows.union(keyed.join(kept.where(copies), "_key", "left_semi").dropDuplicates(["_key"]))
+    return rows.drop("_key")

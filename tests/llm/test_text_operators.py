@@ -189,6 +189,16 @@ def test_one_of_each_near_duplicate_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 7, 8, 9]
 
 
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    a, b, c, d = (" ".join(words(100, seed)) for seed in range(4))
+    docs = rows(spark, [(None, a), (None, a + " more"), (None, b), (3, b), (3, b), (3, c), (4, c), (5, d), (5, d),
+                        (None, None), (None, None), (6, ""), (6, "")])
+    kept = [(r["doc_id"], r["text"]) for r in jaccard_join.drop_near_duplicates(docs).collect()]
+    assert sum(i is None and (t or "").startswith(a) for i, t in kept) == 1
+    assert sorted(((i or 0, t or "") for i, t in kept if not (t or "").startswith(a))) == sorted(
+        [(3, b), (3, c), (5, d), (0, ""), (0, ""), (6, ""), (6, "")])
+
+
 def test_quality_on_held_out_rows(spark, data_root):
     folder = str(data_root / "sf0.01")
     labels = {r["doc_id"]: r["quality"] for r in read_table(spark, folder, "labels").collect()}
