@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.llm import (
-    bpe_transducer, jaccard_join, knn_quality, line_dedup, packing, pii, repetition, sharding, token_files, top_products,
+    bpe_transducer, jaccard_join, knn_quality, lexical_search, license_scan, line_dedup, packing, pii, repetition, sharding,
+    token_files, top_products,
 )
 from seriesmart.llm.tables import read_table
 from seriesmart.sources.store import new_run_dir
@@ -94,3 +95,23 @@ def transducer_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of shingles and the smallest id among its near duplicates."""
     return jaccard_join.similar_components(read_table(spark, data_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document: their number, places and labels."""
+    found = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    words = F.col("places.word")
+    best = F.coalesce(F.array_max("notices.containment"), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(words).cast("long").alias("first_word"), F.array_max(words).cast("long").alias("last_word"),
+        joined(F.col("places.label")).alias("base_labels"),
+        joined(F.concat("places.label", "notices.label")).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(best).alias("score"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the words they share."""
+    return lexical_search.search_documents(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
