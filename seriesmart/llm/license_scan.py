@@ -67,7 +67,8 @@ def _strings(values: Sequence[str]) -> Column:
 
 def _rarest_first(words: DataFrame, known: Sequence[str]) -> list[str]:
     """The known words by their number in the whole corpus; one row for each comes to the driver."""
-    counts = words.select(F.explode("words").alias("word")).where(F.col("word").isin(*known)).groupBy("word").count()
+    # The outer form, since explode() adds a filter on the size that would cut every text twice.
+    counts = words.select(F.explode_outer("words").alias("word")).where(F.col("word").isin(*known)).groupBy("word").count()
     found = {r["word"]: r["count"] for r in counts.collect()}
     return sorted(known, key=lambda w: (found.get(w, 0), w))
 
