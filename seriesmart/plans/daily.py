@@ -28,7 +28,7 @@ from seriesmart.operators.series import (
 )
 from seriesmart.sources.landed import Landing
 from seriesmart.sources.payloads import decode_daily_series as decode_records
-from seriesmart.sources.store import Lake
+from seriesmart.sources.store import KeyedTable, Lake, new_run_dir, series_bucket, table_buckets
 
 def clean_daily(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """The clean daily series: series_id, date, value (earliest landed valid record wins).
@@ -311,17 +311,15 @@ LATEST_TABLE_SCHEMA = (
 )
 
 
-def upsert_latest(spark: SparkSession, path: str, obs_batch: DataFrame, buckets: int | None = None) -> None:
-    """Apply one batch of landed daily records to the latest-value table at `path`.
+def upsert_latest(table: KeyedTable, obs_batch: DataFrame, buckets: int | None = None) -> None:
+    """Apply one batch of landed daily records to a latest-value table.
 
     The most recently fetched valid value of each date replaces older ones (ties: larger
     request_id, then pos). The table also keeps the first and last fetch time and the set
     of distinct values seen, so the reduction is a max/min/set-union: applying batches in
     any grouping or order, or a batch twice, gives the same table.
     """
-    from seriesmart.sources.store import merge_partitions, series_bucket, table_buckets
-
-    n = table_buckets(spark, path, buckets)
+    n = table_buckets(table.spark, table.path, buckets)
     parsed = parse_daily_records(obs_batch).withColumns(
         {"year": F.year("date"), "bucket": series_bucket(n)}
     )
@@ -338,14 +336,17 @@ def upsert_latest(spark: SparkSession, path: str, obs_batch: DataFrame, buckets:
         F.max(F.when(ok, F.col("fetched_at"))).alias("last_fetched_at"),
         F.array_sort(F.collect_set(F.when(ok, F.col("value")))).alias("seen_values"),
     ).where(F.col("last_fetched_at").isNotNull())
-    merge_partitions(
-        spark, path, batch, _latest_reduce, ("year", "bucket"), LATEST_TABLE_SCHEMA, LATEST_KEYS,
-        reduced=True,
-    )
+    table.merge(batch, _latest_reduce, LATEST_KEYS, reduced=True)
+
+
+def latest_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The latest-value daily table at `path`."""
+    return KeyedTable(spark, path, LATEST_TABLE_SCHEMA, ("year", "bucket"))
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LATEST_TABLE_SCHEMA).parquet(path).select(
+def latest_values(rows: DataFrame) -> DataFrame:
+    """Rows of the latest-value table, with the number of distinct values seen."""
+    return rows.select(
         "series_id", "date", "value", "first_fetched_at", "last_fetched_at",
         F.size("seen_values").cast("bigint").alias("versions"),
     )
@@ -356,8 +357,25 @@ def daily_latest_merge(spark: SparkSession, data_dir: str, path: str | None = No
 
     Without `path`, a new table folder is created under the checkpoint root for this run.
     """
-    from seriesmart.sources.store import new_run_dir
+    table = latest_table(spark, path or new_run_dir(spark, "daily_latest"))
+    upsert_latest(table, Landing(spark, data_dir).daily_obs)
+    return latest_values(table.read())
 
-    path = path or new_run_dir(spark, "daily_latest")
-    upsert_latest(spark, path, Landing(spark, data_dir).daily_obs)
-    return read_latest(spark, path)
+
+def daily_table_rollback(
+    spark: SparkSession, data_dir: str, last_good: str = "2026-01-01 00:00:00", path: str | None = None
+) -> DataFrame:
+    """Undo a bad refresh of the latest-value table and return the table as it was before.
+
+    Records fetched by `last_good` are merged first, all later ones as the refresh to undo. The
+    table then goes back to the version between the two, and the files that only the undone
+    version used are removed.
+    """
+    table = latest_table(spark, path or new_run_dir(spark, "daily_rollback"))
+    obs, good = Landing(spark, data_dir).daily_obs, F.col("fetched_at") <= F.lit(last_good).cast("timestamp_ntz")
+    upsert_latest(table, obs.where(good))
+    version = table.version()
+    upsert_latest(table, obs.where(~good))
+    table.restore(version)
+    table.remove_unused()
+    return latest_values(table.read())

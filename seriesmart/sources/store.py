@@ -4,12 +4,10 @@ Stored layers are Parquet tables in a catalog namespace, so a later layer reads
 layer below by name and the plan starts from a fresh scan instead of re-running the whole
 lineage.
 
-Keyed tables that receive repeated batches (upserts, streams) are Parquet folders
-partitioned by a coarse column. A merge reads only the partitions a batch touches,
-re-reduces them with the batch, cuts the lineage with a reliable `checkpoint()`, and
-replaces just those partitions with a dynamic partition overwrite, whose output is
-staged and moved into place at job commit. The reduction is associative and
-idempotent, so replaying a batch after a lost executor or a restart changes nothing.
+Tables that receive repeated batches (upserts, streams) are keyed tables: a merge rewrites
+only the partitions that a batch touches, beside the old ones, and switches to them in one
+step. The reduction is associative and idempotent, so replaying a batch after a lost
+executor or a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -69,11 +67,7 @@ class Lake:
 
     def current(self, table: str) -> Row | None:
         """The newest complete version: its path, the run that wrote it and when."""
-        log = f"{self.folder()}/_versions/{table}"
-        try:
-            return self.spark.read.schema(self.VERSION).json(log).orderBy(F.desc("written")).first()
-        except AnalysisException:
-            return None
+        return next(iter(self.versions(table)), None)
 
     def overwrite(self, df: DataFrame, table: str, run: str | None = None) -> DataFrame:
         """Replace a table with `df`, then return a fresh scan of the stored table."""
@@ -89,73 +83,148 @@ class Lake:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         return self.spark.catalog.createTable(self.name(table), path=path, source=self.fmt)
 
-    def read(self, table: str) -> DataFrame:
+    def _location(self, table: str) -> str | None:
+        """Where the catalog's table points."""
+        if not self.spark.catalog.tableExists(self.name(table)):
+            return None
+        info = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'").first()
+        return info["data_type"] if info else None
+
+    def versions(self, table: str) -> list[Row]:
+        """All complete versions, newest first, as in `current`. A table has one for each rebuild."""
+        log = f"{self.folder()}/_versions/{table}"
+        try:
+            return self.spark.read.schema(self.VERSION).json(log).orderBy(F.desc("written")).collect()
+        except AnalysisException:
+            return []
+
+    def read(self, table: str, run: str | None = None) -> DataFrame:
+        """The newest complete version, or the newest that `run` wrote. The log decides: the
+        catalog is pointed anew if a write stopped before it could do so."""
+        if run is not None:
+            paths = [v["path"] for v in self.versions(table) if v["run"] == run]
+            if not paths:
+                raise ValueError(f"{self.name(table)} has no version of run {run}")
+            return self.spark.read.format(self.fmt).load(paths[0])
         version = self.current(table)
-        if version and not self.spark.catalog.tableExists(self.name(table)):
+        # Folder names are unique, so they tell versions apart however their paths are written.
+        if version and (self._location(table) or "").rstrip("/").rsplit("/", 1)[-1] != version["path"].rsplit("/", 1)[-1]:
             return self._point(table, version["path"])
         return self.spark.table(self.name(table))
 
 
-def read_parquet_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    reader = spark.read.schema(schema) if schema else spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def merge_partitions(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    reduce: Callable[[DataFrame], DataFrame],
-    partition_col: str | tuple[str, ...],
-    schema: str | None = None,
-    keys: tuple[str, ...] | None = None,
-    partitions: int | None = None,
-    reduced: bool = False,
-) -> None:
-    """Merge a batch into a keyed Parquet table partitioned by `partition_col` (one
-    column or several).
-
-    `reduce` maps the union of stored rows and batch rows (same columns) to one row per
-    key. Only partitions present in the batch are read (the semi join on the partition
-    columns is planned with dynamic partition pruning) and rewritten. When the reduction
-    `keys` are given, rows are hash-partitioned on them into `partitions` tasks (default:
-    the cluster's cores) before reducing, so the reduction needs no further shuffle and the
-    task count does not depend on adaptive execution, which streaming micro-batches run
-    without. Streams write each partition in one task, so their
-    partition columns should be fine enough for that (for example year and a series bucket). `reduced=True` says the batch
-    already holds one row per key (the caller reduced it): the first write of a new table
-    then stores it as it is, with no second shuffle and reduction.
+class KeyedTable:
+    """A Parquet table that batches are merged into by key, with a version for each merge.
+
+    Rows lie in coarse partitions, such as a year. A merge reads the partitions that its batch
+    touches, reduces their rows with the batch and writes the result beside them, as a new run.
+    One file added to the table's log then names the new run of all these partitions at once.
+    Readers follow the log, so a merge that stops before that changes nothing, and repeating it
+    is safe. Older runs stay readable as versions. One writer at a time may merge.
     """
-    ensure_checkpointing(spark)
-    part_cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
-    existing = read_parquet_or_none(spark, path, schema)
-    batch = updates.select(*(existing.columns if existing is not None else updates.columns))
-    if existing is not None:
-        touched = batch.select(*part_cols).distinct()
-        combined = existing.join(touched, part_cols, "left_semi").unionByName(batch)
-    else:
-        combined = batch
-    if existing is None and reduced:
-        merged = combined
-    else:
-        if keys:
-            combined = combined.repartition(partitions or spark.sparkContext.defaultParallelism, *keys)
-        merged = reduce(combined)
-    if existing is not None:
-        # The result replaces partitions it was computed from: cut the lineage first.
-        merged = merged.checkpoint(eager=True)
-    # Rows of a partition lie together, so a batch adds few files; adaptive execution gives a
-    # large partition several writers.
-    (
-        merged.hint("rebalance", *part_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*part_cols)
-        .parquet(path)
-    )
+
+    LOG = "version bigint, part string, run string"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, parts: tuple[str, ...]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.parts = parts
+        self._own_runs: set[str] = set()
+
+    def _part(self) -> Column:
+        value = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+        return F.concat_ws("/", *(F.concat(F.lit(f"{c}="), value(c)) for c in self.parts))
+
+    def _log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.LOG).json(f"{self.path}/_log")
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.LOG)
+
+    def version(self) -> int:
+        """The newest version; 0 before the first merge."""
+        return self._log().agg(F.max("version")).first()[0] or 0
+
+    def _runs(self, version: int | None = None) -> dict[str, str]:
+        """The run that holds each partition, one entry for each partition of the table."""
+        log = self._log() if version is None else self._log().where(F.col("version") <= version)
+        newest = log.groupBy("part").agg(F.max_by("run", "version").alias("run"), F.max("version").alias("version"))
+        return {r["part"]: r["run"] for r in newest.collect() if r["run"]}
+
+    def _scan(self, runs: dict[str, str]) -> DataFrame:
+        if not runs:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, run string").option("basePath", f"{self.path}/data")
+        return rows.parquet(*(f"{self.path}/data/run={run}/{part}" for part, run in sorted(runs.items()))).drop("run")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of its newest version, or of the one asked for."""
+        return self._scan(self._runs(version))
+
+    def merge(
+        self, updates: DataFrame, reduce: Callable[[DataFrame], DataFrame], keys: tuple[str, ...] | None = None,
+        reduced: bool = False,
+    ) -> None:
+        """Merge a batch. `reduce` maps stored rows and batch rows to one row per key, whatever
+        the order and number of merges.
+
+        With `keys`, rows are partitioned on them into as many tasks as the cluster has cores, so
+        the reduction needs no further shuffle; streams run without adaptive execution.
+        `reduced=True` says that the batch holds one row per key already: the first merge
+        then stores it as it is.
+        """
+        runs = self._runs()
+        own_cache = bool(runs) and not updates.is_cached
+        batch = updates.persist() if own_cache else updates
+        touched = {r["part"] for r in batch.select(self._part().alias("part")).distinct().collect()} if runs else set()
+        merged = batch
+        if touched & runs.keys():
+            stored = self._scan({part: run for part, run in runs.items() if part in touched})
+            merged = stored.unionByName(batch.select(*stored.columns))
+        if merged is not batch or not reduced:
+            if keys:
+                merged = merged.repartition(self.spark.sparkContext.defaultParallelism, *keys)
+            merged = reduce(merged)
+        run = uuid.uuid4().hex
+        self._own_runs.add(run)
+        folder = f"{self.path}/data/run={run}"
+        # Rows of a partition lie together, so a batch adds few files; adaptive execution gives a
+        # large partition several writers.
+        merged.hint("rebalance", *self.parts).write.partitionBy(*self.parts).parquet(folder)
+        if own_cache:
+            batch.unpersist()
+        written = self.spark.read.schema(self.schema).parquet(folder).select(self._part().alias("part")).distinct()
+        written = {r["part"] for r in written.collect()}
+        self._switch({part: run if part in written else None for part in touched | written})
+
+    def _switch(self, runs: dict[str, str | None]) -> None:
+        """Make these runs the current ones of their partitions, as the next version. A single
+        file says so, which appears as a whole."""
+        if runs:
+            version = self.version() + 1
+            rows = self.spark.createDataFrame([(version, part, run) for part, run in runs.items()], self.LOG)
+            rows.coalesce(1).write.mode("append").json(f"{self.path}/_log")
+
+    def restore(self, version: int) -> None:
+        """Put the table back to an earlier version, as a new version."""
+        now, then = self._runs(), self._runs(version)
+        self._switch({part: then.get(part) for part in now.keys() | then.keys() if now.get(part) != then.get(part)})
+
+    def unused_folders(self) -> list[str]:
+        """Folders of runs that no partition of the newest version needs. Only older versions
+        read them, so they may go once nobody does."""
+        used = set(self._runs().values())
+        runs = self._log().select("run").where("run is not null").distinct().collect()
+        return sorted(f"{self.path}/data/run={r['run']}" for r in runs if r["run"] not in used)
+
+    def remove_unused(self) -> list[str]:
+        """Delete those of the unused folders that this object wrote, and return them."""
+        own = [f for f in self.unused_folders() if f.rsplit("=", 1)[1] in self._own_runs]
+        for folder in own:
+            target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        return own
 
 
 def table_buckets(spark: SparkSession, path: str, requested: int | None = None) -> int:
@@ -170,7 +239,7 @@ def table_buckets(spark: SparkSession, path: str, requested: int | None = None)
         return int(spark.read.schema("buckets int").json(layout).first()["buckets"])
     except (AnalysisException, TypeError):
         buckets = max(1, int(requested or 1))
-        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").json(layout)
+        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("append").json(layout)
         return buckets
 
 

@@ -24,7 +24,7 @@ from seriesmart.operators.series import EARLIEST_ORDER, is_valid_record, parse_d
 from seriesmart.plans.rates import with_payload_status
 from seriesmart.sources.landed import read_landed, stream_landed
 from seriesmart.sources.payloads import decode_daily_series
-from seriesmart.sources.store import ensure_checkpointing, merge_partitions, new_run_dir, series_bucket, table_buckets
+from seriesmart.sources.store import KeyedTable, ensure_checkpointing, new_run_dir, series_bucket, table_buckets
 
 DAILY_TABLE_SCHEMA = (
     "series_id bigint, date date, value double, fetched_at timestamp_ntz, "
@@ -41,19 +41,8 @@ MONITOR_TABLE_SCHEMA = (
     "shape string, hour timestamp_ntz, attempts bigint, failed bigint, timeouts bigint, "
     "batch_id bigint, day date"
 )
-
-
-def job_session(spark: SparkSession, shuffle_partitions: int) -> SparkSession:
-    """A session for one stateful streaming job: same SparkContext and settings as
-    `spark`, with its own shuffle partition count. The count fixes the number of state
-    store partitions when the query first starts (it is kept in the checkpoint after), so
-    it is chosen for the job instead of inherited; the caller's session is not changed."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
-            session.conf.set(key, value)
-    session.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return session
+ATTEMPT_TABLE_SCHEMA = "attempt_id bigint, series_id bigint, hour timestamp_ntz, status string, day date"
+ATTEMPT_COUNTS = {"attempts": "true", "failed": "status <> 'ok'", "timeouts": "status = 'timeout'"}
 
 
 def _paths(spark: SparkSession, job: str, table: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -102,14 +91,16 @@ def _daily_winners(batch: DataFrame, buckets: int) -> DataFrame:
     )
 
 
+def daily_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The clean daily table at `path`, with the record that each value came from."""
+    return KeyedTable(spark, path, DAILY_TABLE_SCHEMA, SERIES_PARTITIONS)
+
+
 def upsert_daily(spark: SparkSession, path: str, batch: DataFrame, buckets: int | None = None) -> None:
     """Merge landed daily records into the clean daily table at `path` (created with
     `buckets` series buckets when it does not exist yet)."""
     n = table_buckets(spark, path, buckets)
-    merge_partitions(
-        spark, path, _daily_winners(batch, n), _earliest_reduce, SERIES_PARTITIONS, DAILY_TABLE_SCHEMA, DAILY_KEYS,
-        reduced=True,
-    )
+    daily_table(spark, path).merge(_daily_winners(batch, n), _earliest_reduce, DAILY_KEYS, reduced=True)
 
 
 def stream_daily_bronze(
@@ -133,7 +124,7 @@ def stream_daily_bronze(
         upsert_daily(batch.sparkSession, table, batch)
 
     _start(source.writeStream.foreachBatch(apply), checkpoint, trigger)
-    return spark.read.schema(DAILY_TABLE_SCHEMA).parquet(table).select("series_id", "date", "value")
+    return daily_table(spark, table).read().select("series_id", "date", "value")
 
 
 def _latest_batch_reduce(keys: tuple[str, ...], values: tuple[str, ...]):
@@ -143,6 +134,11 @@ def _latest_batch_reduce(keys: tuple[str, ...], values: tuple[str, ...]):
     return reduce
 
 
+def monthly_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored monthly means at `path`."""
+    return KeyedTable(spark, path, MONTHLY_TABLE_SCHEMA, SERIES_PARTITIONS)
+
+
 def stream_monthly_mean(
     spark: SparkSession,
     data_dir: str,
@@ -169,14 +165,11 @@ def stream_monthly_mean(
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         winners = _daily_winners(batch, buckets).persist()
-        merge_partitions(
-            session, daily_path, winners, _earliest_reduce, SERIES_PARTITIONS, DAILY_TABLE_SCHEMA, DAILY_KEYS,
-            reduced=True,
-        )
+        stored = daily_table(session, daily_path)
+        stored.merge(winners, _earliest_reduce, DAILY_KEYS, reduced=True)
         touched = winners.select("series_id", month_floor("date").alias("month"), "year", "bucket").distinct()
-        daily = session.read.schema(DAILY_TABLE_SCHEMA).parquet(daily_path)
         recomputed = (
-            daily.join(touched.select(*SERIES_PARTITIONS).distinct(), list(SERIES_PARTITIONS), "left_semi")
+            stored.read().join(touched.select(*SERIES_PARTITIONS).distinct(), list(SERIES_PARTITIONS), "left_semi")
             .withColumn("month", month_floor("date"))
             .join(touched, list(MONTHLY_KEYS), "left_semi")
             .repartition(session.sparkContext.defaultParallelism, *MONTHLY_KEYS)
@@ -184,15 +177,11 @@ def stream_monthly_mean(
             .agg(F.avg("value").alias("avg"), F.count("value").alias("days"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        merge_partitions(
-            session, monthly_path, recomputed, reduce, SERIES_PARTITIONS, MONTHLY_TABLE_SCHEMA, MONTHLY_KEYS
-        )
+        monthly_table(session, monthly_path).merge(recomputed, reduce, MONTHLY_KEYS)
         winners.unpersist()
 
     _start(source.writeStream.foreachBatch(apply), checkpoint, trigger)
-    return spark.read.schema(MONTHLY_TABLE_SCHEMA).parquet(monthly_path).select(
-        "series_id", "month", "avg", "days"
-    )
+    return monthly_table(spark, monthly_path).read().select("series_id", "month", "avg", "days")
 
 
 DECODED_SCHEMA = "payload_id bigint, series_id bigint, pos int, date date, value double, batch_id bigint"
@@ -285,39 +274,38 @@ def stream_fetch_monitor(
     checkpoint: str | None = None,
     trigger: str = "available_now",
     max_files_per_trigger: int | None = None,
-    state_partitions: int | None = None,
 ) -> DataFrame:
     """Hourly attempts, failures and timeouts per payload shape while the fetch log lands.
 
-    Copies of a log line are dropped by a streaming deduplication on `attempt_id`; the
-    shape comes from a stream-static join to the catalogue; a streaming aggregation in
-    update mode emits the changed hours, which replace their rows in the stored table.
-    Without a watermark no attempt is ever dropped for arriving late. The state store has
-    `state_partitions` partitions (default: the cluster's cores).
+    Attempts are merged into a stored table by id and day, where copies of a log line meet
+    however late they come, and the days that a batch touches are counted anew from it. So the
+    stream keeps no state of its own, and a batch costs as much as its days hold. The shape
+    comes from the catalogue as it is when a day is counted.
     """
     table, checkpoint = _paths(spark, "stream_fetch_monitor", table, checkpoint)
+    attempts_path, hours_path = f"{table}/attempts", f"{table}/hours"
     ensure_checkpointing(spark)
-    session = job_session(spark, state_partitions or spark.sparkContext.defaultParallelism)
-    log = stream_landed(session, data_dir, "fetch_log", max_files_per_trigger).dropDuplicates(["attempt_id"])
-    shapes = read_landed(session, data_dir, "series_catalog").select("series_id", "shape")
-    counts = (
-        log.join(shapes, "series_id", "left")
-        .groupBy("shape", F.date_trunc("hour", "requested_at").alias("hour"))
-        .agg(
-            F.count(F.lit(1)).alias("attempts"),
-            F.count(F.when(F.col("status") != "ok", 1)).alias("failed"),
-            F.count(F.when(F.col("status") == "timeout", 1)).alias("timeouts"),
-        )
-    )
-    reduce = _latest_batch_reduce(MONITOR_KEYS, ("attempts", "failed", "timeouts", "batch_id"))
+    source = stream_landed(spark, data_dir, "fetch_log", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
-            "day", F.to_date("hour")
+        session = batch.sparkSession
+        new = batch.select(
+            "attempt_id", "series_id", F.date_trunc("hour", "requested_at").cast("timestamp_ntz").alias("hour"), "status",
+            F.to_date("requested_at").alias("day")).persist()
+        attempts = KeyedTable(session, attempts_path, ATTEMPT_TABLE_SCHEMA, ("day",))
+        attempts.merge(new, lambda rows: rows.dropDuplicates(["attempt_id", "day"]), ("attempt_id", "day"))
+        shapes = read_landed(session, data_dir, "series_catalog").select("series_id", "shape")
+        counts = (
+            attempts.read().join(new.select("day").distinct(), "day", "left_semi")
+            .groupBy("series_id", "hour", "day")
+            .agg(*(F.count(F.when(F.expr(c), 1)).alias(n) for n, c in ATTEMPT_COUNTS.items()))
+            .join(shapes, "series_id", "left")
+            .groupBy("shape", "hour", "day").agg(*(F.sum(n).alias(n) for n in ATTEMPT_COUNTS))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        merge_partitions(batch.sparkSession, table, rows, reduce, "day", MONITOR_TABLE_SCHEMA, MONITOR_KEYS)
+        KeyedTable(session, hours_path, MONITOR_TABLE_SCHEMA, ("day",)).merge(
+            counts, _latest_batch_reduce(MONITOR_KEYS, (*ATTEMPT_COUNTS, "batch_id")), MONITOR_KEYS, reduced=True)
+        new.unpersist()
 
-    _start(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint, trigger)
-    return spark.read.schema(MONITOR_TABLE_SCHEMA).parquet(table).select(
-        "shape", "hour", "attempts", "failed", "timeouts"
-    )
+    _start(source.writeStream.foreachBatch(apply), checkpoint, trigger)
+    return KeyedTable(spark, hours_path, MONITOR_TABLE_SCHEMA, ("day",)).read().select("shape", "hour", *ATTEMPT_COUNTS)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesmart.plans import daily, marts, refresh
-from seriesmart.sources.store import Lake, merge_partitions
+from seriesmart.sources.store import KeyedTable, Lake
 from sqlcheck import same_rows, spark_rows
 
 
@@ -60,11 +60,11 @@ def test_resume_notices_changed_inputs(spark, small_dir, scratch):
 def test_latest_merge_in_any_batches(spark, small_dir, scratch):
     obs = spark.read.parquet(f"{small_dir}/daily_obs.parquet")
     expected = spark_rows(daily.daily_latest_merge(spark, small_dir, str(scratch / "latest-one")))[1]
-    path = str(scratch / "latest-batches")
+    table = daily.latest_table(spark, str(scratch / "latest-batches"))
     batches = [obs.where(F.pmod(F.col("request_id"), 3) == k) for k in (2, 0, 1)]
     for b in batches + [batches[1]]:  # out of order, and one batch applied twice
-        daily.upsert_latest(spark, path, b)
-    assert same_rows(spark_rows(daily.read_latest(spark, path))[1], expected)
+        daily.upsert_latest(table, b)
+    assert same_rows(spark_rows(daily.latest_values(table.read()))[1], expected)
 
 
 def test_flat_refresh_extracts(spark, small_dir, scratch):
@@ -94,9 +94,83 @@ def test_a_large_partition_has_several_writers(spark, tmp_path):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(size)
     spark.conf.set(size, "256k")
+    table = KeyedTable(spark, str(tmp_path / "table"), "id bigint, value double, year int", ("year",))
     try:
-        merge_partitions(spark, str(tmp_path / "table"), rows.repartition(8), lambda df: df, "year", reduced=True)
+        table.merge(rows.repartition(8), lambda df: df, reduced=True)
     finally:
         spark.conf.set(size, before)
-    assert len(list((tmp_path / "table" / "year=2020").glob("*.parquet"))) > 1
-    assert spark.read.parquet(str(tmp_path / "table")).distinct().count() == 200_000
+    assert len(list((tmp_path / "table" / "data").glob("run=*/year=2020/*.parquet"))) > 1
+    assert table.read().distinct().count() == 200_000
+
+
+def stopped(*args, **kwargs):
+    raise KeyboardInterrupt("stopped here")
+
+
+def test_refresh_resumes_after_a_stop_before_the_catalog_knows(spark, small_dir, monkeypatch):
+    """A version that is logged but not yet in the catalog is the one that readers get."""
+    lake, clean = Lake(spark, "stopped_test"), Lake(spark, "clean_test")
+    refresh.layered_refresh(spark, small_dir, clean)
+    for stop_at in ("bronze_daily", "silver_rates", "gold_mart"):
+        # An older state of the table, then a refresh that stops right after logging the new one.
+        old = clean.read(stop_at)
+        lake.overwrite(old.limit(3), stop_at, "old")
+        point = Lake._point
+
+        def until(self, table, path):
+            return stopped() if table == stop_at else point(self, table, path)
+
+        monkeypatch.setattr(Lake, "_point", until)
+        with pytest.raises(KeyboardInterrupt):
+            refresh.run_layers(spark, small_dir, lake, "new", resume=True)
+        monkeypatch.setattr(Lake, "_point", point)
+        assert lake.read(stop_at, "old").count() == 3
+        refresh.resume_layered_refresh(spark, small_dir, lake, "new")
+        assert same_rows(table_rows(lake, stop_at), table_rows(clean, stop_at)), stop_at
+    for t in refresh.LAYER_TABLES:
+        assert same_rows(table_rows(lake, t), table_rows(clean, t)), t
+    with pytest.raises(ValueError):
+        lake.read("gold_mart", "never run")
+
+
+@pytest.mark.parametrize("step", ["write", "switch"])
+def test_a_stopped_merge_loses_nothing(spark, small_dir, scratch, monkeypatch, step):
+    obs = spark.read.parquet(f"{small_dir}/daily_obs.parquet")
+    first, second = obs.where("request_id % 2 = 0"), obs.where("request_id % 2 = 1")
+    table = daily.latest_table(spark, str(scratch / f"stopped-{step}"))
+    daily.upsert_latest(table, first)
+    before = spark_rows(daily.latest_values(table.read()))[1]
+    with monkeypatch.context() as patch:
+        if step == "switch":
+            patch.setattr(KeyedTable, "_switch", stopped)
+        else:
+            patch.setattr(daily, "_latest_reduce", lambda df: stopped())
+        with pytest.raises(KeyboardInterrupt):
+            daily.upsert_latest(table, second)
+    assert same_rows(spark_rows(daily.latest_values(table.read()))[1], before)
+    daily.upsert_latest(table, second)
+    expected = spark_rows(daily.daily_latest_merge(spark, small_dir, str(scratch / f"whole-{step}")))[1]
+    assert same_rows(spark_rows(daily.latest_values(table.read()))[1], expected)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_rollback_and_versions(spark, request, which, scratch):
+    data_dir = request.getfixturevalue(which)
+    path = str(scratch / f"rollback-{which}")
+    obs = spark.read.parquet(f"{data_dir}/daily_obs.parquet")
+    good = F.col("fetched_at") <= F.lit("2026-01-01").cast("timestamp_ntz")
+    values = lambda t, v=None: spark_rows(daily.latest_values(t.read(v)))[1]
+    fresh = lambda rows, name: (t := daily.latest_table(spark, f"{path}-{name}"), daily.upsert_latest(t, rows), values(t))[2]
+    only_good, everything = fresh(obs.where(good), "good"), fresh(obs, "all")
+
+    assert same_rows(spark_rows(daily.daily_table_rollback(spark, data_dir, path=path))[1], only_good)
+    table = daily.latest_table(spark, path)
+    daily.upsert_latest(table, obs.where(~good))
+    assert same_rows(values(table), everything)
+    version = table.version()
+    table.restore(1)
+    assert same_rows(values(table), only_good) and same_rows(values(table, version), everything)
+    # Files in use stay, and so do those of other writers.
+    assert daily.latest_table(spark, path).remove_unused() == []
+    assert len(table.remove_unused()) == 1
+    assert same_rows(values(table), only_good)

@@ -70,9 +70,9 @@ def test_daily_upsert_is_idempotent(spark, small_dir, scratch):
     obs = spark.read.parquet(f"{small_dir}/daily_obs.parquet")
     path = str(scratch / "idempotent-daily")
     jobs.upsert_daily(spark, path, obs)
-    first = spark_rows(spark.read.parquet(path))[1]
+    first = spark_rows(jobs.daily_table(spark, path).read())[1]
     jobs.upsert_daily(spark, path, obs)
-    assert same_rows(spark_rows(spark.read.parquet(path))[1], first)
+    assert same_rows(spark_rows(jobs.daily_table(spark, path).read())[1], first)
 
 
 def test_monthly_mean_restart(spark, small_dir, folders):
@@ -140,7 +140,7 @@ def test_bucket_layout_is_kept_per_table(spark, small_dir, scratch):
     jobs.upsert_daily(spark, path, obs.where("request_id % 2 = 0"), buckets=4)
     jobs.upsert_daily(spark, path, obs.where("request_id % 2 = 1"), buckets=9)  # ignored: layout is fixed
     assert table_buckets(spark, path) == 4
-    stored = spark.read.parquet(path)
+    stored = jobs.daily_table(spark, path).read()
     assert {r.bucket for r in stored.select("bucket").distinct().collect()} <= {0, 1, 2, 3}
     expected = rows_of(daily.merge_chunked_series(spark, small_dir), ["series_id", "date", "value"])
     assert same_rows(rows_of(stored, ["series_id", "date", "value"]), expected)
