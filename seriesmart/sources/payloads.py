@@ -25,9 +25,8 @@ PERIOD_MAP_SCHEMA = (
 )
 ENVELOPE_SCHEMA = "array<string>"
 ENVELOPE_META_SCHEMA = "struct<page:string,pages:string,per_page:string,total:string>"
-ENVELOPE_RECORDS_SCHEMA = (
-    "array<struct<indicator:struct<id:string,value:string>,"
-    "country:struct<id:string,value:string>,date:string,value:string>>"
+ENVELOPE_RECORD_SCHEMA = (
+    "struct<indicator:struct<id:string,value:string>,country:struct<id:string,value:string>,date:string,value:string>"
 )
 
 _ARRAY_START = r"^\s*\["
@@ -73,11 +72,28 @@ def envelope_parts(body: str | Column = "body") -> Column:
     return F.transform(_json_array(b, ENVELOPE_SCHEMA), lambda part, i: F.when((i != 1) | is_array, part))
 
 
+def _variant_record(item: Column) -> Column:
+    """A panel record with every field as text; fields that are missing, or sit in something
+    other than an object, are NULL."""
+    text = lambda path: F.try_variant_get(item, path, "string")
+    named = lambda part: F.struct(text(f"$.{part}.id").alias("id"), text(f"$.{part}.value").alias("value"))
+    return F.struct(
+        named("indicator").alias("indicator"), named("country").alias("country"),
+        text("$.date").alias("date"), text("$.value").alias("value"))
+
+
 def envelope_records(parts: str | Column = "parts") -> Column:
-    """Element 1 of an envelope, decoded as records; NULL unless it is an array."""
+    """Element 1 of an envelope, decoded as records; NULL unless it is an array.
+
+    Each item is decoded by itself, so one that isn't a record becomes a record of NULLs and
+    costs the others nothing. Variants refuse objects that name a key twice; such pages are
+    decoded from their text, where the last value counts.
+    """
     p = F.col(parts) if isinstance(parts, str) else parts
-    element = F.get(p, 1)
-    return F.when(element.rlike(_ARRAY_START), F.from_json(element, ENVELOPE_RECORDS_SCHEMA))
+    element = F.when(F.get(p, 1).rlike(_ARRAY_START), F.get(p, 1))
+    items = F.try_variant_get(F.try_parse_json(element), "$", "array<variant>")
+    texts = F.transform(F.from_json(element, "array<string>"), lambda x: F.from_json(x, ENVELOPE_RECORD_SCHEMA))
+    return F.coalesce(F.transform(items, _variant_record), texts)
 
 
 def envelope_meta(parts: str | Column = "parts") -> Column:

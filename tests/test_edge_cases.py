@@ -219,3 +219,20 @@ def test_catalog_codes_match_without_space_and_case(spark):
     assert got[10] == (11, 3) and got[11] == (11, 3) and got[12] == (11, 3)
     assert got[13] == (13, 2) and got[14] == (13, 2)
     assert got[15] == (15, 1)
+
+
+def test_odd_items_of_a_panel_page_cost_only_themselves(spark):
+    from seriesmart.plans.rates import classify_payloads
+
+    record = {"indicator": {"id": "I", "value": "x"}, "country": {"id": "C", "value": "Cland"}, "date": "2020", "value": 1.5}
+    twice = json.dumps([{}, [record]]).replace('"date": "2020"', '"date": "1990", "date": "2020"')
+    pages = {
+        1: [{}, [record, 5]], 2: [{}, [1, 2]], 3: [{}, [None, json.dumps(record), [record], record | {"country": "C"}, record]],
+        4: [{}, []], 5: [{}, {"0": record}], 6: [{}, json.dumps([record])],
+    }
+    payloads = payload_frame(spark, [(i, 7, "envelope", json.dumps(p), None) for i, p in pages.items()] + [(7, 7, "envelope", twice, None)])
+    got = {(r.payload_id, r.pos, r.country_id, r.year, r.value) for r in pl.decode_indicator_panel(payloads).collect()}
+    assert got == {(1, 0, "C", 2020, 1.5), (3, 3, None, 2020, 1.5), (3, 4, "C", 2020, 1.5), (7, 0, "C", 2020, 1.5)}
+    status = {r.payload_id: (r.status, r["items"], r.bad_items) for r in classify_payloads(payloads).collect()}
+    assert status == {1: ("ok", 2, 1), 2: ("ok", 2, 2), 3: ("ok", 5, 3), 4: ("ok", 0, 0), 5: ("wrong_shape", None, None),
+                      6: ("wrong_shape", None, None), 7: ("ok", 1, 0)}
