@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.parse import month_key
 from seriesmart.operators.joins import DEFAULT_BUCKETS, salted_join
-from seriesmart.operators.series import add_lags, add_rolling_corr
+from seriesmart.operators.series import add_lags, add_rolling_corr, pct_change
 
 PAIR_KEYS = ("target_id", "driver_id")
 MART_LAGS = (1, 3, 6, 12)
@@ -126,3 +126,21 @@ def comovement_report(mart: DataFrame, window: int = 24) -> DataFrame:
     """Per pair and month: both YoY changes and the rolling correlation of both MoM changes."""
     out = add_rolling_corr(mart, PAIR_KEYS, "mom", "driver_mom", window, f"corr{window}")
     return out.select(*PAIR_KEYS, "month", "yoy", "driver_yoy", f"corr{window}")
+
+
+def yearly_mart(mart: DataFrame, driver_country: DataFrame, country_values: DataFrame) -> DataFrame:
+    """Yearly means of level and driver per pair with their change on the calendar year before,
+    beside a yearly value of the driver's country.
+
+    driver_country: driver_id, country_id. country_values: country_id, year, tax_to_gdp, at most
+    one row for each country and year.
+    """
+    yearly = mart.groupBy(*PAIR_KEYS, F.year("month").alias("year")).agg(
+        F.avg("level").alias("level_avg"), F.avg("driver_avg").alias("driver_avg"))
+    by_year = Window.partitionBy(*PAIR_KEYS).orderBy("year").rangeBetween(-1, -1)
+    change = lambda c: pct_change(F.col(c), F.max(c).over(by_year))
+    rows = yearly.select(
+        *PAIR_KEYS, "year", "level_avg", change("level_avg").alias("level_change"),
+        "driver_avg", change("driver_avg").alias("driver_change"))
+    return rows.join(driver_country, "driver_id", "left").join(country_values, ["country_id", "year"], "left").select(
+        *PAIR_KEYS, "year", "level_avg", "level_change", "driver_avg", "driver_change", "country_id", "tax_to_gdp")

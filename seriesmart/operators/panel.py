@@ -104,3 +104,15 @@ def emerging_panel(
         F.broadcast(emerging), "country_id"
     )
     return rows.select("indicator_id", "country_id", "name", "region", "year", "value")
+
+
+def peer_comparison(panel: DataFrame) -> DataFrame:
+    """Each reported value among all of the same indicator and year: number of peers, rank from
+    the largest (equal values share one), the peers' median and the distance from it."""
+    peers = Window.partitionBy("indicator_id", "year")
+    return panel.where(F.col("value").isNotNull()).select(
+        "indicator_id", "country_id", F.col("year").cast("bigint").alias("year"), "name", "value",
+        F.count("value").over(peers).alias("peers"),
+        F.rank().over(peers.orderBy(F.desc("value"))).cast("bigint").alias("rank"),
+        F.median("value").over(peers).alias("median"),
+    ).withColumn("gap", F.col("value") - F.col("median"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.operators.joins import DEFAULT_BUCKETS, salted_join
 from seriesmart.operators.mart import PAIR_KEYS
-from seriesmart.operators.series import pearson
+from seriesmart.operators.series import add_lags, pct_change, pearson
 
 LAG_COLUMNS = ("driver_mom_lag1", "driver_mom_lag3", "driver_mom_lag6", "driver_mom_lag12")
 COEF_NAMES = ("b_lag1", "b_lag3", "b_lag6", "b_lag12")
@@ -98,8 +98,9 @@ def lag_regression(
     xs: Sequence[str] = LAG_COLUMNS,
     coef_names: Sequence[str] = COEF_NAMES,
     min_rows: int = 10,
+    keys: Sequence[str] = PAIR_KEYS,
 ) -> DataFrame:
-    """Least-squares fit of `y` on the lag columns plus an intercept, per pair.
+    """Least-squares fit of `y` on the lag columns plus an intercept, per pair (or other `keys`).
 
     Uses rows where y and every x are present. Coefficients and r2 are NULL when there
     are fewer than `min_rows` rows or the fit is not unique (a constant or collinear
@@ -108,17 +109,17 @@ def lag_regression(
     complete = mart.where(F.col(y).isNotNull())
     for x in xs:
         complete = complete.where(F.col(x).isNotNull())
-    moments = complete.groupBy(*PAIR_KEYS).agg(*_moment_aggs(y, xs))
+    moments = complete.groupBy(*keys).agg(*_moment_aggs(y, xs))
     schema = (
-        ", ".join(f"{k} bigint" for k in PAIR_KEYS)
+        ", ".join(f"{k} {mart.schema[k].dataType.simpleString()}" for k in keys)
         + ", n bigint, intercept double, "
         + ", ".join(f"{c} double" for c in coef_names)
         + ", r2 double"
     )
-    solved = moments.mapInPandas(_solve_batches(len(xs), min_rows, PAIR_KEYS, coef_names), schema)
+    solved = moments.mapInPandas(_solve_batches(len(xs), min_rows, keys, coef_names), schema)
     # numpy marks "no fit" with NaN; the table uses NULL.
     return solved.select(
-        *PAIR_KEYS, "n",
+        *keys, "n",
         *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) for c in ("intercept", *coef_names, "r2")],
     )
 
@@ -153,6 +154,59 @@ def lag_nowcast(mart: DataFrame, fit: DataFrame, lags: Sequence[int] = (1, 3, 6,
     )
 
 
+def known_monthly(daily: DataFrame, last: str) -> DataFrame:
+    """Monthly means of each series as they were known when each month began: series_id,
+    replay, month, avg, mom. `daily` has series_id, date, value and fetched_at, the time from
+    which the value is known; `last` is the last month to replay.
+
+    A month's values are summed up by the month from which they are known, so that every replay
+    adds up a few sums instead of merging daily records anew. Only months before `replay` and
+    values fetched by its first moment count.
+    """
+    begun = F.date_trunc("month", "fetched_at").cast("timestamp_ntz")
+    known = F.add_months(begun.cast("date"), F.when(F.col("fetched_at") > begun, 1).otherwise(0))
+    month = F.trunc("date", "month")
+    sums = daily.groupBy("series_id", month.alias("month"), F.greatest(known, F.add_months(month, 1)).alias("known")).agg(
+        F.sum("value").alias("total"), F.count("value").alias("days"))
+    parts = sums.where(F.col("known") <= F.lit(last).cast("date")).groupBy("series_id", "month").agg(
+        F.min("known").alias("first"), F.collect_list(F.struct("known", "total", "days")).alias("parts"))
+    replays = F.sequence("first", F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    add = lambda field: F.aggregate(
+        F.filter("parts", lambda p: p["known"] <= F.col("replay")), F.lit(0.0), lambda a, p: a + p[field])
+    means = parts.select("series_id", "month", "parts", F.explode(replays).alias("replay")).select(
+        "series_id", "replay", "month", (add("total") / add("days")).alias("avg"))
+    w = Window.partitionBy("series_id", "replay").orderBy("month")
+    return means.withColumn("mom", pct_change(F.col("avg"), F.lag("avg").over(w)))
+
+
+def nowcast_backtest(
+    pairs: DataFrame, target_rates: DataFrame, known: DataFrame, last: str, lags: Sequence[int] = (1, 3, 6, 12)
+) -> DataFrame:
+    """Every month's nowcast from what was known of the driver when it began, with the change
+    later observed: target_id, driver_id, month, n, predicted, actual, error.
+
+    known: driver changes as from `known_monthly`. The regression of each replay is fitted on the
+    months before it. Months without a unique fit or without all lagged changes give no row.
+    """
+    keys = (*PAIR_KEYS, "replay")
+    first = known.groupBy(F.col("series_id").alias("driver_id")).agg(F.min("replay").alias("first"))
+    target = target_rates.select(F.col("series_id").alias("target_id"), "month", "mom")
+    spine = salted_join(pairs.join(first, "driver_id"), target, ["target_id"], ["driver_id"])
+    rows = spine.where(F.col("month") <= F.lit(last).cast("date")).select(
+        *PAIR_KEYS, "month", "mom",
+        F.explode(F.sequence(F.greatest("month", "first"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("replay"))
+    changes = known.select(F.col("series_id").alias("driver_id"), "replay", "month", F.col("mom").alias("driver_mom"))
+    lagged = add_lags(rows.join(changes, ["driver_id", "replay", "month"], "left"), keys, "driver_mom", lags)
+    xs = [f"driver_mom_lag{n}" for n in lags]
+    fit = lag_regression(lagged.where("month < replay"), xs=xs, keys=keys)
+    predicted = F.col("intercept")
+    for x, coef in zip(xs, COEF_NAMES):
+        predicted = predicted + F.col(coef) * F.col(x)
+    return lagged.where("month = replay").join(fit, list(keys)).select(
+        *PAIR_KEYS, "month", "n", predicted.alias("predicted"), F.col("mom").alias("actual"),
+        (predicted - F.col("mom")).alias("error")).where(F.col("predicted").isNotNull())
+
+
 def pair_correlation(
     monthly: DataFrame, groups: DataFrame, min_months: int = 24, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:

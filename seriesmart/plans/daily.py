@@ -225,6 +225,12 @@ def check_month_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean daily values more than 20% away from the median of their neighbours, and what the
+    monthly mean is without them. The series themselves keep these values."""
+    return quality.neighbour_outliers(clean_daily(spark, data_dir))
+
+
 def daily_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Split landed records into typed accepted rows and a quarantine with reasons.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.sources.landed import Landing
-from seriesmart.sources.requests import request_windows
+from seriesmart.sources.requests import panel_requests, request_windows
 
 CURRENT_YEAR = 2025
 
@@ -25,6 +25,12 @@ def request_plan(spark: SparkSession, data_dir: str, current_year: int = CURRENT
     return request_windows(Landing(spark, data_dir).series_catalog, current_year, 10)
 
 
+def monthly_panel_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service request of every monthly and every yearly panel series in the catalogue."""
+    land = Landing(spark, data_dir)
+    return panel_requests(land.series_catalog, land.countries)
+
+
 def restart_pending(spark: SparkSession, data_dir: str, current_year: int = CURRENT_YEAR) -> DataFrame:
     """Planned windows without a successful fetch of exactly that window.
 

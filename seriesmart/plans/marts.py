@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmart.functions.parse import strip_ws
 from seriesmart.operators import mart as mart_ops
 from seriesmart.operators import stats
+from seriesmart.operators.clean import date_in_range
 from seriesmart.operators.series import daily_to_monthly as to_monthly
+from seriesmart.operators.series import merge_earliest_valid
 from seriesmart.plans.daily import clean_daily
+from seriesmart.plans.panel import snapshot_rows
 from seriesmart.plans.rates import index_rates, trailing_rates_from
 from seriesmart.sources.landed import Landing
 from seriesmart.sources.store import read_csv, write_csv
@@ -68,6 +72,25 @@ def target_mom_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.lag_nowcast(mart, stats.lag_regression(mart))
 
 
+def nowcast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month's nowcast replayed on what was known when the month began, with its error
+    against the change later observed."""
+    land = Landing(spark, data_dir)
+    last = f"{MART_WINDOW[1][:7]}-01"
+    daily = merge_earliest_valid(land.daily_obs, ("value", "fetched_at"), date_in_range("date", *MART_WINDOW))
+    return stats.nowcast_backtest(
+        pairs(spark, data_dir), index_rates(spark, data_dir), stats.known_monthly(daily, last), last)
+
+
+def yearly_mart(spark: SparkSession, data_dir: str, indicator: str = "GOV.TXR.PCT") -> DataFrame:
+    """The mart by calendar year, with the tax revenue share of each driver's country."""
+    tax = snapshot_rows(spark, data_dir).where(F.col("indicator_id") == indicator).select(
+        "country_id", "year", F.col("value").alias("tax_to_gdp"))
+    country = Landing(spark, data_dir).series_catalog.select(
+        F.col("series_id").alias("driver_id"), F.upper(strip_ws("country_id")).alias("country_id"))
+    return mart_ops.yearly_mart(feature_mart(spark, data_dir), country, tax)
+
+
 def driver_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of MoM for every two drivers of the same target over shared months."""
     monthly = to_monthly(clean_daily(spark, data_dir)).where(F.col("mom").isNotNull())

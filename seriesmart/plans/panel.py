@@ -54,6 +54,12 @@ def emerging_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sort_panel(rows)
 
 
+def emerging_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each emerging economy's rank and distance from the median among its peers, year by year."""
+    land = Landing(spark, data_dir)
+    return ops.peer_comparison(ops.emerging_panel(snapshot_rows(spark, data_dir), land.countries, *PANEL_YEARS))
+
+
 def panel_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Landed panel records that cleaning drops or NULLs, with the reason; stored as
     `panel_quarantine`."""

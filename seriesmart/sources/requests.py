@@ -14,12 +14,15 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.parse import year_end, year_start
 
 PARAM_FORMAT = "dd/MM/yyyy"
+#: Default addresses of the services for monthly series and yearly panels.
+MONTHLY_BASE = "https://monthly.example/series"
+PANEL_BASE = "https://panels.example/indicators"
 
 
 def request_windows(
@@ -83,6 +86,33 @@ def request_urls(windows: DataFrame, url_template: str) -> DataFrame:
     )
 
 
+def request_address(base: str, **params: Column) -> Column:
+    """`base` with percent-encoded query parameters; those that are NULL are left out."""
+    pairs = [F.concat(F.lit(f"{name}="), F.url_encode(value.cast("string"))) for name, value in params.items()]
+    return F.concat(F.lit(f"{base}?"), F.concat_ws("&", *pairs))
+
+
+def panel_requests(
+    catalog: DataFrame, countries: DataFrame, monthly_base: str = MONTHLY_BASE, panel_base: str = PANEL_BASE,
+    per_page: int = 20000,
+) -> DataFrame:
+    """One request for each monthly and each yearly panel series, with its parameters and `url`.
+
+    These series need no date windows: monthly ones come whole, and panels for every country at
+    once, page by page. `countries` is a reference table of bounded size.
+    """
+    ids = countries.agg(F.array_join(F.array_sort(F.collect_set("country_id")), ";")).first()[0]
+    monthly, only = F.col("shape") == "period_map", lambda where, value: F.when(where, F.lit(value))
+    rows = catalog.where(F.col("shape").isin("period_map", "envelope")).select(
+        "series_id", "shape", only(monthly, "all").alias("periods"), only(monthly, "N1[all]").alias("localities"),
+        only(~monthly, ids).alias("countries"), F.when(~monthly, F.col("code")).alias("indicator"),
+        only(~monthly, "json").alias("format"), only(~monthly, per_page).cast("int").alias("per_page"))
+    sent = {c: F.col(c) for c in ("periods", "localities", "countries", "indicator", "format", "per_page")}
+    url = F.when(monthly, request_address(monthly_base, series_id=F.col("series_id"), **sent)).otherwise(
+        request_address(panel_base, **sent))
+    return rows.withColumn("url", url)
+
+
 def fetch_payloads(
     requests: DataFrame,
     fetch: Callable[[str], str],
