@@ -49,12 +49,13 @@ class ChunkEncoder:
 
     def _learn(self, missing: set[str]) -> None:
         """Remember the ids of these chunks. A word and the comma or stop after it have their own
-        ids, so such a chunk is put together from the two."""
+        ids, so such a chunk is put together from the two. That needs a letter before the mark
+        once capitals are small: İ becomes i and an accent, which would join the mark."""
         known, older = self.known, self.older
         found = {c: older[c] for c in missing if c in older}
         known.update(found)
         missing -= found.keys()
-        marked = {c for c in missing if c[-1] in ",." and c[-2:-1].isalpha()}
+        marked = {c for c in missing if c[-1] in ",." and c[-2:-1].lower()[-1:].isalpha()}
         stems = {x for c in marked for x in (c[:-1], c[-1])}
         plain = [c for c in (missing - marked) | stems if c not in known]
         known.update(zip(plain, self.encode(plain), strict=True))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.llm.components import connected_components
-from seriesmart.llm.tables import stored
+from seriesmart.llm.tables import number_of, numbered, renamed, stored
 from seriesmart.llm.wordscan import LOWER, SPACE, Texts, hash_spans, mix, runs, sort_within, spans_of, text_slices
 
 SHINGLE = 5
@@ -331,6 +331,8 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Of rows that share id and text one stays; rows that share only the id are told apart by
     a 64-bit hash of the text.
     """
+    names, doc_id, text = docs.columns, number_of(docs, doc_id), number_of(docs, text)
+    docs = numbered(docs)
     key = F.struct(F.col(doc_id).isNull().alias("none"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
     keyed = docs.withColumn("_key", key)
     kept = stored(
@@ -341,4 +343,4 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     rows = keyed.join(kept.where(~copies), "_key", "left_semi")
     if not kept.where(copies).isEmpty():
         rows = rows.union(keyed.join(kept.where(copies), "_key", "left_semi").dropDuplicates(["_key"]))
-    return rows.drop("_key")
+    return rows.select(*renamed(names))

@@ -8,8 +8,10 @@ A line is a line with a non-space character together with the blank lines after
 is compared without surrounding white space, so removal leaves the rest of a text as it was.
 
 Defined results for odd input: null and empty texts, and texts of fewer than three lines,
-stay as they are; rows that repeat a document id share the removals of that id; other
-columns pass through.
+stay as they are. Rows that share id and text are one document, and all of them keep what it
+keeps; other rows of the same id are documents of their own, in an order that depends on their
+texts. Null ids come first. An empty table gives no rows, and other columns pass through,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmart.llm.tables import stored
+from seriesmart.llm.tables import number_of, numbered, renamed, stored
 
 WINDOW = 3
 # A line break before the next line that isn't blank.
@@ -28,11 +30,16 @@ def _lines(text: Column) -> Column:
     return F.split(text, BREAK, -1)
 
 
+def _document(doc_id: str, text: str) -> Column:
+    """What tells documents apart, and orders them."""
+    return F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
+
+
 def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Windows that stand earlier in the corpus too: (doc, start), start counted from 0."""
+    """Windows that stand earlier in the corpus too: (doc<id, hash>, start), start counted from 0."""
     hashes = F.transform(_lines(F.col(text)), lambda line: F.when(
         line.rlike(r"\S"), F.xxhash64(F.regexp_replace(line, r"^\s++|\s++$", ""))))
-    lines = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("doc"), hashes.alias("h"))
+    lines = docs.where(F.col(text).isNotNull()).select(_document(doc_id, text).alias("doc"), hashes.alias("h"))
     # The condition on the size stays inside the expression: as a filter it would be pushed
     # below the projection and hash every line twice.
     hashed = F.when(F.size("h") >= WINDOW, F.transform(
@@ -67,16 +74,18 @@ def covered_lines(windows: DataFrame) -> DataFrame:
 def drop_repeated_lines(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str = "lines_removed"
 ) -> DataFrame:
-    """`docs` without the lines that repeated windows cover, plus their number in `removed`."""
+    """`docs` without the lines that repeated windows cover, plus their number in `removed`, which
+    replaces a column of that name."""
+    names, doc_id, text = docs.columns, number_of(docs, doc_id), number_of(docs, text)
+    docs = numbered(docs)
     cuts = stored(covered_lines(repeated_windows(docs, doc_id, text)), "line-cuts")
     kept = F.filter(_lines(F.col(text)), lambda _, i: ~F.exists(
-        "_cuts", lambda c: (c["first"] <= i) & (i <= c["last"])))
-    count = F.aggregate("_cuts", F.lit(0), lambda a, c: a + c["last"] - c["first"] + 1)
-    has = F.col("_cuts").isNotNull()
-    cuts = cuts.select(F.col("doc").alias("_doc"), F.col("cuts").alias("_cuts"))
+        "cuts", lambda c: (c["first"] <= i) & (i <= c["last"])))
+    count = F.aggregate("cuts", F.lit(0), lambda a, c: a + c["last"] - c["first"] + 1)
+    has = F.col("cuts").isNotNull()
     return (
-        docs.join(cuts, F.col(doc_id) == F.col("_doc"), "left")
-        .withColumn(removed, F.when(has, count).otherwise(F.lit(0)))
+        docs.join(cuts, _document(doc_id, text) == F.col("doc"), "left")
+        .withColumn("removed", F.when(has, count).otherwise(F.lit(0)))
         .withColumn(text, F.when(has, F.array_join(kept, "\n")).otherwise(F.col(text)))
-        .select(*(F.col(f"`{c}`") for c in docs.columns), removed)
+        .select(*renamed(names, removed), F.col("removed").alias(removed))
     )

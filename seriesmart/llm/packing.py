@@ -10,7 +10,7 @@ Each task packs its own part of the table in bounded buffers, with no shuffle of
 
 from __future__ import annotations
 
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Iterator
 from zlib import crc32
 
@@ -32,22 +32,25 @@ STEP_TOKENS = 64 * 4096
 
 
 class Packer:
-    """Packs (row, start, ids) remainders; `pieces` holds (row, start, ids, window, offset, length)."""
+    """Packs (row, start, ids) remainders; `pieces` holds (row, start, ids, window, offset, length,
+    place), the window's number among all and among those of its length."""
 
     def __init__(self, lengths: tuple[int, ...] = LENGTHS):
         self.lengths = lengths
         self.waiting: dict[int, deque] = {n: deque() for n in lengths}
         self.tokens = 0
         self.windows = 0
+        self.places: Counter[int] = Counter()
         self.pieces: list[tuple] = []
 
     def _window(self, parts: list[tuple], length: int) -> None:
         offset = 0
         for row, start, ids in parts:
-            self.pieces.append((row, start, ids, self.windows, offset, length))
+            self.pieces.append((row, start, ids, self.windows, offset, length, self.places[length]))
             offset += len(ids)
         self.tokens -= offset
         self.windows += 1
+        self.places[length] += 1
 
     def _route(self, row: object, start: int, ids: np.ndarray) -> None:
         self.waiting[min(n for n in self.lengths if n >= len(ids))].append((row, start, ids))
@@ -93,8 +96,8 @@ class Packer:
 def _packed(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def table(packer: Packer, kind: pa.DataType, name: str, task: int) -> pa.RecordBatch:
         pieces, packer.pieces = packer.pieces, []
-        numbers = [[start, len(ids), crc32(ids), total, (task << 32) + window, offset, length, window]
-                   for (_, total), start, ids, window, offset, length in pieces]
+        numbers = [[start, len(ids), crc32(ids), total, (task << 32) + window, offset, length, place]
+                   for (_, total), start, ids, window, offset, length, place in pieces]
         columns = np.array(numbers, np.int64).reshape(-1, 8).T
         return pa.RecordBatch.from_arrays(
             [pa.array([row for (row, _), *_ in pieces], kind), *map(pa.array, columns)],
@@ -140,13 +143,12 @@ def pack_documents(
             _packed(tokenizer, end_id), f"`{doc_id}` {kind}" + "".join(f", {n} long" for n in names)),
         "packed-pieces",
     )
-    # Steps: number the windows of each length over all tasks by prefix sums over the tasks.
-    windows = pieces.where("offset = 0").select("window", "place", "sequence_id", F.shiftright("sequence_id", 32).alias("task"))
+    # Steps: a window's number among those of its length is its place in its task, after all
+    # windows of earlier tasks. There is one row of prefix sums for each length and task.
+    task = F.shiftright("sequence_id", 32)
     before = Window.partitionBy("window").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    tasks = windows.groupBy("window", "task").agg(F.count("*").alias("n"))
+    tasks = pieces.groupBy("window", task.alias("task")).agg((F.max("place") + 1).alias("n"))
     tasks = tasks.select("window", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    own = Window.partitionBy("window", "task").orderBy("place")
-    numbered = windows.withColumn("nth", F.row_number().over(own) - 1).join(tasks, ["window", "task"]).select(
-        "sequence_id", F.floor((F.col("earlier") + F.col("nth")) * F.col("window") / STEP_TOKENS).alias("step"))
-    return pieces.join(numbered, "sequence_id").select(
-        doc_id, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "window", "step")
+    step = F.floor((F.col("earlier") + F.col("place")) * F.col("window") / STEP_TOKENS)
+    return pieces.withColumn("task", task).join(tasks, ["window", "task"]).select(
+        doc_id, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "window", step.alias("step"))

@@ -19,9 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmart.llm.tables import number_of, numbered, renamed
+
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.6
 CONTEXT_SCORE = 0.4
+AGAINST_SCORE = -0.2
 #: What stands between the numbers of a list: no letters, but for a word such as "and".
 LIST_GAP = r"(?i)^\P{L}*+(?:(?:and|or|und|oder|y|o|et|ou)\b\P{L}*+)?\z"
 #: Characters of an account number without spaces, by the country codes that prescribe them.
@@ -88,13 +91,18 @@ def phone_valid(hit: Column) -> Column:
     return F.length(_digits(hit)).between(9, 15)
 
 
+#: Words that name other numbers of the same form.
+_GOODS = r"(?i)\b(?:isbn|serial|part n(?:o|umber))\b"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data: how it is proposed, confirmed and scored.
 
     `needs` is a substring or character class without which no match is possible.
     `context` lists words that raise the score when they stand shortly before a span, or
-    before the list of such spans that it belongs to.
+    before the list of such spans that it belongs to; `against` lists words that lower it when
+    they stand shortly before. Spans that score less than MIN_SCORE are left out.
     `part` gives the part of a match that is the span, or null.
     `step` is set where matches can overlap: the pattern's first group, looked ahead at, is
     the match, and the search goes on after its first `step` characters.
@@ -106,6 +114,7 @@ class Kind:
     score: float
     valid: Callable[[Column], Column] | None = None
     context: str | None = None
+    against: str | None = None
     part: Callable[[Column], Column] | None = None
     step: int | None = None
 
@@ -134,11 +143,16 @@ CONTEXT_KINDS = (
     ),
     Kind(
         "local_phone", r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", "[0-9]{4}", 0.3,
-        context=r"(?i)\b(?:phone|tel|call|mobile|fax|telefon|teléfono|téléphone)\b",
+        context=r"(?i)\b(?:phone|tel|call|mobile|fax|telefon|teléfono|téléphone)\b", against=_GOODS,
     ),
     Kind(
         "national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]{4}", 0.3,
-        context=r"(?i)\b(?:ssn|social security|national id|tax id)\b",
+        context=r"(?i)\b(?:ssn|social security|national id|tax id)\b", against=_GOODS,
+    ),
+    Kind(
+        "credential", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+", "(?i)token|secret|passw|key", 0.3,
+        context=r"(?i)(?:token|secret|passw(?:or)?d|(?:api|access|private)[ _-]?key)\b",
+        against=r"(?i)\b(?:commit|checksum|sha-?[0-9]*|md5|version)\b",
     ),
 )
 
@@ -161,8 +175,8 @@ def _running(values: Column, join: Callable[[Column, Column], Column] = operator
         F.concat(a["sums"], F.transform(b["sums"], lambda s: join(s, a["total"]))).alias("sums")))["sums"]
 
 
-def _near_words(kind: Kind, hits: Column, gaps: Column) -> Column:
-    """array<boolean>: whether a context word stands in the CONTEXT_CHARS before each match.
+def _near_words(words: str, hits: Column, gaps: Column) -> Column:
+    """array<boolean>: whether one of the words stands in the CONTEXT_CHARS before each match.
 
     The text before a match is put together from the matches and gaps before it, as cutting it
     from the whole text would read that text once per match. Matches of these kinds have 11
@@ -172,7 +186,7 @@ def _near_words(kind: Kind, hits: Column, gaps: Column) -> Column:
         pieces = [F.right(F.get(gaps, i - 3), F.lit(CONTEXT_CHARS))]
         for back in (3, 2, 1):
             pieces += [F.get(hits, i - back), F.right(F.get(gaps, i - back + 1), F.lit(CONTEXT_CHARS))]
-        return F.right(F.concat_ws("", *pieces), F.lit(CONTEXT_CHARS)).rlike(kind.context)
+        return F.right(F.concat_ws("", *pieces), F.lit(CONTEXT_CHARS)).rlike(words)
 
     return F.transform(hits, lambda h, i: near(i))
 
@@ -186,8 +200,10 @@ def _list_heads(hits: Column, gaps: Column) -> Column:
         hits, lambda h, i: F.when(goes_on(F.get(gaps, i)), 0).otherwise(i).cast("long")), F.greatest)
 
 
-def _spans(kind: Kind, order: int, hits: Column, sums: Column, near: Column, heads: Column) -> Column:
-    """array<struct<start,rank,end,kind,score>> of the hits that pass the kind's check."""
+def _spans(
+    kind: Kind, order: int, hits: Column, sums: Column, near: Column, heads: Column, against: Column
+) -> Column:
+    """array<struct<start,rank,end,kind,score>> of the hits that pass the kind's check and score enough."""
     def span(i: Column) -> Column:
         hit, end = F.get(hits, i), F.get(sums, i)
         start = end - kind.passed(hit)
@@ -196,9 +212,10 @@ def _spans(kind: Kind, order: int, hits: Column, sums: Column, near: Column, hea
             end = start + F.length(kind.part(hit))
             valid = valid & end.isNotNull()
         if kind.context:
-            # Used twice, or the optimizer would move the work of both arrays in here, once per match.
             named = F.get(near, i) | F.get(near, F.get(heads, i).cast("int"))
-            score, valid = score + F.when(named, CONTEXT_SCORE).otherwise(0.0), valid & named
+            score = score + F.when(named, CONTEXT_SCORE).otherwise(0.0) + F.when(F.get(against, i), AGAINST_SCORE).otherwise(0.0)
+            # Used twice, or the optimizer would move the work of these arrays in here, once per match.
+            valid = valid & (score >= MIN_SCORE)
         return F.struct(
             start.alias("start"), F.lit(order).alias("rank"), end.alias("end"),
             F.lit(kind.name).alias("kind"), score.alias("score"),
@@ -213,11 +230,13 @@ def _spans(kind: Kind, order: int, hits: Column, sums: Column, near: Column, hea
 def find_pii(docs: DataFrame, text: str = "text", plain: str = "pii_plain", spans: str = "pii_spans") -> DataFrame:
     """Add two columns of spans, array<struct<start,rank,end,kind,score,valid>> sorted by
     start, then kind: `plain` holds those of PLAIN_KINDS, `spans` also those found by
-    mod 97 or context words, where they don't overlap a plain one.
+    mod 97 or context words, where they don't overlap a plain one. They replace columns of
+    these names.
     """
-    kept = [F.col(f"`{c}`") for c in docs.columns]
+    names, body = docs.columns, F.coalesce(F.col(number_of(docs, text)), F.lit(""))
+    docs = numbered(docs)
+    kept = docs.columns
     kinds = PLAIN_KINDS + CONTEXT_KINDS
-    body = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast("array<string>")
     # One projection per step: each array is computed once and read by the next step.
     step = docs.select(*kept, *(
@@ -237,19 +256,21 @@ def find_pii(docs: DataFrame, text: str = "text", plain: str = "pii_plain", span
     named = [k for k in kinds if k.context]
     step = step.select(
         "*", *(reached(k).alias(f"_ends_{k.name}") for k in kinds),
-        *(_near_words(k, hits[k.name], gaps[k.name]).alias(f"_near_{k.name}") for k in named),
+        *(_near_words(k.context, hits[k.name], gaps[k.name]).alias(f"_near_{k.name}") for k in named),
+        *(_near_words(k.against, hits[k.name], gaps[k.name]).alias(f"_against_{k.name}") for k in named),
         *(_list_heads(hits[k.name], gaps[k.name]).alias(f"_heads_{k.name}") for k in named))
     step = step.select(*kept, *(
-        _spans(k, i, hits[k.name], *(F.col(f"_{part}_{k.name}") for part in ("ends", "near", "heads"))).alias(
+        _spans(k, i, hits[k.name], *(F.col(f"_{part}_{k.name}") for part in ("ends", "near", "heads", "against"))).alias(
             f"_spans_{k.name}") for i, k in enumerate(kinds)))
     step = step.select(
         *kept,
-        F.array_sort(F.concat(*(F.col(f"_spans_{k.name}") for k in PLAIN_KINDS))).alias(plain),
+        F.array_sort(F.concat(*(F.col(f"_spans_{k.name}") for k in PLAIN_KINDS))).alias("_plain"),
         F.concat(*(F.col(f"_spans_{k.name}") for k in CONTEXT_KINDS)).alias("_more"),
     )
     clear = F.filter("_more", lambda m: ~F.exists(
-        plain, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
-    return step.select(*kept, plain, F.array_sort(F.concat(F.col(plain), clear)).alias(spans))
+        "_plain", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
+    return step.select(
+        *renamed(names, plain, spans), F.col("_plain").alias(plain), F.array_sort(F.concat("_plain", clear)).alias(spans))
 
 
 def span_text(spans: str) -> Column:
@@ -262,9 +283,11 @@ def mask_pii(docs: DataFrame, text: str = "text") -> DataFrame:
     """`docs` with every span replaced by its kind in angle brackets, such as `<email>`.
 
     Overlapping spans are masked together under the kind of the first. Texts without
-    personal data, null ones included, stay as they are.
+    personal data, null ones included, stay as they are. A filter on the masked text masks
+    every text twice, so store the result before filtering it.
     """
-    found = find_pii(docs, text, "_pii_plain", "_pii_spans")
+    names, text = docs.columns, number_of(docs, text)
+    found = find_pii(numbered(docs), text, "_pii_plain", "_pii_spans")
     start = F.array().cast("array<struct<start:bigint,end:bigint,kind:string>>")
 
     def merge(merged: Column, s: Column) -> Column:
@@ -285,4 +308,4 @@ def mask_pii(docs: DataFrame, text: str = "text") -> DataFrame:
 
     tail = F.substring(F.col(text), F.element_at(cuts, -1)["end"] + 1, F.length(text))
     masked = F.when(cuts.isNotNull(), F.concat(F.array_join(F.transform(cuts, piece), ""), tail)).otherwise(F.col(text))
-    return merged.withColumn(text, masked).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return merged.withColumn(text, masked).select(*renamed(names))

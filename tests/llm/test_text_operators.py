@@ -234,3 +234,38 @@ def test_words_match_their_definition():
         starts, ends, doc = spans_of(part, ~SPACE[part.data])
         found += [(int(part.rows[d]), part.data[a:b].tobytes().decode()) for a, b, d in zip(starts, ends, doc)]
     assert found == [(i, w) for i, t in enumerate(texts) for w in WORD.findall(t or "")]
+
+
+def test_pii_scores_decide(spark):
+    # Made-up credentials and numbers.
+    key = "9f3b2c7d1e8a4b6c5d0f"
+    texts = {f'token = "{key}"': ["credential"], f"API_KEY: {key}, see": ["credential"], f"commit {key}": [], f"id {key}": [],
+             f"token for commit {key}": [], "a token of appreciation_without_digits": [], "secret mail a@b.co": ["email"],
+             "phone 555-123-4567": ["local_phone"], "phone part number 555-123-4567": []}
+    found = pii.find_pii(rows(spark, enumerate(texts))).select("doc_id", "pii_spans").collect()
+    assert [[s["kind"] for s in r["pii_spans"]] for r in sorted(found)] == list(texts.values())
+    masked = pii.mask_pii(rows(spark, enumerate(texts))).orderBy("doc_id").first()
+    assert masked["text"] == 'token = "<credential>"'
+
+
+def test_repeated_ids_cost_no_lines(spark):
+    shared = "\n".join(f"shared line {i}" for i in range(4))
+    texts = [(1, shared), (2, shared + "\nown"), (2, "only\nhere\nin two"), (2, "only\nhere\nin two"), (None, "no\nid\nat all"), (3, None)]
+    got = line_dedup.drop_repeated_lines(rows(spark, texts)).select("doc_id", "text", "lines_removed").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        (1, shared, 0), (2, "own", 4), *[(2, "only\nhere\nin two", 0)] * 2, (None, "no\nid\nat all", 0), (3, None, 0)], key=str)
+
+
+def test_clashing_names_pass_through(spark):
+    extra = ["_cuts", "cuts", "doc", "_key", "lines_removed", "pii_spans", "_pii_spans", "c0", "removed", "a.b", "text "]
+    text = "mail a@b.co\n" + "\n".join(words(60))
+    docs = spark.createDataFrame(
+        [(i, t, *extra) for i, t in ((1, text), (2, "x\n" + text))], f"doc_id long, text string, {', '.join(f'`{c}` string' for c in extra)}")
+    for result, new in (
+        (pii.mask_pii(docs), []), (jaccard_join.drop_near_duplicates(docs), []),
+        (pii.find_pii(docs), ["pii_plain", "pii_spans"]), (line_dedup.drop_repeated_lines(docs), ["lines_removed"]),
+    ):
+        kept = [c for c in docs.columns if c not in new]
+        assert result.columns == kept + new
+        found = result.collect()
+        assert found and all(list(r[2:len(kept)]) == [c for c in extra if c not in new] for r in found)

@@ -41,6 +41,17 @@ def test_chunks_change_no_id(spark, small_dir, name, spaces):
         assert encoder(texts) == [x.tobytes() for x in plain_ids(name, texts)]
 
 
+@pytest.mark.parametrize("name, spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_marks_after_odd_letters(name, spaces):
+    """Every kind of character with a comma or a stop after it, between others at random."""
+    draw = np.random.default_rng(6)
+    odd = [chr(c) for c in [*range(32, 0x500), *range(0x1E00, 0x2070), *range(0x2C60, 0x2C80), *range(0xA720, 0xA7D0), 0x1F600]]
+    pick = lambda: "".join(draw.choice(odd, draw.integers(1, 4)))
+    texts = [f"{pick()}{c}{mark} {pick()}{c}{mark}{draw.choice(odd)}" for c in [*odd, *"İİΣ"] for mark in ",."]
+    encoder = tokenizer_encoder(path(name), "<u4", spaces)
+    assert encoder(texts) == [x.tobytes() for x in plain_ids(name, texts)]
+
+
 def test_transducer_matches_the_library(spark, small_dir):
     import tiktoken
 
