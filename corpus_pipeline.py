@@ -2,12 +2,16 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is written as
 Parquet and read again as the next stage's documents. All but the last return the columns
-of `documents`.
+of `documents`, others that a table may have included.
+
+Defined results for odd input: an empty table stays empty; null and empty texts fail the
+quality rules; rows that repeat id and text are reduced to one among the near duplicates.
 """
 
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +32,9 @@ def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages seen earlier; those of which nothing is left go."""
-    kept = line_dedup.drop_repeated_lines(docs, removed="_removed")
-    return _with_lengths(kept.where("_removed = 0 or length(trim(text)) > 0").drop("_removed"))
+    removed = f"removed_{uuid4().hex}"  # can't be a column of `docs`
+    kept = line_dedup.drop_repeated_lines(docs, removed=removed)
+    return _with_lengths(kept.where(f"{removed} = 0 or length(trim(text)) > 0").drop(removed))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
