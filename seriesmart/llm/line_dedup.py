@@ -48,14 +48,14 @@ def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     ))
     windows = lines.select("doc", F.posexplode(hashed).alias("start", "window")).where(F.col("window").isNotNull())
     place = F.struct("doc", "start")
-    # One row per repeated window; written out, so that the join below reads plain scans and
-    # a window that very many documents share is split over tasks.
+    # One short row per repeated window, with a hash of its first place; written out, so that the
+    # join below reads plain scans and a window that very many documents share is split over tasks.
     firsts = stored(
         windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        .where("n > 1").select("window", "first"),
+        .where("n > 1").select("window", F.xxhash64("first").alias("first")),
         "line-windows",
     )
-    return windows.join(firsts, "window").where(place != F.col("first")).select("doc", "start")
+    return windows.join(firsts, "window").where(F.xxhash64(place) != F.col("first")).select("doc", "start")
 
 
 def covered_lines(windows: DataFrame) -> DataFrame:
@@ -78,14 +78,21 @@ def drop_repeated_lines(
     replaces a column of that name."""
     names, doc_id, text = docs.columns, number_of(docs, doc_id), number_of(docs, text)
     docs = numbered(docs)
-    cuts = stored(covered_lines(repeated_windows(docs, doc_id, text)), "line-cuts")
+    # Most ids are unique, and then say enough: without the hashes the table of cuts stays small.
+    ids = docs.where(F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("id")).agg((F.count("*") == 1).alias("unique"))
+    found = covered_lines(repeated_windows(docs, doc_id, text)).withColumn("id", F.col("doc.id"))
+    found = stored(found.join(ids, "id", "left").select(
+        "id", F.when(~F.coalesce("unique", F.lit(False)), F.col("doc.hash")).alias("hash"), "cuts"), "line-cuts")
+    docs = docs.join(found.where("hash is null").select("id", "cuts"), F.col(doc_id) == F.col("id"), "left").drop("id")
+    others = found.where("hash is not null").select(F.struct("id", "hash").alias("doc"), F.col("cuts").alias("own"))
+    if not others.isEmpty():
+        docs = docs.join(others, _document(doc_id, text) == F.col("doc"), "left").withColumn("cuts", F.coalesce("cuts", "own"))
     kept = F.filter(_lines(F.col(text)), lambda _, i: ~F.exists(
         "cuts", lambda c: (c["first"] <= i) & (i <= c["last"])))
     count = F.aggregate("cuts", F.lit(0), lambda a, c: a + c["last"] - c["first"] + 1)
     has = F.col("cuts").isNotNull()
     return (
-        docs.join(cuts, _document(doc_id, text) == F.col("doc"), "left")
-        .withColumn("removed", F.when(has, count).otherwise(F.lit(0)))
+        docs.withColumn("removed", F.when(has, count).otherwise(F.lit(0)))
         .withColumn(text, F.when(has, F.array_join(kept, "\n")).otherwise(F.col(text)))
         .select(*renamed(names, removed), F.col("removed").alias(removed))
     )
