@@ -85,9 +85,9 @@ def _plain(text: str) -> bool:
 
 
 @cache
-def tokenizer_encoder(path: str, dtype: str, spaces_matter: bool) -> ChunkEncoder:
+def tokenizer_encoder(path: str, dtype: str, spaces_matter: bool, most: int = MOST_CHUNKS) -> ChunkEncoder:
     """A worker's encoder for a tokenizer file, kept for all its tasks. Strings that look like
-    special tokens are ordinary text."""
+    special tokens are ordinary text. `most` limits the chunks it remembers."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread for each task
     from tokenizers import Tokenizer
 
@@ -114,4 +114,4 @@ def tokenizer_encoder(path: str, dtype: str, spaces_matter: bool) -> ChunkEncode
         found.update(zip(rest, ids(rest), strict=True))
         return [found[t] for t in texts]
 
-    return ChunkEncoder(encode, spaces_matter)
+    return ChunkEncoder(encode, spaces_matter, most)

@@ -27,6 +27,8 @@ from seriesmart.llm.tables import stored
 LENGTHS = (4096, 2048, 1024, 512, 256)
 #: Ids that wait in a task before it packs.
 BUFFER_TOKENS = 2_000_000
+#: Chunks of text in each half of a worker's memory: about 150 MB in all.
+MOST_CHUNKS = 250_000
 #: Ids in one training step.
 STEP_TOKENS = 64 * 4096
 
@@ -104,7 +106,8 @@ def _packed(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]],
             [name, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "window", "place"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer_encoder(tokenizer, "<u4", False)
+        pa.default_memory_pool().release_unused()  # what earlier jobs left in this worker
+        encoder = tokenizer_encoder(tokenizer, "<u4", False, MOST_CHUNKS)
         packer, task, end = Packer(), TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
         field = None
         for batch in batches:
