@@ -21,14 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.llm.bpe_transducer import text_blocks
-from seriesmart.llm.chunks import tokenizer_encoder
+from seriesmart.llm.chunks import MOST_CHUNKS, tokenizer_encoder
 from seriesmart.llm.tables import stored
 
 LENGTHS = (4096, 2048, 1024, 512, 256)
 #: Ids that wait in a task before it packs.
 BUFFER_TOKENS = 2_000_000
-#: Chunks of text in each half of a worker's memory: about 150 MB in all.
-MOST_CHUNKS = 250_000
 #: Ids in one training step.
 STEP_TOKENS = 64 * 4096
 
@@ -95,7 +93,7 @@ class Packer:
             self._window(self._fill(length), length)
 
 
-def _packed(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _packed(tokenizer: str, end_id: int, most_chunks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def table(packer: Packer, kind: pa.DataType, name: str, task: int) -> pa.RecordBatch:
         pieces, packer.pieces = packer.pieces, []
         numbers = [[start, len(ids), crc32(ids), total, (task << 32) + window, offset, length, place]
@@ -107,7 +105,7 @@ def _packed(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]],
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()  # what earlier jobs left in this worker
-        encoder = tokenizer_encoder(tokenizer, "<u4", False, MOST_CHUNKS)
+        encoder = tokenizer_encoder(tokenizer, "<u4", False, most_chunks)
         packer, task, end = Packer(), TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
         field = None
         for batch in batches:
@@ -128,14 +126,15 @@ def _packed(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]],
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text", most_chunks: int = MOST_CHUNKS
 ) -> DataFrame:
     """One row for each piece of a document: `doc_id`, start (ids of the document before it),
     length, ids_crc32, doc_tokens, sequence_id, offset in that sequence, window (the sequence's
     length) and step (its training step among windows of that length).
 
     `tokenizer` is the path of a tokenizer file that every executor has; each document ends
-    with `end_id`. Every id lies in exactly one piece. Defined results for odd input: a null
+    with `end_id`. Workers remember the ids of up to twice `most_chunks` chunks of text; fewer take
+    less memory and more time. Every id lies in exactly one piece. Defined results for odd input: a null
     text counts as empty and is packed as its end id; repeated rows are packed one by one; an
     empty table gives no rows.
     """
@@ -143,7 +142,7 @@ def pack_documents(
     names = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "window", "place")
     pieces = stored(
         docs.select(doc_id, text).mapInArrow(
-            _packed(tokenizer, end_id), f"`{doc_id}` {kind}" + "".join(f", {n} long" for n in names)),
+            _packed(tokenizer, end_id, most_chunks), f"`{doc_id}` {kind}" + "".join(f", {n} long" for n in names)),
         "packed-pieces",
     )
     # Steps: a window's number among those of its length is its place in its task, after all
