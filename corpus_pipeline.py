@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is written as
 Parquet and read again as the next stage's documents. All but the last return the columns
-of `documents`, others that a table may have included.
+of `documents`, including any others that the table may have.
 
 Defined results for odd input: an empty table stays empty; null and empty texts fail the
 quality rules; rows that repeat id and text are reduced to one among the near duplicates.
@@ -48,8 +48,10 @@ def masked_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def packed_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of all documents in windows of up to 4096 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    """The pieces of all documents in windows of up to 4096 tokens. Its workers share the executors'
+    memory with what earlier stages left there, so they remember less."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(docs, tokenizer, end_id=2, most_chunks=250_000)
 
 
 STAGES = [
