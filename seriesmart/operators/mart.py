@@ -88,6 +88,27 @@ def feature_mart(
     )
 
 
+def response_reach(pairs: DataFrame, target_rates: DataFrame, driver_monthly: DataFrame, sources: DataFrame) -> DataFrame:
+    """How many mart rows rest on each response: series_id, request_id, mart_rows.
+
+    `sources` has the series_id, month and request_id of the daily values. A mart row rests on the
+    months behind each of its driver columns: its own, those that the changes look back to, and the
+    same for the lagged changes.
+    """
+    w = Window.partitionBy("series_id").orderBy("month")
+    behind = lambda change, n: F.when(F.col(change).isNotNull(), F.array("month", F.lag("month", n).over(w)))
+    monthly = driver_monthly.select(
+        "series_id", "month", F.array("month").alias("own"), behind("mom", 1).alias("mom_months"), behind("yoy", 12).alias("yoy_months"))
+    joined = join_driver(pairs, target_rates, monthly, {}, {c: c for c in ("own", "mom_months", "yoy_months")})
+    lagged = add_lags(joined, PAIR_KEYS, "mom_months", MART_LAGS)
+    parts = ["own", "mom_months", "yoy_months", *[f"mom_months_lag{n}" for n in MART_LAGS]]
+    rests_on = lagged.select(
+        "target_id", F.col("driver_id").alias("series_id"), F.col("month").alias("mart_month"),
+        F.explode(F.array_distinct(F.flatten(F.array_compact(F.array(*parts))))).alias("month"))
+    rows = rests_on.join(sources.distinct(), ["series_id", "month"]).select("target_id", "series_id", "request_id", "mart_month").distinct()
+    return rows.groupBy("series_id", "request_id").agg(F.count(F.lit(1)).alias("mart_rows"))
+
+
 def month_key_mart(pairs: DataFrame, target_rates: DataFrame, driver_monthly: DataFrame) -> DataFrame:
     """Flat mart without lags, joined on the `yyyy-MM` month key.
 

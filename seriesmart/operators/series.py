@@ -237,6 +237,16 @@ def daily_to_monthly(
     return add_changes(monthly, keys, "avg")
 
 
+def fill_month_gaps(monthly: DataFrame, keys: Sequence[str] = ("series_id",), time: str = "month") -> DataFrame:
+    """Add a row for every calendar month missing between a series' first and last one, with all
+    other columns NULL. Each row stands for itself and the gap that follows it."""
+    following = F.add_months(F.lead(time).over(_series_window(keys, time)), -1)
+    months = F.sequence(time, F.coalesce(following, F.col(time)), F.expr("INTERVAL 1 MONTH"))
+    rows = monthly.withColumn("_months", months).select("*", F.posexplode("_months").alias("_step", "_month"))
+    others = [c for c in monthly.columns if c not in (*keys, time)]
+    return rows.select(*keys, F.col("_month").alias(time), *[F.when(F.col("_step") == 0, F.col(c)).alias(c) for c in others])
+
+
 def month_gaps(
     monthly: DataFrame, keys: Sequence[str] = ("series_id",), time: str = "month"
 ) -> DataFrame:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmart.operators.joins import DEFAULT_BUCKETS, salted_join
+from seriesmart.operators.joins import salted_join
 from seriesmart.operators.mart import PAIR_KEYS
 from seriesmart.operators.series import add_lags, pct_change, pearson
 
@@ -207,25 +207,74 @@ def nowcast_backtest(
         (predicted - F.col("mom")).alias("error")).where(F.col("predicted").isNotNull())
 
 
-def pair_correlation(
-    monthly: DataFrame, groups: DataFrame, min_months: int = 24, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def pair_correlation(monthly: DataFrame, groups: DataFrame, min_months: int = 24, block: int = 64) -> DataFrame:
     """Correlation of MoM for every two series sharing a group (target), over the
     calendar months both cover, for pairs with at least `min_months` such months.
 
-    monthly: series_id, month, mom (non-NULL). groups: series_id, target_id. The
-    self-join is an equi-join on (target, month), so only series that share a month meet;
-    its output is the set of pairs the result needs, no more. A target holding a large
-    share of all drivers would put its quadratic pair work for a month in one task, so the
-    join is salted by the first driver and spread over `buckets` tasks per month.
+    monthly: series_id, month, mom (non-NULL), one row per series and month. groups: series_id,
+    target_id. Each series becomes one row with an array of its changes, and the series of a target
+    are dealt into blocks of about `block`. One task compares two blocks with each other, so a target
+    that holds most series spreads over many tasks. All months of a pair meet in that task: what is
+    shuffled is a row for each series and block, then one for each pair, but none for each month.
     """
-    dm = monthly.join(groups, "series_id").select("target_id", "series_id", "month", "mom")
-    a = dm.select("target_id", "month", F.col("series_id").alias("driver_a"), F.col("mom").alias("xa"))
-    b = dm.select("target_id", "month", F.col("series_id").alias("driver_b"), F.col("mom").alias("xb"))
-    pairs = salted_join(a, b, ["target_id", "month"], ["driver_a"], buckets).where(
-        F.col("driver_a") < F.col("driver_b")
-    )
-    agg = pairs.groupBy("target_id", "driver_a", "driver_b").agg(
-        F.count(F.lit(1)).alias("n"), pearson(F.col("xa"), F.col("xb")).alias("corr")
-    )
-    return agg.where(F.col("n") >= min_months)
+    month = F.year("month") * 12 + F.month("month")
+    series = monthly.groupBy("series_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(month.alias("month"), "mom"))).alias("by_month"),
+        F.min(month).alias("start"), F.max(month).alias("end"),
+    ).select("series_id", "start", F.transform(
+        F.sequence("start", "end"), lambda m: F.try_element_at("by_month", m)).alias("changes"))
+    blocks = groups.groupBy("target_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    dealt = groups.join(blocks, "target_id").withColumn("block", F.pmod(F.xxhash64("series_id"), "blocks").cast("int"))
+    copies = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "series_id", "target_id", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    meeting = ["target_id", "first", "second"]
+
+    def side(which: str, name: str) -> DataFrame:
+        own = copies.where(F.col("block") == F.col(which)).join(series, "series_id")
+        return own.select(*meeting, *[F.col(c).alias(f"{name}_{c}") for c in ("series_id", "start", "changes")])
+
+    pairs = side("first", "a").join(side("second", "b"), meeting).where(
+        (F.col("first") != F.col("second")) | (F.col("a_series_id") < F.col("b_series_id")))
+    months = pairs.select(
+        "target_id", F.least("a_series_id", "b_series_id").alias("driver_a"), F.greatest("a_series_id", "b_series_id").alias("driver_b"),
+        "b_changes", (F.col("a_start") - F.col("b_start")).alias("shift"), F.posexplode("a_changes").alias("pos", "x"))
+    both = months.withColumn("y", F.get("b_changes", F.col("pos") + F.col("shift"))).where("x is not null and y is not null")
+    return both.groupBy("target_id", "driver_a", "driver_b").agg(
+        F.count(F.lit(1)).alias("n"), pearson(F.col("x"), F.col("y")).alias("corr")).where(F.col("n") >= min_months)
+
+
+def relationship_break(mart: DataFrame, min_rows: int = 24, margin: float = 1e-9) -> DataFrame:
+    """The month that best splits each pair's rows into two with a line each: target_id, driver_id,
+    n, break_month, slope_before, slope_after, gain.
+
+    Both parts have at least `min_rows` rows with both changes. The split with the smallest squared
+    error wins; those within `margin` of the one line's error tie, and the earliest wins. `gain` is
+    the share of the one line's error that the split removes. A pair has at most one row a month, so
+    its window is small.
+    """
+    rows = mart.where(F.col("mom").isNotNull() & F.col("driver_mom").isNotNull())
+    whole = Window.partitionBy(*PAIR_KEYS)
+    by_month = whole.orderBy("month")
+    parts = {
+        "all": by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+        "before": by_month.rowsBetween(Window.unboundedPreceding, -1),
+        "after": by_month.rowsBetween(0, Window.unboundedFollowing),
+    }
+    moments = rows.select(*PAIR_KEYS, "month", *[
+        F.struct(
+            F.count(F.lit(1)).over(w).alias("n"), F.var_pop("mom").over(w).alias("yy"),
+            F.var_pop("driver_mom").over(w).alias("xx"), F.covar_pop("driver_mom", "mom").over(w).alias("xy")).alias(name)
+        for name, w in parts.items()])
+    slope = lambda part: F.try_divide(F.col(f"{part}.xy"), F.col(f"{part}.xx"))
+    error = lambda part: F.col(f"{part}.n") * F.greatest(
+        F.lit(0.0), F.col(f"{part}.yy") - F.coalesce(slope(part) * F.col(f"{part}.xy"), F.lit(0.0)))
+    splits = moments.where((F.col("before.n") >= min_rows) & (F.col("after.n") >= min_rows)).select(
+        *PAIR_KEYS, "month", F.col("all.n").alias("n"), error("all").alias("line"),
+        (error("before") + error("after")).alias("split"),
+        slope("before").alias("slope_before"), slope("after").alias("slope_after"))
+    tied = splits.withColumn("least", F.min("split").over(whole)).where(F.col("split") <= F.col("least") + margin * F.col("line"))
+    chosen = tied.groupBy(*PAIR_KEYS).agg(F.min_by(
+        F.struct("n", "month", "slope_before", "slope_after", "split", "line"), "month").alias("s"))
+    return chosen.select(
+        *PAIR_KEYS, "s.n", F.col("s.month").alias("break_month"), "s.slope_before", "s.slope_after",
+        (1 - F.try_divide(F.col("s.split"), F.col("s.line"))).alias("gain"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.parse import normalized_code
+from seriesmart.operators.mart import mart_pairs
 from seriesmart.sources.landed import Landing
 
 
@@ -23,6 +24,18 @@ def catalog_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical_ids(Landing(spark, data_dir).series_catalog)
 
 
+def mart_pairs_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's pairs with both series replaced by their canonical ones, and how many registered
+    pairs each stands for. Targets that the catalogue lacks keep their id."""
+    land = Landing(spark, data_dir)
+    ids = canonical_ids(land.series_catalog)
+    pairs = mart_pairs(land.series_catalog, land.daily_obs)
+    for side in ("target_id", "driver_id"):
+        known = ids.select(F.col("series_id").alias(side), "canonical_id")
+        pairs = pairs.join(known, side, "left").withColumn(side, F.coalesce("canonical_id", side)).drop("canonical_id")
+    return pairs.groupBy("target_id", "driver_id").agg(F.count(F.lit(1)).alias("registrations"))
+
+
 def catalog_issues(catalog: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per catalogue row and issue; flagged rows are reported, never removed."""
     known = F.broadcast(countries.select("country_id").distinct().withColumn("_known", F.lit(True)))

@@ -19,6 +19,7 @@ from seriesmart.operators.series import (
     EARLIEST_ORDER,
     add_changes,
     daily_to_monthly as to_monthly,
+    fill_month_gaps,
     is_valid_record,
     merge_earliest_valid,
     month_gaps,
@@ -76,6 +77,14 @@ def monthly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_gaps(months)
 
 
+def monthly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means with calendar gaps kept as empty rows, and changes counted both in rows and in
+    calendar months."""
+    monthly = to_monthly(clean_daily(spark, data_dir))
+    both = add_changes(monthly, value="avg", mom="mom_calendar", yoy="yoy_calendar", align="calendar")
+    return fill_month_gaps(both)
+
+
 def series_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest clean observation of every series, the one before it and the change.
 
@@ -385,3 +394,47 @@ def daily_table_rollback(
     table.restore(version)
     table.remove_unused()
     return latest_values(table.read())
+
+
+HISTORY_KEYS = ("series_id", "date", "fetched_at", "year", "bucket")
+HISTORY_VALUES = ("value", "request_id", "pos")
+HISTORY_TABLE_SCHEMA = (
+    "series_id bigint, date date, fetched_at timestamp_ntz, value double, request_id bigint, pos int, year int, bucket int"
+)
+
+
+def history_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored history of daily values at `path`: what each fetch said of each date."""
+    return KeyedTable(spark, path, HISTORY_TABLE_SCHEMA, ("year", "bucket"))
+
+
+def add_to_history(table: KeyedTable, obs_batch: DataFrame, buckets: int | None = None) -> None:
+    """Merge one batch of landed daily records into a stored history.
+
+    Fetches that repeat a value are kept as well: a response that is loaded late can fall between
+    two of them, and the value then returns with the second. So batches may come in any order.
+    """
+    n = table_buckets(table.spark, table.path, buckets)
+    reduce = lambda rows, only=None: pick_winner(rows, HISTORY_KEYS, ("request_id", "pos"), HISTORY_VALUES, latest=True, only=only)
+    parsed = parse_daily_records(obs_batch).withColumns({"year": F.year("date"), "bucket": series_bucket(n)})
+    table.merge(reduce(parsed, is_valid_record()), reduce, HISTORY_KEYS, reduced=True)
+
+
+def value_periods(history: DataFrame) -> DataFrame:
+    """The periods in which each value was the known one: series_id, date, value, valid_from and
+    valid_to, which is NULL while the value holds. A window holds the fetches of one date."""
+    w = Window.partitionBy("series_id", "date").orderBy("fetched_at")
+    changed = history.withColumn("_before", F.lag("value").over(w)).where(~F.col("value").eqNullSafe(F.col("_before")))
+    return changed.select(
+        "series_id", "date", "value", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(w).alias("valid_to"))
+
+
+def daily_value_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Merge all landed daily records into a stored history and return every value that a daily
+    observation ever had, with the period in which it was the known one.
+
+    Without `path`, a new table folder is created under the checkpoint root for this run.
+    """
+    table = history_table(spark, path or new_run_dir(spark, "daily_history"))
+    add_to_history(table, Landing(spark, data_dir).daily_obs)
+    return value_periods(table.read())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.sources.landed import Landing
-from seriesmart.sources.requests import panel_requests, request_windows
+from seriesmart.sources.requests import panel_requests, replay_payloads, request_windows
 
 CURRENT_YEAR = 2025
 
@@ -68,6 +68,13 @@ def retry_queue(spark: SparkSession, data_dir: str, max_attempts: int = 3, backo
     )
 
 
+def payload_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay landed and failed requests against the recorded responses, with three attempts each,
+    into rows that the decoders read like payloads."""
+    land = Landing(spark, data_dir)
+    return replay_payloads(land.fetch_log, land.payloads)
+
+
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily fetch health per payload shape: attempts, failures, timeouts, distinct
     requests and nearest-rank p50/p95 latency."""

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmart.functions.parse import strip_ws
+from seriesmart.functions.parse import month_floor, strip_ws
 from seriesmart.operators import mart as mart_ops
 from seriesmart.operators import stats
 from seriesmart.operators.clean import date_in_range
 from seriesmart.operators.series import daily_to_monthly as to_monthly
-from seriesmart.operators.series import merge_earliest_valid
+from seriesmart.operators.series import EARLIEST_ORDER, is_valid_record, merge_earliest_valid, parse_daily_records
 from seriesmart.plans.daily import clean_daily
 from seriesmart.plans.panel import snapshot_rows
 from seriesmart.plans.rates import index_rates, trailing_rates_from
@@ -98,6 +98,31 @@ def driver_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.pair_correlation(monthly.select("series_id", "month", "mom"), groups, 24)
 
 
+def relationship_break(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair: the month in which the driver's link with the target changed most."""
+    return stats.relationship_break(feature_mart(spark, data_dir))
+
+
+def response_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rests on each landed daily response: its winning values, those that no other response
+    has, and the mart rows computed from them."""
+    obs = Landing(spark, data_dir).daily_obs
+    records = obs.select("series_id", "request_id", "pos").distinct().groupBy("series_id", "request_id").agg(
+        F.count(F.lit(1)).alias("records"))
+    request = F.when(is_valid_record(), F.col("request_id"))
+    won = parse_daily_records(obs).groupBy("series_id", "date").agg(
+        F.min_by("request_id", F.when(is_valid_record(), F.struct(*EARLIEST_ORDER))).alias("request_id"),
+        F.min(request).alias("lowest"), F.max(request).alias("highest")).where(F.col("request_id").isNotNull())
+    values = won.groupBy("series_id", "request_id").agg(
+        F.count(F.lit(1)).alias("winning_values"), F.count(F.when(F.col("lowest") == F.col("highest"), 1)).alias("sole_values"))
+    sources = won.where(date_in_range("date", *MART_WINDOW)).select("series_id", month_floor("date").alias("month"), "request_id")
+    reach = mart_ops.response_reach(
+        pairs(spark, data_dir), index_rates(spark, data_dir), driver_monthly(spark, data_dir, *MART_WINDOW), sources)
+    keys = ["series_id", "request_id"]
+    return records.join(values, keys, "left").join(reach, keys, "left").select(
+        *keys, "records", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("winning_values", "sole_values", "mart_rows")])
+
+
 FLAT_MART_SCHEMA = (
     "target_id bigint, driver_id bigint, month date, rate double, rate_mom double, "
     "rate_yoy double, month_key string, driver_avg double, driver_mom double, driver_yoy double"

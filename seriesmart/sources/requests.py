@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import time
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -56,12 +57,29 @@ def request_windows(
     )
 
 
+#: The columns of landed payloads, then how the fetch went.
 PAYLOAD_SCHEMA = (
-    "request_id bigint, series_id bigint, shape string, attempt int, status string, "
-    "fetched_at timestamp_ntz, duration_ms bigint, error string, body string"
+    "payload_id bigint, request_id bigint, series_id bigint, shape string, fetched_at timestamp_ntz, "
+    "content_type string, body string, attempt int, status string, duration_ms bigint, error string"
 )
 
 
+def with_retries(
+    send: Callable[[int], object], attempts: int = 3, backoff_s: float = 1.5, wait: Callable[[float], None] = time.sleep
+) -> tuple[object, int, str | None]:
+    """What `send(attempt)` returns, the number of tries and the last error, None on success. Any
+    error is retried, after `backoff_s` times the attempt's number."""
+    error = None
+    for n in range(1, attempts + 1):
+        try:
+            return send(n), n, None
+        except Exception as exc:
+            error = f"{type(exc).__name__}: {exc}"
+            if n < attempts:
+                wait(backoff_s * n)
+    return None, attempts, error
+
+
 def url_fetcher(timeout_s: float = 30.0) -> Callable[[str], str]:
     """A transport for http(s):// and file:// URLs using the standard library."""
 
@@ -123,8 +141,9 @@ def fetch_payloads(
     """Fetch one body per request row (columns request_id, series_id, shape, url).
 
     Each request gets up to `attempts` tries with linear backoff (backoff_s x attempt
-    number); the row records the final status ('ok' or 'error'), the attempt count, the
-    fetch time and the body (NULL on failure). `partitions` caps concurrent fetches.
+    number). Rows have the columns of landed payloads, so the decoders read them as they are,
+    and record the final status ('ok' or 'error') and the attempt count; a failed request has
+    no payload id and no body. `partitions` caps concurrent fetches.
 
     Fetching has side effects, so a recomputed partition (after a lost executor, or a
     second action) would fetch again; store the result once with `land_payloads` and
@@ -138,28 +157,70 @@ def fetch_payloads(
         for pdf in batches:
             rows = []
             for rec in pdf.itertuples(index=False):
-                body, error, n, started = None, None, 0, time.time()
-                for n in range(1, attempts + 1):
-                    try:
-                        body = fetch(rec.url)
-                        error = None
-                        break
-                    except Exception as exc:  # any transport failure is retried
-                        error = f"{type(exc).__name__}: {exc}"
-                        if n < attempts:
-                            time.sleep(backoff_s * n)
+                started = time.time()
+                body, tries, error = with_retries(lambda _: fetch(rec.url), attempts, backoff_s)
+                ok = error is None
                 rows.append({
+                    "payload_id": uuid.uuid4().int >> 65 if ok else None,
                     "request_id": rec.request_id, "series_id": rec.series_id, "shape": rec.shape,
-                    "attempt": n, "status": "ok" if error is None else "error",
-                    "fetched_at": pd.Timestamp.now().floor("us"),
-                    "duration_ms": int((time.time() - started) * 1000),
-                    "error": error, "body": body,
+                    "fetched_at": pd.Timestamp.now().floor("us"), "content_type": "application/json" if ok else None,
+                    "body": body, "attempt": tries, "status": "ok" if ok else "error",
+                    "duration_ms": int((time.time() - started) * 1000), "error": error,
                 })
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAYLOAD_SCHEMA.split(", ")])
+            out = pd.DataFrame(rows, columns=[c.split()[0] for c in PAYLOAD_SCHEMA.split(", ")])
+            # A missing id must not turn the others into floats, which would round them.
+            yield out.astype({"payload_id": "Int64"}) if rows else out
 
     return src.mapInPandas(run, PAYLOAD_SCHEMA)
 
 
+def replay_payloads(
+    log: DataFrame, payloads: DataFrame, attempts: int = 3, backoff_s: float = 1.5,
+    wait: Callable[[float], None] = lambda seconds: None,
+) -> DataFrame:
+    """Send every request with a landed body, or without a successful attempt, to a recorded service.
+
+    The service fails where the fetch log says that an attempt failed, and where no body landed;
+    else it answers with each distinct body that landed. Returns the columns of landed payloads with
+    the request's window and the number of tries; a request that fails gives one row without a body.
+    Only the outcomes pass through Python; bodies are joined to them.
+    """
+    tried = F.when(F.col("attempt") <= attempts, F.col("attempt"))
+    ok = F.col("status") == "ok"
+    logged = log.groupBy("request_id").agg(
+        F.array_except(F.collect_set(tried), F.collect_set(F.when(ok, tried))).alias("failing"),
+        F.max(ok).alias("succeeded"),
+        F.min_by(F.struct("series_id", "window_start", "window_end"), "attempt_id").alias("line"))
+    landed = payloads.select("request_id").distinct().withColumn("landed", F.lit(True))
+    requests = logged.join(landed, "request_id", "full").where(F.col("landed").isNotNull() | ~F.col("succeeded")).select(
+        "request_id", F.coalesce("failing", F.array().cast("array<int>")).alias("failing"),
+        F.coalesce("landed", F.lit(False)).alias("landed"),
+        F.col("line.series_id").alias("logged_series"), "line.window_start", "line.window_end")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            outcomes = []
+            for failing, landed in zip(pdf["failing"], pdf["landed"]):
+                def send(attempt: int) -> bool:
+                    if not landed or attempt in failing:
+                        raise ConnectionError("recorded failure")
+                    return True
+
+                outcomes.append(with_retries(send, attempts, backoff_s, wait))
+            yield pdf.drop(columns=["failing", "landed"]).assign(
+                attempts=[tries for _, tries, _ in outcomes], answered=[error is None for *_, error in outcomes])
+
+    sent = requests.mapInPandas(
+        run, "request_id bigint, logged_series bigint, window_start date, window_end date, attempts int, answered boolean")
+    fields = ("payload_id", "series_id", "shape", "fetched_at", "content_type")
+    bodies = payloads.groupBy("request_id", "body").agg(
+        F.min_by(F.struct(*fields), F.struct("fetched_at", "payload_id")).alias("p")
+    ).select("request_id", "body", "p.*", F.lit(True).alias("answered"))
+    return sent.join(bodies, ["request_id", "answered"], "left").select(
+        "payload_id", "request_id", F.coalesce("series_id", "logged_series").alias("series_id"), "shape", "fetched_at",
+        "content_type", "body", "window_start", "window_end", "attempts")
+
+
 def land_payloads(fetched: DataFrame, path: str) -> DataFrame:
     """Write fetched payloads once (append, so earlier landings are kept) and return a
     scan of the landed folder."""
