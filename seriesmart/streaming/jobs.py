@@ -14,6 +14,7 @@ files present and stops; `"continuous"` keeps the query running and returns it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -202,6 +203,15 @@ def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows of the micro-batches at `path`; none before the first batch."""
+    try:
+        rows = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        rows = spark.createDataFrame([], schema)
+    return rows.drop("batch_id")
+
+
 def stream_payload_decode(
     spark: SparkSession,
     data_dir: str,
@@ -234,11 +244,11 @@ def stream_payload_decode(
             records.unpersist()
 
     _start(source.writeStream.foreachBatch(apply), checkpoint, trigger)
-    return spark.read.schema(DECODED_SCHEMA).parquet(rows_path).drop("batch_id")
+    return _read_batches(spark, rows_path, DECODED_SCHEMA)
 
 
 def read_payload_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(PAYLOAD_QUARANTINE_SCHEMA).parquet(f"{table}/quarantine").drop("batch_id")
+    return _read_batches(spark, f"{table}/quarantine", PAYLOAD_QUARANTINE_SCHEMA)
 
 
 PANEL_ROWS_SCHEMA = (

@@ -102,6 +102,25 @@ def test_payload_decode_restart(spark, request, which, folders):
     assert same_rows(rows_of(quarantined, ["payload_id", "status"]), rows_of(bad, ["payload_id", "status"]))
 
 
+def test_streams_read_tables_landed_as_folders(spark, small_dir, folders):
+    landing, table, ckpt = folders
+    for name in ("payloads", "daily_obs"):
+        rest = land_in_parts(small_dir, name, landing / f"{name}.parquet", 3, 0)
+        for i, f in enumerate(rest):
+            shutil.copy(f, landing / f"{name}.parquet" / f"part-{i}.parquet")
+    out = jobs.stream_payload_decode(spark, str(landing), f"{table}/decoded", f"{ckpt}/decoded")
+    assert same_rows(spark_rows(out)[1], rows_of(rates.decode_daily_series(spark, small_dir), out.columns))
+    out = jobs.stream_daily_bronze(spark, str(landing), f"{table}/daily", f"{ckpt}/daily")
+    assert same_rows(spark_rows(out)[1], rows_of(daily.merge_chunked_series(spark, small_dir), out.columns))
+
+
+def test_payload_decode_before_anything_landed(spark, folders):
+    landing, table, ckpt = folders
+    landing.mkdir(parents=True)
+    assert jobs.stream_payload_decode(spark, str(landing), table, ckpt).count() == 0
+    assert jobs.read_payload_quarantine(spark, table).count() == 0
+
+
 def test_panel_landing_exactly_once(spark, small_dir, folders):
     landing, table, ckpt = folders
     rest = land_in_parts(small_dir, "panel_obs", landing, 4, 1)
