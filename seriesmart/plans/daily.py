@@ -148,17 +148,15 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     hash aggregation that combines map-side, so no series is gathered in one task.
     """
     obs = Landing(spark, data_dir).daily_obs
-    # Copies are exact, so the raw strings can be grouping keys: a hash aggregate with a
-    # fixed-width count buffer instead of a sort-based one carrying strings.
-    records = obs.groupBy("series_id", "request_id", "pos", "data", "valor").agg(
-        F.count(F.lit(1)).alias("copies"),
-    ).select(
-        "series_id", "request_id", "copies",
-        parse_dmy("data").alias("date"),
-        plain_decimal("valor").alias("value"),
-    )
-    # Invalid records count towards no date: a conditional collect, not a filter that
-    # Catalyst would push below the parsing.
+    # Copies are exact, so any of them gives the date and value. Most records have no copy, so they
+    # are dealt out before they are counted: counting in the scan would hold a whole file's records.
+    parsed = parse_daily_records(obs).repartition("request_id", "pos")
+    records = parsed.groupBy("series_id", "request_id", "pos").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("date").alias("date"), F.min("value").alias("value"))
+    # Invalid records count towards no date: conditions inside the aggregates, not a filter that
+    # Catalyst would push below the parsing. A date is revised when its values differ at all, which
+    # its lowest and highest value tell.
+    valid_value = F.when(is_valid_record(), F.col("value"))
     by_set = records.groupingSets(
         [["series_id", "request_id"], ["series_id", "date"]], "series_id", "request_id", "date"
     ).agg(
@@ -167,11 +165,12 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("date").isNull(), 1)).alias("bad_dates"),
         F.count(F.when(F.col("date").isNotNull() & F.col("value").isNull(), 1)).alias("bad_values"),
-        F.size(F.collect_set(F.when(is_valid_record(), F.col("value")))).alias("n_values"),
+        F.min(valid_value).alias("lowest"),
+        F.max(valid_value).alias("highest"),
     )
     # The set is told by grouping(), not by a NULL key, so no key value can be mistaken.
     request = F.col("per_date") == 0
-    dated = (F.col("per_date") == 1) & (F.col("n_values") > 0)
+    dated = (F.col("per_date") == 1) & F.col("lowest").isNotNull()
     out = by_set.groupBy("series_id").agg(
         F.sum(F.when(request, F.col("rows"))).alias("rows"),
         F.sum(F.when(request, F.col("records"))).alias("records"),
@@ -181,7 +180,7 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(dated, 1)).alias("dates"),
         F.min(F.when(dated, F.col("date"))).alias("first_date"),
         F.max(F.when(dated, F.col("date"))).alias("last_date"),
-        F.count(F.when(dated & (F.col("n_values") >= 2), 1)).alias("revised_dates"),
+        F.count(F.when(dated & (F.col("lowest") < F.col("highest")), 1)).alias("revised_dates"),
     )
     return out.select(
         "series_id",

@@ -19,6 +19,11 @@ def table(spark, scratch, request):
     return daily.latest_table(spark, str(scratch / f"growth-{request.node.name}"))
 
 
+def test_profile_counts_in_fixed_width(spark, small_dir):
+    plan = plan_of(daily.series_profile(spark, small_dir))
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
 def test_outliers_read_the_series_once(spark):
     rows = spark.createDataFrame([(1, 1.0)], "series_id bigint, value double").selectExpr(
         "series_id", "date'2024-01-01' AS date", "value")
