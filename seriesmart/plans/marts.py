@@ -15,12 +15,12 @@ from seriesmart.operators import mart as mart_ops
 from seriesmart.operators import stats
 from seriesmart.operators.clean import date_in_range
 from seriesmart.operators.series import daily_to_monthly as to_monthly
-from seriesmart.operators.series import EARLIEST_ORDER, is_valid_record, merge_earliest_valid, parse_daily_records
+from seriesmart.operators.series import EARLIEST_ORDER, add_changes, is_valid_record, merge_earliest_valid, parse_daily_records
 from seriesmart.plans.daily import clean_daily
 from seriesmart.plans.panel import snapshot_rows
 from seriesmart.plans.rates import index_rates, trailing_rates_from
 from seriesmart.sources.landed import Landing
-from seriesmart.sources.store import read_csv, write_csv
+from seriesmart.sources.store import new_run_dir, read_csv, write_csv
 
 MART_WINDOW = ("2010-01-01", "2025-12-31")
 
@@ -103,21 +103,44 @@ def relationship_break(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.relationship_break(feature_mart(spark, data_dir))
 
 
+SHARES_SCHEMA = "series_id bigint, month date, request_id bigint, winning_values bigint, sole_values bigint, total double"
+
+
+def response_shares(obs: DataFrame) -> DataFrame:
+    """What each response gives to a month of the clean daily series: how many values, how many
+    that no other response has, and their sum. Few dates come in many records, so these are dealt
+    out by date before they are merged."""
+    ok = is_valid_record()
+    request = F.when(ok, F.col("request_id"))
+    won = parse_daily_records(obs).repartition("series_id", "date").groupBy("series_id", "date").agg(
+        F.min_by(F.struct("request_id", "value"), F.when(ok, F.struct(*EARLIEST_ORDER))).alias("won"),
+        F.min(request).alias("lowest"), F.max(request).alias("highest")).where(F.col("won").isNotNull())
+    return won.groupBy("series_id", month_floor("date").alias("month"), F.col("won.request_id").alias("request_id")).agg(
+        F.count(F.lit(1)).alias("winning_values"),
+        F.count(F.when(F.col("lowest") == F.col("highest"), 1)).alias("sole_values"),
+        F.sum("won.value").alias("total"))
+
+
 def response_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What rests on each landed daily response: its winning values, those that no other response
-    has, and the mart rows computed from them."""
+    has, and the mart rows computed from them.
+
+    What each response gives to a month is stored once, under the checkpoint root, as the counts
+    and the mart's monthly averages all come from it. The records themselves are merged only once.
+    """
     obs = Landing(spark, data_dir).daily_obs
-    records = obs.select("series_id", "request_id", "pos").distinct().groupBy("series_id", "request_id").agg(
-        F.count(F.lit(1)).alias("records"))
-    request = F.when(is_valid_record(), F.col("request_id"))
-    won = parse_daily_records(obs).groupBy("series_id", "date").agg(
-        F.min_by("request_id", F.when(is_valid_record(), F.struct(*EARLIEST_ORDER))).alias("request_id"),
-        F.min(request).alias("lowest"), F.max(request).alias("highest")).where(F.col("request_id").isNotNull())
-    values = won.groupBy("series_id", "request_id").agg(
-        F.count(F.lit(1)).alias("winning_values"), F.count(F.when(F.col("lowest") == F.col("highest"), 1)).alias("sole_values"))
-    sources = won.where(date_in_range("date", *MART_WINDOW)).select("series_id", month_floor("date").alias("month"), "request_id")
+    records = obs.select("series_id", "request_id", "pos").repartition("request_id", "pos").distinct().groupBy(
+        "series_id", "request_id").agg(F.count(F.lit(1)).alias("records"))
+    path = new_run_dir(spark, "response_impact")
+    response_shares(obs).write.parquet(path)
+    shares = spark.read.schema(SHARES_SCHEMA).parquet(path)
+    values = shares.groupBy("series_id", "request_id").agg(
+        F.sum("winning_values").alias("winning_values"), F.sum("sole_values").alias("sole_values"))
+    in_mart = shares.where(date_in_range("month", *MART_WINDOW))
+    monthly = in_mart.groupBy("series_id", "month").agg((F.sum("total") / F.sum("winning_values")).alias("avg"))
     reach = mart_ops.response_reach(
-        pairs(spark, data_dir), index_rates(spark, data_dir), driver_monthly(spark, data_dir, *MART_WINDOW), sources)
+        pairs(spark, data_dir), index_rates(spark, data_dir), add_changes(monthly),
+        in_mart.select("series_id", "month", "request_id"))
     keys = ["series_id", "request_id"]
     return records.join(values, keys, "left").join(reach, keys, "left").select(
         *keys, "records", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("winning_values", "sole_values", "mart_rows")])

@@ -28,3 +28,8 @@ def test_outliers_read_the_series_once(spark):
     rows = spark.createDataFrame([(1, 1.0)], "series_id bigint, value double").selectExpr(
         "series_id", "date'2024-01-01' AS date", "value")
     assert "Join" not in plan_of(quality.neighbour_outliers(rows))
+
+
+def test_impact_merges_records_once(spark, small_dir):
+    plan = plan_of(marts.response_impact(spark, small_dir))
+    assert "valor" not in plan
