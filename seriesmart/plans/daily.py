@@ -306,16 +306,15 @@ LATEST_KEYS = ("series_id", "date", "year", "bucket")
 
 
 def _latest_reduce(df: DataFrame) -> DataFrame:
-    """Associative reduction for the latest-value daily table (used for every batch)."""
-    order = F.struct("last_fetched_at", "last_request_id", "last_pos")
+    """Associative reduction for the latest-value daily table (used for every batch). Rows without
+    a fetch time are invalid records: they take part in nothing, and dates with no others go."""
+    winner = F.struct("last_fetched_at", "last_request_id", "last_pos", "value")
     return df.groupBy(*LATEST_KEYS).agg(
-        F.max_by("value", order).alias("value"),
-        F.max_by("last_request_id", order).alias("last_request_id"),
-        F.max_by("last_pos", order).alias("last_pos"),
+        F.max(F.when(F.col("last_fetched_at").isNotNull(), winner)).alias("_w"),
         F.min("first_fetched_at").alias("first_fetched_at"),
-        F.max("last_fetched_at").alias("last_fetched_at"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen_values")))).alias("seen_values"),
-    )
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("seen_values")))).alias("seen_values"),
+    ).where(F.col("_w").isNotNull()).select(
+        *LATEST_KEYS, "_w.value", "_w.last_request_id", "_w.last_pos", "first_fetched_at", "_w.last_fetched_at", "seen_values")
 
 
 LATEST_TABLE_SCHEMA = (
@@ -337,20 +336,15 @@ def upsert_latest(table: KeyedTable, obs_batch: DataFrame, buckets: int | None =
     parsed = parse_daily_records(obs_batch).withColumns(
         {"year": F.year("date"), "bucket": series_bucket(n)}
     )
-    # The batch's own reduction, with invalid records kept out of every aggregate (not
-    # filtered first, which Catalyst would push below the parsing); same result as
-    # `_latest_reduce` over the valid records.
+    # Records take the form of table rows, so that one reduction merges them with each other and
+    # with the stored rows. Adding 0.0 makes -0.0 and 0.0 the same value.
     ok = is_valid_record()
-    order = F.when(ok, F.struct("fetched_at", "request_id", "pos"))
-    batch = parsed.groupBy(*LATEST_KEYS).agg(
-        F.max_by("value", order).alias("value"),
-        F.max_by("request_id", order).alias("last_request_id"),
-        F.max_by("pos", order).alias("last_pos"),
-        F.min(F.when(ok, F.col("fetched_at"))).alias("first_fetched_at"),
-        F.max(F.when(ok, F.col("fetched_at"))).alias("last_fetched_at"),
-        F.array_sort(F.collect_set(F.when(ok, F.col("value")))).alias("seen_values"),
-    ).where(F.col("last_fetched_at").isNotNull())
-    table.merge(batch, _latest_reduce, LATEST_KEYS, reduced=True)
+    fetched = F.when(ok, F.col("fetched_at"))
+    rows = parsed.select(
+        *LATEST_KEYS, "value", F.col("request_id").alias("last_request_id"), F.col("pos").alias("last_pos"),
+        fetched.alias("first_fetched_at"), fetched.alias("last_fetched_at"),
+        F.when(ok, F.array(F.col("value") + F.lit(0.0))).alias("seen_values"))
+    table.merge(rows, _latest_reduce, LATEST_KEYS)
 
 
 def latest_table(spark: SparkSession, path: str) -> KeyedTable:

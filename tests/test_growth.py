@@ -30,6 +30,15 @@ def test_outliers_read_the_series_once(spark):
     assert "Join" not in plan_of(quality.neighbour_outliers(rows))
 
 
+def test_latest_merge_shuffles_once(spark, small_dir, table, monkeypatch):
+    written = []
+    write = type(spark.range(1)).write.fget
+    monkeypatch.setattr(type(spark.range(1)), "write", property(lambda df: written.append(df) or write(df)))
+    daily.upsert_latest(table, Landing(spark, small_dir).daily_obs)
+    merged = [df for df in written if "seen_values" in df.columns]
+    assert [plan_of(df).split("Initial Plan")[-1].count("Exchange ") for df in merged] == [1]
+
+
 def test_impact_merges_records_once(spark, small_dir):
     plan = plan_of(marts.response_impact(spark, small_dir))
     assert "valor" not in plan
