@@ -178,7 +178,7 @@ def stream_monthly_mean(
             .agg(F.avg("value").alias("avg"), F.count("value").alias("days"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        monthly_table(session, monthly_path).merge(recomputed, reduce, MONTHLY_KEYS)
+        monthly_table(session, monthly_path).merge(recomputed, reduce, MONTHLY_KEYS, reduced=True)
         winners.unpersist()
 
     _start(source.writeStream.foreachBatch(apply), checkpoint, trigger)

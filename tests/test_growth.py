@@ -39,6 +39,16 @@ def test_latest_merge_shuffles_once(spark, small_dir, table, monkeypatch):
     assert [plan_of(df).split("Initial Plan")[-1].count("Exchange ") for df in merged] == [1]
 
 
+def test_later_merge_keeps_no_copy_of_its_batch(spark, small_dir, table, monkeypatch):
+    kept = []
+    persist = type(spark.range(1)).persist
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *a: kept.append(df) or persist(df, *a))
+    obs = Landing(spark, small_dir).daily_obs
+    for part in (0, 1):
+        daily.upsert_latest(table, obs.where(f"request_id % 2 = {part}"))
+    assert not kept
+
+
 def test_impact_merges_records_once(spark, small_dir):
     plan = plan_of(marts.response_impact(spark, small_dir))
     assert "valor" not in plan
