@@ -145,7 +145,7 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     One scan and one parse: records are counted by (series, request, pos), then one
     grouping-sets aggregation reduces them both per (series, request) and per (series,
     date), and a last aggregation folds both sets into series totals. Every step is a
-    hash aggregation that combines map-side, so no series is gathered in one task.
+    hash aggregation by request or date, so no series is gathered in one task.
     """
     obs = Landing(spark, data_dir).daily_obs
     # Copies are exact, so any of them gives the date and value. Most records have no copy, so they

@@ -7,20 +7,34 @@ from pyspark.sql import DataFrame
 
 from seriesmart.operators import quality
 from seriesmart.plans import daily, marts
-from seriesmart.sources.landed import Landing
+from seriesmart.sources.landed import LANDED_SCHEMAS, Landing
 
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(scope="module")
+def landed(spark, scratch) -> str:
+    """A landing folder with a few records, made up for these tests."""
+    rows = {"daily_obs": "SELECT 1 + id % 2, id % 5, int(id), '0' || (1 + id % 9) || '/01/2024', string(id), "
+                         "timestamp_ntz'2025-01-01 00:00:00' FROM range(40)"}
+    for name in ("daily_obs", "payloads", "series_catalog"):
+        schema = LANDED_SCHEMAS[name]
+        df = spark.createDataFrame([], schema)
+        if name in rows:
+            df = spark.sql(rows[name]).toDF(*df.columns)
+        df.write.parquet(f"{scratch}/growth-landed/{name}.parquet")
+    return f"{scratch}/growth-landed"
+
+
 @pytest.fixture()
 def table(spark, scratch, request):
     return daily.latest_table(spark, str(scratch / f"growth-{request.node.name}"))
 
 
-def test_profile_counts_in_fixed_width(spark, small_dir):
-    plan = plan_of(daily.series_profile(spark, small_dir))
+def test_profile_counts_in_fixed_width(spark, landed):
+    plan = plan_of(daily.series_profile(spark, landed))
     assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
 
 
@@ -30,25 +44,25 @@ def test_outliers_read_the_series_once(spark):
     assert "Join" not in plan_of(quality.neighbour_outliers(rows))
 
 
-def test_latest_merge_shuffles_once(spark, small_dir, table, monkeypatch):
+def test_latest_merge_shuffles_once(spark, landed, table, monkeypatch):
     written = []
     write = type(spark.range(1)).write.fget
     monkeypatch.setattr(type(spark.range(1)), "write", property(lambda df: written.append(df) or write(df)))
-    daily.upsert_latest(table, Landing(spark, small_dir).daily_obs)
+    daily.upsert_latest(table, Landing(spark, landed).daily_obs)
     merged = [df for df in written if "seen_values" in df.columns]
     assert [plan_of(df).split("Initial Plan")[-1].count("Exchange ") for df in merged] == [1]
 
 
-def test_later_merge_keeps_no_copy_of_its_batch(spark, small_dir, table, monkeypatch):
+def test_later_merge_keeps_no_copy_of_its_batch(spark, landed, table, monkeypatch):
     kept = []
     persist = type(spark.range(1)).persist
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *a: kept.append(df) or persist(df, *a))
-    obs = Landing(spark, small_dir).daily_obs
+    obs = Landing(spark, landed).daily_obs
     for part in (0, 1):
         daily.upsert_latest(table, obs.where(f"request_id % 2 = {part}"))
     assert not kept
 
 
-def test_impact_merges_records_once(spark, small_dir):
-    plan = plan_of(marts.response_impact(spark, small_dir))
+def test_impact_merges_records_once(spark, landed):
+    plan = plan_of(marts.response_impact(spark, landed))
     assert "valor" not in plan
