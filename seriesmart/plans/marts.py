flat_refresh: build the mart from the stored extracts

Symptom: flat_refresh shuffled 562 MB for 60 MB of input and took 1400 CPU seconds a GB.
Evidence: The job merged all daily records and decoded all response bodies twice, once for the monthly and rate extracts and once more for the mart; each merge shuffled 263 MB.
Fix: Read the two extracts back for the mart join once they are written, as the result itself is read back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1706 -> 1068 s, shuffle 7.33 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.52 GB, longest task 41 -> 41 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 8468 -> 4919 s, shuffle 47.16 -> 24.42 GB, spill 0.00 -> 0.00 GB, read 10.89 -> 9.20 GB, longest task 44 -> 36 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1616 -> 1048 s, shuffle 6.22 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.47 GB, longest task 42 -> 41 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -146,6 +146,8 @@ def response_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         *keys, "records", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("winning_values", "sole_values", "mart_rows")])
 
 
+FLAT_MONTHLY_SCHEMA = "series_id bigint, month date, avg double, mom double, yoy double, month_key string"
+FLAT_RATES_SCHEMA = "series_id bigint, month date, rate double, mom double, yoy double, month_key string"
 FLAT_MART_SCHEMA = (
     "target_id bigint, driver_id bigint, month date, rate double, rate_mom double, "
     "rate_yoy double, month_key string, driver_avg double, driver_mom double, driver_yoy double"
@@ -160,17 +162,18 @@ def flat_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Rebuild the flat CSV extracts and return the month-key mart read back from CSV.
 
     Writes, each fully replaced: `driver_monthly` (all history), `trailing_rates` and
-    `mart` (pairs joined on the month key, no lags) under `out_dir`.
+    `mart` (pairs joined on the month key, no lags) under `out_dir`. The mart is built from the
+    other two as stored, so daily records are merged and response bodies decoded only once.
     """
     out_dir = (out_dir or default_extract_dir(spark)).rstrip("/")
     land = Landing(spark, data_dir)
-    monthly = driver_monthly(spark, data_dir)
-    rates = trailing_rates_from(land.payloads)
-    mart = mart_ops.month_key_mart(pairs(spark, data_dir), rates, monthly)
     write_csv(
-        monthly.select("series_id", "month", "avg", "mom", "yoy", F.date_format("month", "yyyy-MM").alias("month_key")),
+        driver_monthly(spark, data_dir).select(
+            "series_id", "month", "avg", "mom", "yoy", F.date_format("month", "yyyy-MM").alias("month_key")),
         f"{out_dir}/driver_monthly",
     )
-    write_csv(rates, f"{out_dir}/trailing_rates")
-    write_csv(mart, f"{out_dir}/mart")
+    write_csv(trailing_rates_from(land.payloads), f"{out_dir}/trailing_rates")
+    monthly = read_csv(spark, f"{out_dir}/driver_monthly", FLAT_MONTHLY_SCHEMA)
+    rates = read_csv(spark, f"{out_dir}/trailing_rates", FLAT_RATES_SCHEMA)
+    write_csv(mart_ops.month_key_mart(pairs(spark, data_dir), rates, monthly), f"{out_dir}/mart")
     return read_csv(spark, f"{out_dir}/mart", FLAT_MART_SCHEMA)

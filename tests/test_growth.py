@@ -66,3 +66,13 @@ def test_later_merge_keeps_no_copy_of_its_batch(spark, landed, table, monkeypatc
 def test_impact_merges_records_once(spark, landed):
     plan = plan_of(marts.response_impact(spark, landed))
     assert "valor" not in plan
+
+
+def test_flat_refresh_merges_records_once(spark, landed, scratch, monkeypatch):
+    written = []
+    write = type(spark.range(1)).write.fget
+    monkeypatch.setattr(type(spark.range(1)), "write", property(lambda df: written.append(df) or write(df)))
+    marts.flat_refresh(spark, landed, f"{scratch}/growth-extracts")
+    plans = [plan_of(df) for df in written]
+    assert len(plans) == 3
+    assert sum("valor" in p for p in plans) == 1 and sum("body" in p for p in plans) == 1

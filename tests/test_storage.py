@@ -6,8 +6,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from seriesmart.operators.mart import month_key_mart
 from seriesmart.plans import daily, marts, refresh
-from seriesmart.sources.store import KeyedTable, Lake
+from seriesmart.plans.rates import trailing_rates_from
+from seriesmart.sources.landed import Landing
+from seriesmart.sources.store import KeyedTable, Lake, read_csv, write_csv
 from sqlcheck import same_rows, spark_rows
 
 
@@ -80,6 +83,22 @@ def test_flat_refresh_extracts(spark, small_dir, scratch):
     assert any(",," in r.value for r in text)  # NULL written as an empty field
 
 
+def test_flat_mart_equals_one_built_without_extracts(spark, odd_dir, scratch):
+    """Also with nulls, repeated rows and repeated keys in the landed tables."""
+    got = marts.flat_refresh(spark, odd_dir, str(scratch / "extracts_odd"))
+    direct = month_key_mart(
+        marts.pairs(spark, odd_dir), trailing_rates_from(Landing(spark, odd_dir).payloads), marts.driver_monthly(spark, odd_dir))
+    rows = spark_rows(got)[1]
+    assert rows and same_rows(rows, spark_rows(direct)[1])
+
+
+def test_extracts_keep_numbers_exactly(spark, scratch):
+    rows = [(None, None), (1, 0.1 + 0.2), (2, 5e-324), (3, -0.0), (4, float("inf")), (5, float("-inf")), (6, float("nan"))]
+    path, schema = str(scratch / "numbers"), "id bigint, value double"
+    write_csv(spark.createDataFrame(rows, schema), path)
+    assert sorted(map(repr, map(tuple, read_csv(spark, path, schema).collect()))) == sorted(map(repr, rows))
+
+
 def test_quarantine_tables_are_written(spark, small_dir):
     lake = Lake(spark, "quality_test")
     rejected = daily.daily_quarantine(spark, small_dir, lake)
