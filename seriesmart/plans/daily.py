daily_quarantine: drop copies once for both tables

Symptom: daily_quarantine shuffled 409 MB for 50 MB of input.
Evidence: The accepted and the rejected table each read, shuffled, sorted and parsed all landed records; both shuffles wrote 205 MB.
Fix: Classify the records once, keep them on the executors' disks until both tables are written, and shuffle stretches of a response together, which compress better than single records.
Effect: at 1 GB of input CPU 1786 -> 1552 s, shuffle 5.36 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 4.09 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 805 -> 84 MB; at 6 GB of input CPU 9346 -> 7854 s, shuffle 32.22 -> 10.50 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 24.59 GB, longest task 28 -> 44 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 1811 -> 1444 s, shuffle 5.47 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 4.23 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 805 -> 84 MB.

@@ -9,6 +9,7 @@ tasks; windows only run over per-series monthly rows or per-response records.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -245,17 +246,22 @@ def daily_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     Writes `daily_accepted` and `daily_quarantine` tables and returns the quarantine.
     """
     lake = lake or Lake(spark)
-    obs = Landing(spark, data_dir).daily_obs.dropDuplicates(["request_id", "pos"])
-    classified = quality.classify_daily_records(obs)
-    accepted = classified.where(F.col("reason").isNull()).select(
-        "series_id", "request_id", "pos", "fetched_at",
-        parse_dmy("data").alias("date"), plain_decimal("valor").alias("value"),
-    )
-    lake.overwrite(accepted, "daily_accepted")
-    rejected = classified.where(F.col("reason").isNotNull()).select(
-        "request_id", "pos", "series_id", "data", "valor", "fetched_at", "reason"
-    )
-    return lake.overwrite(rejected, "daily_quarantine")
+    # Records have few copies, so they are dealt out before these are dropped. Neighbours in a
+    # response stay together, as they compress well, but only so many that a huge one is spread.
+    obs = Landing(spark, data_dir).daily_obs.withColumn("stretch", F.floor(F.col("pos") / 256))
+    records = obs.repartition("request_id", "stretch").dropDuplicates(["request_id", "stretch", "pos"])
+    # Both tables are split from one copy on the executors' disks.
+    classified = quality.classify_daily_records(records).withColumns(
+        {"date": parse_dmy("data"), "value": plain_decimal("valor")}).persist(StorageLevel.DISK_ONLY)
+    try:
+        accepted = classified.where(F.col("reason").isNull()).select(
+            "series_id", "request_id", "pos", "fetched_at", "date", "value")
+        lake.overwrite(accepted, "daily_accepted")
+        rejected = classified.where(F.col("reason").isNotNull()).select(
+            "request_id", "pos", "series_id", "data", "valor", "fetched_at", "reason")
+        return lake.overwrite(rejected, "daily_quarantine")
+    finally:
+        classified.unpersist()
 
 
 def bronze_daily_all(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from seriesmart.operators import quality
 from seriesmart.plans import daily, marts
 from seriesmart.sources.landed import LANDED_SCHEMAS, Landing
+from seriesmart.sources.store import Lake
 
 
 def plan_of(df: DataFrame) -> str:
@@ -76,3 +77,12 @@ def test_flat_refresh_merges_records_once(spark, landed, scratch, monkeypatch):
     plans = [plan_of(df) for df in written]
     assert len(plans) == 3
     assert sum("valor" in p for p in plans) == 1 and sum("body" in p for p in plans) == 1
+
+
+def test_quarantine_drops_copies_once(spark, landed, monkeypatch):
+    plans = []
+    write = type(spark.range(1)).write.fget
+    monkeypatch.setattr(type(spark.range(1)), "write", property(lambda df: plans.append(plan_of(df)) or write(df)))
+    daily.daily_quarantine(spark, landed, Lake(spark, "growth_quarantine"))
+    records = [p for p in plans if "fetched_at" in p]
+    assert len(records) == 2 and all("InMemoryTableScan" in p for p in records)

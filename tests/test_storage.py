@@ -108,6 +108,27 @@ def test_quarantine_tables_are_written(spark, small_dir):
     assert set(r.reason for r in rejected.select("reason").distinct().collect()) <= {"bad_date", "bad_value"}
 
 
+def test_quarantine_of_odd_records(spark, scratch):
+    """Every (request, position) is in one of the two tables, once, even if its copies differ or its
+    response is very long. The records are made up for this test."""
+    at = "timestamp_ntz'2025-01-01 00:00:00'"
+    rows = spark.sql(f"""
+        SELECT 1L AS series_id, 1L AS request_id, int(id) AS pos, '01/01/2024' AS data, '1.5' AS valor, {at} AS fetched_at FROM range(600)
+        UNION ALL SELECT 1, 1, int(id), '01/01/2024', '1.5', {at} FROM range(300)
+        UNION ALL SELECT 1, 2, 0, '01/01/2024', ' 2.5 ', {at} UNION ALL SELECT 1, 2, 0, '01/01/2024', 'n/a', {at}
+        UNION ALL SELECT 1, 3, 0, '31/02/2024', '1.5', {at} UNION ALL SELECT 1, 3, 1, NULL, NULL, {at}
+        UNION ALL SELECT 1, 3, 2, '01/01/2024', '', {at} UNION ALL SELECT NULL, NULL, NULL, '01/01/2024', NULL, NULL""")
+    rows.write.parquet(f"{scratch}/odd-records/daily_obs.parquet")
+    lake = Lake(spark, "odd_records_test")
+    rejected = daily.daily_quarantine(spark, f"{scratch}/odd-records", lake)
+    reasons = {(r.request_id, r.pos): (r.data, r.valor, r.reason) for r in rejected.where("request_id is null or request_id = 3").collect()}
+    assert reasons == {
+        (3, 0): ("31/02/2024", "1.5", "bad_date"), (3, 1): (None, None, "bad_date"), (3, 2): ("01/01/2024", "", "bad_value"),
+        (None, None): ("01/01/2024", None, "bad_value")}
+    both = rejected.select("request_id", "pos").unionAll(lake.read("daily_accepted").select("request_id", "pos"))
+    assert both.count() == both.distinct().count() == 605
+
+
 def test_a_large_partition_has_several_writers(spark, tmp_path):
     rows = spark.range(200_000).select(F.lit(2020).alias("year"), "id", F.rand(1).alias("value"))
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
