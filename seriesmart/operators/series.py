nowcast_backtest: merge daily records once and share the replayed rows

Symptom: nowcast_backtest wrote 392 MB and read 600 MB of shuffle for 60 MB of input.
Evidence: Merged records were read and reduced twice, to find each driver's first month and its changes, 189 MB each time; the rows of all replays were built and shuffled twice as well, for the regression and for its prediction.
Fix: Store the monthly sums that all replays start from in a run folder under spark.checkpoint.dir, which the job now needs. Deal records out by series and month before merging them, and let prediction and regression read the same shuffled rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1403 -> 1062 s, shuffle 4.93 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.73 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 705 -> 438 MB; at 6 GB of input CPU 6810 -> 4712 s, shuffle 31.53 -> 18.48 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 4.50 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 705 -> 472 MB; with hot keys, at 1 GB of input CPU 1373 -> 1083 s, shuffle 4.22 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.75 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 705 -> 438 MB.

@@ -84,7 +84,7 @@ def merge_earliest(
 
 
 def merge_earliest_valid(
-    obs: DataFrame, values: Sequence[str] = ("value",), within: Column | None = None
+    obs: DataFrame, values: Sequence[str] = ("value",), within: Column | None = None, by_month: bool = False
 ) -> DataFrame:
     """Clean daily series from landed records: series_id, date and `values`.
 
@@ -97,10 +97,17 @@ def merge_earliest_valid(
     a later predicate on it (for example a NOT NULL that Catalyst infers from a join on
     the month) then stays above the merge instead of being pushed down to the raw scan,
     where it would parse every record's date a second time.
+
+    With `by_month`, records are dealt out before they are merged, a series' month to one task, so
+    monthly aggregates of the output shuffle few rows. Records without a date win nothing and are
+    dealt out by position, as a series can have many.
     """
     only = is_valid_record() if within is None else is_valid_record() & within
-    parsed = parse_daily_records(obs).withColumn("_date", F.col("date"))
-    merged = pick_winner(parsed, ("series_id", "date"), EARLIEST_ORDER, ("_date", *values), only=only)
+    parsed, keys = parse_daily_records(obs), ["series_id", "date"]
+    if by_month:
+        part = F.coalesce(F.year("date") * 12 + F.month("date"), "pos")
+        parsed, keys = parsed.withColumn("_part", part).repartition("series_id", "_part"), [*keys, "_part"]
+    merged = pick_winner(parsed.withColumn("_date", F.col("date")), keys, EARLIEST_ORDER, ("_date", *values), only=only)
     return merged.select("series_id", F.col("_date").alias("date"), *values)
 
 

@@ -154,20 +154,25 @@ def lag_nowcast(mart: DataFrame, fit: DataFrame, lags: Sequence[int] = (1, 3, 6,
     )
 
 
-def known_monthly(daily: DataFrame, last: str) -> DataFrame:
-    """Monthly means of each series as they were known when each month began: series_id,
-    replay, month, avg, mom. `daily` has series_id, date, value and fetched_at, the time from
-    which the value is known; `last` is the last month to replay.
-
-    A month's values are summed up by the month from which they are known, so that every replay
-    adds up a few sums instead of merging daily records anew. Only months before `replay` and
-    values fetched by its first moment count.
+def known_sums(daily: DataFrame) -> DataFrame:
+    """Each month's daily values summed up by the month from which they are known: series_id, month,
+    known, total, days. `daily` has series_id, date, value and fetched_at, the time from which the
+    value is known.
     """
     begun = F.date_trunc("month", "fetched_at").cast("timestamp_ntz")
     known = F.add_months(begun.cast("date"), F.when(F.col("fetched_at") > begun, 1).otherwise(0))
     month = F.trunc("date", "month")
-    sums = daily.groupBy("series_id", month.alias("month"), F.greatest(known, F.add_months(month, 1)).alias("known")).agg(
+    return daily.groupBy("series_id", month.alias("month"), F.greatest(known, F.add_months(month, 1)).alias("known")).agg(
         F.sum("value").alias("total"), F.count("value").alias("days"))
+
+
+def known_monthly(sums: DataFrame, last: str) -> DataFrame:
+    """Monthly means of each series as they were known when each month began: series_id,
+    replay, month, avg, mom. `sums` is as from `known_sums`; `last` is the last month to replay.
+
+    Every replay adds up a few sums instead of merging daily records anew. Only months before
+    `replay` and values fetched by its first moment count.
+    """
     parts = sums.where(F.col("known") <= F.lit(last).cast("date")).groupBy("series_id", "month").agg(
         F.min("known").alias("first"), F.collect_list(F.struct("known", "total", "days")).alias("parts"))
     replays = F.sequence("first", F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
@@ -202,7 +207,9 @@ def nowcast_backtest(
     predicted = F.col("intercept")
     for x, coef in zip(xs, COEF_NAMES):
         predicted = predicted + F.col(coef) * F.col(x)
-    return lagged.where("month = replay").join(fit, list(keys)).select(
+    # Rows end with the month of their replay. An equality would say so as well, but Spark would
+    # derive further filters from it, and then no longer share one shuffle with the regression.
+    return lagged.where("month >= replay").join(fit, list(keys)).select(
         *PAIR_KEYS, "month", "n", predicted.alias("predicted"), F.col("mom").alias("actual"),
         (predicted - F.col("mom")).alias("error")).where(F.col("predicted").isNotNull())
 

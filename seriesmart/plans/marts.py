@@ -72,14 +72,25 @@ def target_mom_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.lag_nowcast(mart, stats.lag_regression(mart))
 
 
+KNOWN_SUMS_SCHEMA = "series_id bigint, month date, known date, total double, days bigint"
+
+
 def nowcast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's nowcast replayed on what was known when the month began, with its error
-    against the change later observed."""
+    against the change later observed.
+
+    The monthly sums that all replays start from are stored once, under the checkpoint root, so
+    daily records are merged only once.
+    """
     land = Landing(spark, data_dir)
     last = f"{MART_WINDOW[1][:7]}-01"
-    daily = merge_earliest_valid(land.daily_obs, ("value", "fetched_at"), date_in_range("date", *MART_WINDOW))
+    daily = merge_earliest_valid(
+        land.daily_obs, ("value", "fetched_at"), date_in_range("date", *MART_WINDOW), by_month=True)
+    path = new_run_dir(spark, "nowcast_backtest")
+    stats.known_sums(daily).write.parquet(path)
+    sums = spark.read.schema(KNOWN_SUMS_SCHEMA).parquet(path)
     return stats.nowcast_backtest(
-        pairs(spark, data_dir), index_rates(spark, data_dir), stats.known_monthly(daily, last), last)
+        pairs(spark, data_dir), index_rates(spark, data_dir), stats.known_monthly(sums, last), last)
 
 
 def yearly_mart(spark: SparkSession, data_dir: str, indicator: str = "GOV.TXR.PCT") -> DataFrame:

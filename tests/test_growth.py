@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seriesmart.operators import quality
+from seriesmart.operators.series import merge_earliest_valid
 from seriesmart.plans import daily, marts
 from seriesmart.sources.landed import LANDED_SCHEMAS, Landing
 from seriesmart.sources.store import Lake
@@ -86,3 +88,47 @@ def test_quarantine_drops_copies_once(spark, landed, monkeypatch):
     daily.daily_quarantine(spark, landed, Lake(spark, "growth_quarantine"))
     records = [p for p in plans if "fetched_at" in p]
     assert len(records) == 2 and all("InMemoryTableScan" in p for p in records)
+
+
+def test_backtest_merges_records_once_and_shares_its_rows(spark, odd_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        backtest = marts.nowcast_backtest(spark, odd_dir)
+        assert "valor" not in plan_of(backtest)
+        assert backtest.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    final = plan_of(backtest).split("Initial Plan")[0]
+    assert final.count("explode(sequence(greatest(month") == 1
+
+
+def test_merge_by_month_keeps_a_month_in_one_task(spark):
+    """60 days of 20 series, made up for this test."""
+    obs = spark.range(1200).selectExpr(
+        "id % 20 AS series_id", "id % 20 AS request_id", "int(id / 20) AS pos",
+        "date_format(date_add(date'2024-01-01', int(id / 20)), 'dd/MM/yyyy') AS data", "'1.5' AS valor",
+        "timestamp_ntz'2025-01-01 00:00:00' AS fetched_at")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would put these few rows together anyway
+    try:
+        merged = merge_earliest_valid(obs, by_month=True).withColumn("task", F.spark_partition_id())
+        months = merged.groupBy("series_id", F.trunc("date", "month")).agg(F.countDistinct("task").alias("tasks")).collect()
+        used = merged.select("task").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(months) == 40 and {m["tasks"] for m in months} == {1} and used > 1
+
+
+@pytest.mark.parametrize("by_month", [False, True])
+def test_merge_of_odd_records(spark, by_month):
+    """Undated and unreadable records win nothing, copies count once, and the earliest fetch wins.
+    The records are made up for this test."""
+    rows = [
+        (1, 1, 0, "01/01/2024", "x", "2025-01-01"), (1, 2, 0, "01/01/2024", "2.0", "2025-01-03"),
+        (1, 2, 0, "01/01/2024", "2.0", "2025-01-03"), (1, 3, 0, "01/01/2024", "3.0", "2025-01-02"),
+        (1, 3, 1, None, "4.0", "2025-01-02"), (1, 3, 2, "31/02/2024", "5.0", "2025-01-02"),
+        (2, 4, 0, "01/01/2024", None, "2025-01-02"), (None, 5, None, "02/01/2024", "6.0", None),
+    ]
+    schema = "series_id bigint, request_id bigint, pos int, data string, valor string, fetched_at string"
+    obs = spark.createDataFrame(rows, schema).withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+    got = {(r["series_id"], str(r["date"]), r["value"]) for r in merge_earliest_valid(obs, by_month=by_month).collect()}
+    assert got == {(1, "2024-01-01", 3.0), (None, "2024-01-02", 6.0)}
